@@ -158,7 +158,7 @@ SELECT ts::DATE AS day, count(*) AS n_readings,
        count(*) FILTER (WHERE received_at > ts + INTERVAL 1 HOUR) AS n_late,
        count(*) FILTER (WHERE rn > 1) AS n_superseded,
        count(*) FILTER (WHERE value IS NULL OR value < 0) AS n_bad_value,
-       max(date_diff('second', ts, received_at))::BIGINT AS max_delay_s
+       max(trunc((epoch_us(received_at) - epoch_us(ts)) / 1e6))::BIGINT AS max_delay_s
 FROM r GROUP BY 1
 """
 
