@@ -57,6 +57,8 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
                 idx = pa.array(np.zeros(n_rows, dtype=np.int64))
                 arrays.append(pc.take(src.slice(0, 1), idx) if n_rows else src.slice(0, 0))
                 names.append(g)
+            if "_k" in tbl.column_names:
+                columns = list(columns) + [("_k", np.full(n_rows, kk, dtype=np.int64))]
             for name, values in columns:
                 arrays.append(pa.array(np.asarray(values, dtype=np.int64), type=pa.int64()))
                 names.append(name)
@@ -252,15 +254,17 @@ def _tiles(points: DataFrame, group_cols: list[str], id_col: str, vec_col: str,
     spark = points.sparkSession
     par = max(1, spark.sparkContext.defaultParallelism)
     t_par = max(1, math.ceil(math.sqrt(2 * par)))
-    extra = [F.col(k_col).cast("int").alias("_k")] if k_col else []
-    pts = points.select(*group_cols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"), *extra)
-    counts = pts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    pts = points.select(*group_cols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"))
+    # Group sizes and, for a per-group k, the group's k in one aggregation.
+    kagg = [F.max(F.col(k_col)).cast("int").alias("_k")] if k_col else []
+    counts = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), *kagg)
     t = F.greatest(
         F.lit(1),
         F.ceil(F.col("_n") / F.lit(block_points)),
         F.least(F.lit(t_par), F.ceil(F.col("_n") / F.lit(MIN_BLOCK_POINTS))),
     ).cast("int")
-    counts = counts.select(*group_cols, t.alias("_t"))
+    # A group of one point has no pairs and no neighbours.
+    counts = counts.where(F.col("_n") >= 2).select(*group_cols, t.alias("_t"), *(["_k"] if k_col else []))
     tiled = (
         pts.join(counts, on=group_cols, how="inner")
         .withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_t")).cast("int"))
@@ -270,6 +274,7 @@ def _tiles(points: DataFrame, group_cols: list[str], id_col: str, vec_col: str,
             F.least("_blk", "_j").alias("_ti"),
             F.greatest("_blk", "_j").alias("_tj"),
             "_blk",
+            "_t",
             "_id",
             "_vec",
             *(["_k"] if k_col else []),
@@ -285,17 +290,58 @@ def _with_group(points: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame
     return points.withColumn("_g", F.lit(0)), ["_g"], True
 
 
+def _packed(kernel, group_cols: Sequence[str]):
+    """Run ``kernel`` once per group of a table that may hold several groups.
+
+    Small groups share one call (see :func:`_run`); the table is sorted by the
+    group columns and cut where they change, so groups never mix even when two
+    of them were sent to the same call."""
+    group_cols = list(group_cols)
+
+    def multi(tbl):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        n = tbl.num_rows
+        if n == 0:
+            return kernel(tbl)
+        t = tbl.take(pc.sort_indices(tbl, sort_keys=[(g, "ascending") for g in group_cols]))
+        change = np.zeros(n, dtype=bool)
+        change[0] = True
+        for g in group_cols:
+            a = t.column(g).combine_chunks()
+            if n > 1:
+                diff = pc.fill_null(pc.not_equal(a.slice(1), a.slice(0, n - 1)), True)
+                change[1:] |= diff.to_numpy(zero_copy_only=False)
+        starts = np.nonzero(change)[0].tolist()
+        ends = starts[1:] + [n]
+        if len(starts) == 1:
+            return kernel(t)
+        return pa.concat_tables([kernel(t.slice(a, b - a)) for a, b in zip(starts, ends)])
+
+    return multi
+
+
 def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points, k_col=None, **params):
     pts, gcols, synthetic = _with_group(points, group_cols)
     tiled = _tiles(pts, gcols, id_col, vec_col, block_points, k_col)
+    fields = list(result_fields) + (["_k"] if k_col else [])
     schema = T.StructType(
-        [tiled.schema[g] for g in gcols] + [T.StructField(n, T.LongType(), False) for n in result_fields]
+        [tiled.schema[g] for g in gcols] + [T.StructField(n, T.LongType(), False) for n in fields]
     )
-    kernel = _tile_kernel(mode, gcols, **params)
-    out = tiled.groupBy(*gcols, "_ti", "_tj").applyInArrow(kernel, schema)
-    if k_col:
-        ks = pts.groupBy(*gcols).agg(F.max(F.col(k_col)).cast("int").alias("_k"))
-        out = out.join(ks, gcols)
+    kernel = _packed(_tile_kernel(mode, gcols, **params), gcols)
+    # Groups that fit one tile are packed by a hash of their key into a number
+    # of calls that grows with the cluster's shuffle width, instead of one
+    # Python call per group; a tile of a larger group keeps its own call (a hash
+    # collision only puts two of them in the same call, where they are split).
+    spark = points.sparkSession
+    packs = 4 * max(spark.sparkContext.defaultParallelism,
+                    int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ghash = F.xxhash64(*gcols)
+    pack = F.when(F.col("_t") == 1, F.pmod(ghash, F.lit(packs))).otherwise(
+        F.lit(packs) + F.pmod(ghash, F.lit(1 << 40)))
+    out = tiled.withColumn("_pack", pack).groupBy("_pack", "_ti", "_tj").applyInArrow(kernel, schema)
     return out, gcols, synthetic
 
 
