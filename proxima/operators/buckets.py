@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from proxima.functions.hashing import bucket_of, signature
 from proxima.operators import pairsearch
@@ -44,19 +45,82 @@ def projection_models(projections: DataFrame, collections: DataFrame, proj_set:
     return c.join(models, "collection_id").drop("collection_id")
 
 
-def lsh_signatures(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``sig`` to points (``collection, vec`` columns) of collections with a model."""
-    m = broadcast_if_small(models.select("collection", "model"), max_rows=MODEL_BROADCAST_ROWS)
-    return points.join(m, "collection").withColumn("sig", signature("model", "vec")).drop("model")
+def _signature_kernel(params: dict, vec_col: str):
+    """Per Arrow batch: the signature of every row's vector under its
+    collection's projections, as one matrix product per collection.
+
+    Directions and offsets are multiples of 1/1024, so the products and sums are
+    exact in doubles whatever the summation order; the division, clamping and
+    truncation toward zero are the same operations as the column expression
+    :func:`proxima.functions.hashing.signature`."""
+
+    def kernel(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        lo, hi = -(2.0**31), 2.0**31 - 1
+        for b in batches:
+            n = b.num_rows
+            vec = b.column(b.schema.get_field_index(vec_col))
+            coll = b.column(b.schema.get_field_index("collection")).to_numpy(zero_copy_only=False)
+            sig_rows = [None] * n
+            for c in np.unique(coll.astype(object)):
+                dirs, offs, widths = params[c]
+                rows = np.nonzero(coll == c)[0]
+                sub = pc.take(vec, pa.array(rows))
+                if sub.null_count or sub.flatten().null_count:
+                    raise ValueError("signature: a vector or coordinate is null")
+                lens = pc.list_value_length(sub).to_numpy(zero_copy_only=False)
+                if (lens != dirs.shape[1]).any():
+                    raise ValueError(f"signature: a vector of {c!r} does not have the projections' length")
+                X = sub.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), dirs.shape[1])
+                S = np.trunc(np.clip((X @ dirs.T + offs) / widths, lo, hi)).astype(np.int32)
+                for i, r in enumerate(rows):
+                    sig_rows[r] = S[i]
+            flat = np.concatenate(sig_rows).astype(np.int32) if n else np.empty(0, np.int32)
+            sizes = np.array([len(x) for x in sig_rows], dtype=np.int32) if n else np.empty(0, np.int32)
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            sig = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=pa.int32()))
+            yield pa.RecordBatch.from_arrays(list(b.columns) + [sig], names=list(b.schema.names) + ["sig"])
+
+    return kernel
+
+
+def lsh_signatures(points: DataFrame, models: DataFrame, vec_col: str = "vec") -> DataFrame:
+    """Add ``sig`` to points (``collection, vec`` columns) of collections with a model.
+
+    The models (one row per collection, bounded by the projections table) are
+    counted first; within the broadcast limit they travel with the task code
+    and signatures are computed by a NumPy matrix product per Arrow batch.
+    Beyond it, the column expression runs after a planner-chosen join."""
+    m = models.select("collection", "model")
+    if m.count() > MODEL_BROADCAST_ROWS:
+        return points.join(m, "collection").withColumn("sig", signature("model", vec_col)).drop("model")
+    params = {}
+    for r in m.collect():
+        import numpy as np
+
+        params[r["collection"]] = (
+            np.array([list(x["direction"]) for x in r["model"]], dtype=np.float64),
+            np.array([x["offset"] for x in r["model"]], dtype=np.float64),
+            np.array([x["width"] for x in r["model"]], dtype=np.float64),
+        )
+    names = [F.lit(c) for c in params] or [F.lit(None).cast("string")]
+    kept = points.where(F.col("collection").isin(*names))
+    out_schema = T.StructType(list(kept.schema.fields) + [T.StructField("sig", T.ArrayType(T.IntegerType()))])
+    return kept.mapInArrow(_signature_kernel(params, vec_col), out_schema)
 
 
 def assign_buckets(points: DataFrame, models: DataFrame, modulus: int | None = None) -> DataFrame:
     """Add ``bucket`` to points: signature under the model, folded, modulo the
     collection's ``bucket_modulus`` (or ``modulus`` when given)."""
-    m = broadcast_if_small(models.select("collection", "model", "bucket_modulus"), max_rows=MODEL_BROADCAST_ROWS)
-    mod = F.lit(modulus) if modulus is not None else F.col("bucket_modulus")
-    j = points.join(m, "collection")
-    return j.withColumn("bucket", bucket_of(signature("model", "vec"), mod)).drop("model", "bucket_modulus")
+    signed = lsh_signatures(points, models)
+    if modulus is not None:
+        return signed.withColumn("bucket", bucket_of("sig", F.lit(modulus))).drop("sig")
+    mods = broadcast_if_small(models.select("collection", "bucket_modulus"), max_rows=MODEL_BROADCAST_ROWS)
+    j = signed.join(mods, "collection")
+    return j.withColumn("bucket", bucket_of("sig", F.col("bucket_modulus"))).drop("sig", "bucket_modulus")
 
 
 def bucket_sizes(bucketed: DataFrame, id_col: str = "point_id") -> DataFrame:
