@@ -137,10 +137,21 @@ def bucket_counts(bucketed: DataFrame) -> DataFrame:
 
 def bucket_pairs(bucketed: DataFrame) -> DataFrame:
     """Every unordered pair of different non-empty buckets per collection, larger id first."""
-    counts = bucket_counts(bucketed)
+    return pairs_of_buckets(bucket_counts(bucketed))
+
+
+def pairs_of_buckets(counts: DataFrame) -> DataFrame:
+    """Bucket pairs from per-bucket counts (``collection, bucket, n``).
+
+    A collection has at most 2 * modulus - 1 buckets, so the counts are bounded
+    by the moduli, not by the data. The lower side is broadcast after a size
+    check: a plain equi-join on ``collection`` would send every bucket of a
+    collection, and all of its up to B(B-1)/2 pairs, to one task, while the
+    broadcast join emits the pairs of each upper bucket in the task that holds
+    it."""
     hi = counts.select("collection", F.col("bucket").alias("bucket_hi"), F.col("n").alias("n_hi"))
     lo = counts.select("collection", F.col("bucket").alias("bucket_lo"), F.col("n").alias("n_lo"))
-    pairs = hi.join(lo, "collection").where(F.col("bucket_hi") > F.col("bucket_lo"))
+    pairs = hi.join(broadcast_if_small(lo), "collection").where(F.col("bucket_hi") > F.col("bucket_lo"))
     return pairs.select("collection", "bucket_hi", "bucket_lo", "n_hi", "n_lo")
 
 

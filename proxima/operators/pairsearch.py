@@ -345,6 +345,12 @@ def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points,
     return out, gcols, synthetic
 
 
+def _salt_count(spark) -> int:
+    """Salts of the first ranking level: as many as the cluster runs tasks at once."""
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def _check_k(k) -> tuple[int, str | None]:
     """``k`` is a positive int, or the name of a column holding each group's k."""
     if isinstance(k, str):
@@ -365,9 +371,23 @@ def closest_pairs(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_
     k, k_col = _check_k(k)
     out, gcols, synthetic = _run(points, group_cols, id_col, vec_col, "pairs",
                                  ["id_a", "id_b", "dist_sq"], block_points, k_col=k_col, k=k)
-    w = Window.partitionBy(*gcols).orderBy("dist_sq", "id_a", "id_b")
     limit = F.col("_k") if k_col else F.lit(k)
-    ranked = out.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    # Two-level ranking. A group of T blocks has T(T+1)/2 tiles, each returning
+    # up to k pairs, so a large group's candidates would all meet in one window
+    # task. They are first cut to k per salt (a hash of the pair, so a retried
+    # task puts every pair in the same salt again) in parallel, and only
+    # salts * k rows per group reach the final ranking.
+    salts = _salt_count(points.sparkSession)
+    order = ["dist_sq", "id_a", "id_b"]
+    w1 = Window.partitionBy(*gcols, "_salt").orderBy(*order)
+    pre = (
+        out.withColumn("_salt", F.pmod(F.xxhash64("id_a", "id_b"), F.lit(salts)))
+        .withColumn("_r", F.row_number().over(w1))
+        .where(F.col("_r") <= limit)
+        .drop("_r", "_salt")
+    )
+    w = Window.partitionBy(*gcols).orderBy(*order)
+    ranked = pre.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
     keep = [] if synthetic else list(gcols)
     return ranked.select(
         *keep,

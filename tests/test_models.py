@@ -135,3 +135,23 @@ def test_strict_load_passes_good_lines(spark, base):
     good = text.parse_point_lines(spark, base).select("line_id")
     only_good = t.point_lines.join(good, "line_id", "left_semi")
     assert lines.strict_point_lines(only_good, t.collections).count() == good.count()
+
+
+def test_job_timings_reports_every_stage_once(spark, base):
+    from proxima.operators import buckets
+
+    rows = text.job_timings(spark, base).orderBy("stage_no").collect()
+    assert [r["stage"] for r in rows] == list(text.JOB_STAGES)
+    assert [r["stage_no"] for r in rows] == [1, 2, 3, 4, 5]
+    assert all(r["seconds"] >= 0 and r["printed_seconds"] == int(r["seconds"]) for r in rows)
+    got = {r["stage"]: r["rows"] for r in rows}
+    parsed = text.parse_point_lines(spark, base)
+    assert got["read"] == parsed.count()
+    assert got["hash"] == got["read"]
+    t = Tables(spark, base)
+    models = buckets.projection_models(t.projections, t.collections, "full")
+    bucketed = buckets.assign_buckets(parsed.select("collection", "line_id", "vec"), models)
+    layout = buckets.bucket_layout_counts(bucketed).collect()
+    assert got["group"] == sum(r["n_buckets"] for r in layout)
+    assert got["pair"] == sum(r["n_bucket_pairs"] for r in layout)
+    assert got["search"] == text.text_closest_pairs(spark, base).count()
