@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Multiplier of the string fold.
 FOLD_MULTIPLIER = 32
+#: Characters of the signature text that can change the folded hash.
+FOLD_TAIL = 7
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
@@ -48,7 +50,10 @@ def signature(model, vec) -> Column:
 def fold_hash(sig) -> Column:
     """Signed 32-bit string-fold hash of a signature (see module docstring)."""
     text = F.array_join(F.transform(_col(sig), lambda x: x.cast("string")), "")
-    chars = F.split(text, "")
+    # 32^7 = 2^35 is 0 modulo 2^32, so a character seven or more places from
+    # the end adds nothing: folding only the last seven characters gives the
+    # same hash and keeps the per-row loop short for long signatures.
+    chars = F.split(F.right(text, F.lit(FOLD_TAIL)), "")
     h = F.aggregate(
         chars,
         F.lit(0).cast("bigint"),

@@ -10,6 +10,7 @@ from proxima.operators import buckets, pairsearch
 from proxima.operators.store import current_points
 from proxima.plans.embeddings import embedding_points
 from proxima.plans.store import sq_sql, with_top_k, CURRENT_POINTS_SQL
+from proxima.session import cut_lineage
 from proxima.sources.tables import Tables
 
 
@@ -58,7 +59,10 @@ def merged_bucket_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _local(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    bucketed = coarse_buckets(t)
+    # The bucketed points feed the bucket counts, the merge and the per-collection
+    # checks; they are written once to the shared checkpoint folder so that the
+    # current-state window and the signatures run once, not once per consumer.
+    bucketed = cut_lineage(coarse_buckets(t))
     pairs = buckets.bucket_pairs(bucketed)
     merged = buckets.merged_bucket_pairs(bucketed, pairs)
     local = buckets.local_closest_pairs(with_top_k(merged, t.collections), "top_k")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
@@ -33,6 +33,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/proxima-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back from there.
+
+    Used where several consumers read one intermediate result: it is computed
+    once, and a lost executor costs a re-read of the written files, not a
+    recomputation of the lineage."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        shared_dir(df.sparkSession, "lineage")
+    return df.checkpoint()
+
+
 def local_session(cores: int | str = "*", app: str = "proxima") -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     cores = str(cores)
