@@ -31,10 +31,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from proxima.functions import vectors
+
 #: Target number of points per block; a tile holds at most two blocks.
 BLOCK_POINTS = 2048
 #: Smallest block worth splitting a group for, when adding tiles for parallelism.
 MIN_BLOCK_POINTS = 256
+#: Suggested ``small_group_points`` where most groups are tiny (one group per
+#: hash bucket, say). Groups of at most that many points are searched by a
+#: self-join on the group key, in the JVM: their pairs are few, and thousands of
+#: tiny groups would otherwise each pay for a Python call. The join path reads
+#: the input a second time, so it is off by default and worth turning on when
+#: the input is cheap to read again (a scan or a checkpoint).
+SMALL_GROUP_POINTS = 32
 
 
 def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq: int = 0):
@@ -248,25 +257,27 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
     return kernel
 
 
-def _tiles(points: DataFrame, group_cols: list[str], id_col: str, vec_col: str,
-           block_points: int, k_col: str | None = None) -> DataFrame:
-    """Copy every point into the tiles of its group (see module docstring)."""
-    spark = points.sparkSession
-    par = max(1, spark.sparkContext.defaultParallelism)
-    t_par = max(1, math.ceil(math.sqrt(2 * par)))
-    pts = points.select(*group_cols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"))
-    # Group sizes and, for a per-group k, the group's k in one aggregation.
+def _group_sizes(points: DataFrame, group_cols: list[str], k_col: str | None) -> DataFrame:
+    """Points per group (``_n``) and, for a per-group k, the group's k (``_k``),
+    in one aggregation. A group of one point has no pairs and no neighbours."""
     kagg = [F.max(F.col(k_col)).cast("int").alias("_k")] if k_col else []
     counts = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), *kagg)
+    return counts.where(F.col("_n") >= 2)
+
+
+def _tiles(tagged: DataFrame, group_cols: list[str], block_points: int, k_col: str | None = None) -> DataFrame:
+    """Copy every point (``group_cols, _id, _vec, _n[, _k]``, ``_n`` its group's
+    size) into the tiles of its group (see module docstring)."""
+    spark = tagged.sparkSession
+    par = max(1, spark.sparkContext.defaultParallelism)
+    t_par = max(1, math.ceil(math.sqrt(2 * par)))
     t = F.greatest(
         F.lit(1),
         F.ceil(F.col("_n") / F.lit(block_points)),
         F.least(F.lit(t_par), F.ceil(F.col("_n") / F.lit(MIN_BLOCK_POINTS))),
     ).cast("int")
-    # A group of one point has no pairs and no neighbours.
-    counts = counts.where(F.col("_n") >= 2).select(*group_cols, t.alias("_t"), *(["_k"] if k_col else []))
-    tiled = (
-        pts.join(counts, on=group_cols, how="inner")
+    return (
+        tagged.withColumn("_t", t)
         .withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_t")).cast("int"))
         .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_t") - 1)))
         .select(
@@ -280,7 +291,6 @@ def _tiles(points: DataFrame, group_cols: list[str], id_col: str, vec_col: str,
             *(["_k"] if k_col else []),
         )
     )
-    return tiled
 
 
 def _with_group(points: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -323,9 +333,56 @@ def _packed(kernel, group_cols: Sequence[str]):
     return multi
 
 
-def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points, k_col=None, **params):
+def _checked_dist_sq(a, b):
+    """Exact squared distance as BIGINT; raises on unequal lengths or null coordinates,
+    as the tile kernel does."""
+    d = vectors.dist_sq(a, b)
+    return (
+        F.when(F.size(a) != F.size(b),
+               F.raise_error(F.lit("pair search: vectors of one group differ in length")))
+        .when(d.isNull(), F.raise_error(F.lit("pair search: a vector or coordinate is null")))
+        .otherwise(d)
+    )
+
+
+def _small_groups(s, gcols, mode, k_col=None, k=0, max_dist_sq=0):
+    """The search over small groups as an equi-join of each group with itself.
+
+    ``s`` holds the points of the small groups (``gcols, _id, _vec[, _k]``).
+    Returns the same columns as the tile kernel for ``mode``; for ``pairs`` and
+    ``neighbors`` every candidate is returned and the ranking that follows cuts
+    it to k."""
+    kept = ["_k"] if k_col else []
+    a = s.select(*gcols, F.col("_id").alias("_ia"), F.col("_vec").alias("_va"), *kept)
+    b = s.select(*gcols, F.col("_id").alias("_ib"), F.col("_vec").alias("_vb"))
+    j = a.join(b, gcols)
+    j = j.where(F.col("_ia") != F.col("_ib")) if mode == "neighbors" else j.where(F.col("_ia") < F.col("_ib"))
+    j = j.withColumn("_d", _checked_dist_sq(F.col("_va"), F.col("_vb")))
+    k_out = [F.col("_k").cast("bigint").alias("_k")] if k_col else []
+    if mode == "pairs":
+        return j.select(*gcols, F.col("_ia").alias("id_a"), F.col("_ib").alias("id_b"),
+                        F.col("_d").alias("dist_sq"), *k_out)
+    if mode == "radius":
+        return j.where(F.col("_d") <= F.lit(max_dist_sq)).select(
+            *gcols, F.col("_ia").alias("id_a"), F.col("_ib").alias("id_b"), F.col("_d").alias("dist_sq"))
+    if mode == "neighbors":
+        return j.select(*gcols, F.col("_ia").alias("point_id"), F.col("_ib").alias("neighbor_id"),
+                        F.col("_d").alias("dist_sq"), *k_out)
+    if mode == "histogram":
+        # floor(log2(d + 1)) exactly: the bit length of d + 1, less one.
+        bin_ = (F.length(F.bin(F.col("_d") + F.lit(1))) - F.lit(1)).cast("bigint")
+        return j.groupBy(*gcols, bin_.alias("bin")).agg(F.count(F.lit(1)).cast("bigint").alias("n_pairs"))
+    raise ValueError(f"unknown pair search mode {mode!r}")
+
+
+def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points, k_col=None,
+         small_group_points=0, **params):
     pts, gcols, synthetic = _with_group(points, group_cols)
-    tiled = _tiles(pts, gcols, id_col, vec_col, block_points, k_col)
+    sizes = _group_sizes(pts, gcols, k_col)
+    # Every point with its group's size (and k); groups of one point drop out.
+    tagged = pts.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")).join(
+        sizes, gcols)
+    tiled = _tiles(tagged.where(F.col("_n") > F.lit(small_group_points)), gcols, block_points, k_col)
     fields = list(result_fields) + (["_k"] if k_col else [])
     schema = T.StructType(
         [tiled.schema[g] for g in gcols] + [T.StructField(n, T.LongType(), False) for n in fields]
@@ -342,6 +399,9 @@ def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points,
     pack = F.when(F.col("_t") == 1, F.pmod(ghash, F.lit(packs))).otherwise(
         F.lit(packs) + F.pmod(ghash, F.lit(1 << 40)))
     out = tiled.withColumn("_pack", pack).groupBy("_pack", "_ti", "_tj").applyInArrow(kernel, schema)
+    if small_group_points >= 2:
+        small = tagged.where(F.col("_n") <= F.lit(small_group_points))
+        out = out.unionByName(_small_groups(small, gcols, mode, k_col, **params))
     return out, gcols, synthetic
 
 
@@ -361,7 +421,8 @@ def _check_k(k) -> tuple[int, str | None]:
 
 
 def closest_pairs(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_col: str = "id",
-                  vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+                  vec_col: str = "vec", block_points: int = BLOCK_POINTS,
+                  small_group_points: int = 0) -> DataFrame:
     """The k closest pairs of different points per group.
 
     Returns ``group_cols..., rank INT, id_a BIGINT, id_b BIGINT, dist_sq BIGINT,
@@ -370,7 +431,8 @@ def closest_pairs(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_
     """
     k, k_col = _check_k(k)
     out, gcols, synthetic = _run(points, group_cols, id_col, vec_col, "pairs",
-                                 ["id_a", "id_b", "dist_sq"], block_points, k_col=k_col, k=k)
+                                 ["id_a", "id_b", "dist_sq"], block_points, k_col=k_col,
+                                 small_group_points=small_group_points, k=k)
     limit = F.col("_k") if k_col else F.lit(k)
     # Two-level ranking. A group of T blocks has T(T+1)/2 tiles, each returning
     # up to k pairs, so a large group's candidates would all meet in one window
@@ -400,7 +462,8 @@ def closest_pairs(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_
 
 
 def nearest_neighbors(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_col: str = "id",
-                      vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+                      vec_col: str = "vec", block_points: int = BLOCK_POINTS,
+                      small_group_points: int = 0) -> DataFrame:
     """Each point's k nearest other points of its group.
 
     Returns ``group_cols..., point_id, rank INT, neighbor_id, dist_sq`` ranked by
@@ -408,7 +471,8 @@ def nearest_neighbors(points: DataFrame, k: int, group_cols: Sequence[str] = (),
     """
     k, k_col = _check_k(k)
     out, gcols, synthetic = _run(points, group_cols, id_col, vec_col, "neighbors",
-                                 ["point_id", "neighbor_id", "dist_sq"], block_points, k_col=k_col, k=k)
+                                 ["point_id", "neighbor_id", "dist_sq"], block_points, k_col=k_col,
+                                 small_group_points=small_group_points, k=k)
     w = Window.partitionBy(*gcols, "point_id").orderBy("dist_sq", "neighbor_id")
     limit = F.col("_k") if k_col else F.lit(k)
     ranked = out.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
@@ -417,22 +481,26 @@ def nearest_neighbors(points: DataFrame, k: int, group_cols: Sequence[str] = (),
 
 
 def pairs_within(points: DataFrame, max_dist_sq: int, group_cols: Sequence[str] = (), id_col: str = "id",
-                 vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+                 vec_col: str = "vec", block_points: int = BLOCK_POINTS,
+                 small_group_points: int = 0) -> DataFrame:
     """All pairs of different points of a group with ``dist_sq <= max_dist_sq``."""
     if max_dist_sq < 0:
         raise ValueError("max_dist_sq must be non-negative")
     out, gcols, synthetic = _run(points, group_cols, id_col, vec_col, "radius",
-                                 ["id_a", "id_b", "dist_sq"], block_points, max_dist_sq=int(max_dist_sq))
+                                 ["id_a", "id_b", "dist_sq"], block_points, small_group_points=small_group_points,
+                                 max_dist_sq=int(max_dist_sq))
     keep = [] if synthetic else list(gcols)
     return out.select(*keep, "id_a", "id_b", "dist_sq",
                       F.sqrt(F.col("dist_sq").cast("double")).alias("distance"))
 
 
 def distance_histogram(points: DataFrame, group_cols: Sequence[str] = (), id_col: str = "id",
-                       vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+                       vec_col: str = "vec", block_points: int = BLOCK_POINTS,
+                       small_group_points: int = 0) -> DataFrame:
     """Exact pair counts per bin ``floor(log2(dist_sq + 1))`` (bins 0 to 63) per group."""
     out, gcols, synthetic = _run(points, group_cols, id_col, vec_col, "histogram",
-                                 ["bin", "n_pairs"], block_points)
+                                 ["bin", "n_pairs"], block_points,
+                                 small_group_points=small_group_points)
     keep = [] if synthetic else list(gcols)
     return out.groupBy(*gcols, "bin").agg(F.sum("n_pairs").alias("n_pairs")).select(
         *keep, F.col("bin").cast("int").alias("bin"), F.col("n_pairs").cast("bigint").alias("n_pairs"))

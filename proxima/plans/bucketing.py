@@ -122,8 +122,11 @@ def approx_closest_pairs_lsh(spark: SparkSession, base: str) -> DataFrame:
     """Approximate top_k closest pairs per collection, searching only pairs that
     share a full-hash bucket (each bucket is tiled like any group)."""
     t = Tables(spark, base)
-    b = with_top_k(full_buckets(t), t.collections)
-    per_bucket = pairsearch.closest_pairs(b, "top_k", ["collection", "bucket"], id_col="point_id")
+    # Written once: the search reads the bucketed points twice (bucket sizes,
+    # then the points), and most buckets are tiny, so they take the join path.
+    b = cut_lineage(with_top_k(full_buckets(t), t.collections))
+    per_bucket = pairsearch.closest_pairs(b, "top_k", ["collection", "bucket"], id_col="point_id",
+                                          small_group_points=pairsearch.SMALL_GROUP_POINTS)
     ranked = buckets.rank_pairs(with_top_k(per_bucket.drop("rank", "distance"), t.collections), "top_k")
     return ranked.select("collection", "rank", "id_a", "id_b", "dist_sq",
                          F.sqrt(F.col("dist_sq").cast("double")).alias("distance"))

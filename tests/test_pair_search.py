@@ -1,7 +1,9 @@
 """The tiled pair search against brute force over every pair, on hand-made rows.
 
 Small ``block_points`` values force a group over many tiles, so the tests cover
-the tile layout that large or skewed groups get."""
+the tile layout that large or skewed groups get; ``small_group_points`` decides
+which groups take the self-join path instead (0: none, 5: only the small
+groups, 32: all of them here)."""
 
 import itertools
 import math
@@ -39,10 +41,14 @@ def points(spark):
     return spark.createDataFrame(ROWS, "g string, id bigint, vec array<int>")
 
 
-@pytest.mark.parametrize("block_points", [2, 3, 2048])
-def test_closest_pairs(points, block_points):
+PATHS = [(2, 0), (3, 0), (2048, 0), (2, 5), (2048, 5), (2048, 32)]
+
+
+@pytest.mark.parametrize("block_points,small", PATHS)
+def test_closest_pairs(points, block_points, small):
     k = 5
-    got = pairsearch.closest_pairs(points, k, ["g"], block_points=block_points).collect()
+    got = pairsearch.closest_pairs(points, k, ["g"], block_points=block_points,
+                                   small_group_points=small).collect()
     want = brute_pairs(ROWS)
     for g, ps in want.items():
         rows = sorted((r["rank"], r["dist_sq"], r["id_a"], r["id_b"]) for r in got if r["g"] == g)
@@ -50,10 +56,11 @@ def test_closest_pairs(points, block_points):
     assert all(math.isclose(r["distance"], math.sqrt(r["dist_sq"])) for r in got)
 
 
-@pytest.mark.parametrize("block_points", [2, 2048])
-def test_nearest_neighbors(points, block_points):
+@pytest.mark.parametrize("block_points,small", PATHS)
+def test_nearest_neighbors(points, block_points, small):
     k = 3
-    got = pairsearch.nearest_neighbors(points, k, ["g"], block_points=block_points).collect()
+    got = pairsearch.nearest_neighbors(points, k, ["g"], block_points=block_points,
+                                       small_group_points=small).collect()
     for g in {r[0] for r in ROWS}:
         pts = [(i, v) for gg, i, v in ROWS if gg == g]
         for i, u in pts:
@@ -63,15 +70,18 @@ def test_nearest_neighbors(points, block_points):
             assert rows == [(n + 1, d, j) for n, (d, j) in enumerate(cand)]
 
 
-@pytest.mark.parametrize("block_points", [2, 2048])
-def test_pairs_within(points, block_points):
-    got = pairsearch.pairs_within(points, 14, ["g"], block_points=block_points).collect()
+@pytest.mark.parametrize("block_points,small", PATHS)
+def test_pairs_within(points, block_points, small):
+    got = pairsearch.pairs_within(points, 14, ["g"], block_points=block_points,
+                                  small_group_points=small).collect()
     want = sorted((g, d, a, b) for g, ps in brute_pairs(ROWS).items() for d, a, b in ps if d <= 14)
     assert sorted((r["g"], r["dist_sq"], r["id_a"], r["id_b"]) for r in got) == want
 
 
-def test_distance_histogram(points):
-    got = pairsearch.distance_histogram(points, ["g"], block_points=2).collect()
+@pytest.mark.parametrize("block_points,small", PATHS)
+def test_distance_histogram(points, block_points, small):
+    got = pairsearch.distance_histogram(points, ["g"], block_points=block_points,
+                                        small_group_points=small).collect()
     want = {}
     for g, ps in brute_pairs(ROWS).items():
         for d, _, _ in ps:
@@ -83,3 +93,28 @@ def test_distance_histogram(points):
 def test_k_must_be_positive(points):
     with pytest.raises(ValueError):
         pairsearch.closest_pairs(points, 0, ["g"])
+
+
+@pytest.mark.parametrize("small", [0, 32])
+def test_per_group_k_column(spark, small):
+    rows = [(g, i, v, 2 if g == "a" else 1) for g, i, v in ROWS]
+    df = spark.createDataFrame(rows, "g string, id bigint, vec array<int>, k int")
+    got = pairsearch.closest_pairs(df, "k", ["g"], block_points=3, small_group_points=small).collect()
+    for g, ps in brute_pairs(ROWS).items():
+        k = 2 if g == "a" else 1
+        rows_g = sorted((r["rank"], r["dist_sq"], r["id_a"], r["id_b"]) for r in got if r["g"] == g)
+        assert rows_g == [(n + 1, d, a, b) for n, (d, a, b) in enumerate(ps[:k])]
+
+
+@pytest.mark.parametrize("small", [0, 32])
+def test_mixed_lengths_raise(spark, small):
+    df = spark.createDataFrame([("x", 1, [1, 2]), ("x", 2, [1, 2, 3])], "g string, id bigint, vec array<int>")
+    with pytest.raises(Exception, match="differ in length"):
+        pairsearch.closest_pairs(df, 3, ["g"], small_group_points=small).collect()
+
+
+@pytest.mark.parametrize("small", [0, 32])
+def test_null_coordinate_raises(spark, small):
+    df = spark.createDataFrame([("x", 1, [1, None]), ("x", 2, [1, 2])], "g string, id bigint, vec array<int>")
+    with pytest.raises(Exception, match="null"):
+        pairsearch.closest_pairs(df, 3, ["g"], small_group_points=small).collect()
