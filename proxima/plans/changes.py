@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proxima.operators import changes, pairsearch, store
 from proxima.plans.store import CURRENT_POINTS_SQL, ANNOTATED_VERSIONS_SQL, sq_sql, with_top_k
-from proxima.sources.tables import Tables
+from proxima.session import shared_dir
+from proxima.sources.tables import Tables, publish
 
 #: Instant of the point-in-time view.
 AS_OF_INSTANT = dt.datetime(2025, 4, 3, 0, 0, 0)
@@ -19,10 +20,18 @@ def _current(t: Tables) -> DataFrame:
     return store.current_points(t.points, t.collections)
 
 
-def apply_point_changes(spark: SparkSession, base: str) -> DataFrame:
-    """The point store after the whole change feed is merged in."""
+def apply_point_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The point store after the whole change feed is merged in.
+
+    Writes the resulting point table (``out_dir/points``) and the quarantined
+    change rows with their reason (``out_dir/rejects``) to ``out_dir``, a new
+    folder (by default under the shared checkpoint directory), and returns the
+    point table."""
     t = Tables(spark, base)
-    return changes.apply_changes(_current(t), t.point_changes, t.collections)
+    target = out_dir or shared_dir(spark, "apply-changes")
+    merged = changes.apply_changes(_current(t), t.point_changes, t.collections)
+    rejects = changes.change_rejects(t.point_changes, t.points, t.collections)
+    return publish({"points": merged, "rejects": rejects}, target)["points"]
 
 
 def change_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -56,10 +65,14 @@ def closest_pairs_after_changes(spark: SparkSession, base: str) -> DataFrame:
     return pairsearch.closest_pairs(with_top_k(after, t.collections), "top_k", ["collection"], id_col="point_id")
 
 
-def point_history(spark: SparkSession, base: str) -> DataFrame:
-    """Validity intervals of every point version and upsert."""
+def point_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Validity intervals of every point version and upsert, written as the
+    table ``out_dir/history`` (a new folder, by default under the shared
+    checkpoint directory) and returned from there."""
     t = Tables(spark, base)
-    return changes.point_history(store.valid_versions(t.points, t.collections), t.point_changes, t.collections)
+    target = out_dir or shared_dir(spark, "point-history")
+    history = changes.point_history(store.valid_versions(t.points, t.collections), t.point_changes, t.collections)
+    return publish({"history": history}, target)["history"]
 
 
 def points_as_of(spark: SparkSession, base: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:

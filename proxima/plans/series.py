@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from proxima.functions.text import normalise_name
 from proxima.operators import pairsearch, readings as R
-from proxima.sources.tables import Tables
+from proxima.session import shared_dir
+from proxima.sources.tables import Tables, publish
 
 
-def clean_readings(spark: SparkSession, base: str) -> DataFrame:
-    """One clean reading per sensor and measurement time."""
-    return R.clean_readings(Tables(spark, base).readings)
+def clean_readings(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """One clean reading per sensor and measurement time.
+
+    Writes the cleaned readings (``out_dir/readings``) and the quarantined
+    error and out-of-span readings with their reason (``out_dir/rejects``) to
+    ``out_dir``, a new folder (by default under the shared checkpoint
+    directory), and returns the cleaned table."""
+    r = Tables(spark, base).readings
+    target = out_dir or shared_dir(spark, "clean-readings")
+    return publish({"readings": R.clean_readings(r), "rejects": R.reading_quarantine(r)}, target)["readings"]
 
 
 def reading_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -20,10 +28,14 @@ def reading_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return R.reading_quarantine(Tables(spark, base).readings)
 
 
-def series_daily_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """30-day vectors of daily totals per sensor, with its kind."""
+def series_daily_vectors(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """30-day vectors of daily totals per sensor, with its kind, written as the
+    table ``out_dir/series_vectors`` (a new folder, by default under the shared
+    checkpoint directory) and returned from there."""
     t = Tables(spark, base)
-    return R.with_kind(R.daily_vectors(R.clean_readings(t.readings)), t.series)
+    target = out_dir or shared_dir(spark, "series-vectors")
+    vectors = R.with_kind(R.daily_vectors(R.clean_readings(t.readings)), t.series)
+    return publish({"series_vectors": vectors}, target)["series_vectors"]
 
 
 def series_hourly_profiles(spark: SparkSession, base: str) -> DataFrame:

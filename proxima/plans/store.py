@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from proxima.operators import pairsearch, store
 from proxima.operators.sizing import broadcast_if_small
-from proxima.sources.tables import Tables
+from proxima.session import shared_dir
+from proxima.sources.tables import Tables, publish
 
 
 def _current(t: Tables) -> DataFrame:
@@ -19,9 +20,17 @@ def with_top_k(points: DataFrame, collections: DataFrame) -> DataFrame:
     return points.join(ks, "collection")
 
 
-def current_points(spark: SparkSession, base: str) -> DataFrame:
-    """Latest valid version of every point of the store."""
-    return _current(Tables(spark, base))
+def current_points(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Latest valid version of every point of the store.
+
+    Writes the current point table (``out_dir/points``) and the quarantined
+    invalid versions with their reason (``out_dir/rejects``) to ``out_dir``, a
+    new folder (by default under the shared checkpoint directory), and returns
+    the written point table."""
+    t = Tables(spark, base)
+    target = out_dir or shared_dir(spark, "current-points")
+    return publish({"points": _current(t), "rejects": store.point_rejects(t.points, t.collections)},
+                   target)["points"]
 
 
 def point_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -53,9 +62,12 @@ def collection_centroids(spark: SparkSession, base: str) -> DataFrame:
     return store.collection_centroids(_current(Tables(spark, base)))
 
 
-def dedup_points(spark: SparkSession, base: str) -> DataFrame:
-    """Current points with equal vectors collapsed to their smallest id."""
-    return store.dedup_points(_current(Tables(spark, base)))
+def dedup_points(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Current points with equal vectors collapsed to their smallest id,
+    written as the table ``out_dir/dedup_points`` (a new folder, by default under
+    the shared checkpoint directory) and returned from there."""
+    target = out_dir or shared_dir(spark, "dedup-points")
+    return publish({"dedup_points": store.dedup_points(_current(Tables(spark, base)))}, target)["dedup_points"]
 
 
 def pair_distances(spark: SparkSession, base: str) -> DataFrame:

@@ -42,3 +42,20 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def publish(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write each DataFrame as the Parquet table ``out_dir/<name>`` and return
+    the tables read back from there.
+
+    A folder that already exists is refused, so a rerun never mixes its rows
+    with an earlier run's. Reading the written files back also cuts the
+    lineage: later steps, and a task retried after a lost executor, read the
+    files instead of recomputing the job."""
+    spark = next(iter(tables.values())).sparkSession
+    out = {}
+    for name, df in tables.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out

@@ -155,3 +155,32 @@ def test_job_timings_reports_every_stage_once(spark, base):
     assert got["group"] == sum(r["n_buckets"] for r in layout)
     assert got["pair"] == sum(r["n_bucket_pairs"] for r in layout)
     assert got["search"] == text.text_closest_pairs(spark, base).count()
+
+
+def test_jobs_write_their_tables_and_quarantines(spark, base, tmp_path):
+    from proxima.plans import changes, series
+
+    cases = [
+        (store.current_points, {"points": None, "rejects": store.point_rejects(spark, base)}),
+        (store.dedup_points, {"dedup_points": None}),
+        (series.clean_readings, {"readings": None, "rejects": series.reading_quarantine(spark, base)}),
+        (series.series_daily_vectors, {"series_vectors": None}),
+        (changes.apply_point_changes, {"points": None, "rejects": changes.change_rejects(spark, base)}),
+        (changes.point_history, {"history": None}),
+        (text.text_closest_pairs, {"pairs": None, "rejects": text.point_line_rejects(spark, base)}),
+    ]
+    for job, tables in cases:
+        out = str(tmp_path / job.__name__)
+        got = job(spark, base, out)
+        first = next(iter(tables))
+        written = spark.read.parquet(f"{out}/{first}")
+        assert written.count() == got.count()
+        assert written.exceptAll(got).count() == 0
+        for name, want in tables.items():
+            if want is not None:
+                back = spark.read.parquet(f"{out}/{name}")
+                assert back.count() == want.count()
+                assert back.exceptAll(want).count() == 0
+        # An existing output folder is refused.
+        with pytest.raises(Exception):
+            job(spark, base, out)
