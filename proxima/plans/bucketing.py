@@ -143,6 +143,38 @@ def _layout_summary(bucketed: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def bucket_skew_report(spark: SparkSession, base: str) -> DataFrame:
+    """How evenly each hash spreads a collection's current points over buckets.
+
+    One row per collection and projection set (``full`` under the collection's
+    modulus, ``coarse`` under the coarse modulus): points, non-empty buckets,
+    the largest bucket's size and share of the points, and the blocks and tiles
+    the exact pair search cuts that bucket into at its default block size. A
+    bucket holding a large share of a collection is what a bucket-local search
+    has to split, so this tells whether the bucketed layout divides the work."""
+    t = Tables(spark, base)
+    out = []
+    for proj_set, bucketed in (("full", full_buckets(t)), ("coarse", coarse_buckets(t))):
+        sizes = bucketed.groupBy("collection", "bucket").agg(F.count(F.lit(1)).alias("_n"))
+        g = sizes.groupBy("collection").agg(
+            F.sum("_n").cast("bigint").alias("n_points"),
+            F.count(F.lit(1)).cast("bigint").alias("n_buckets"),
+            F.max("_n").cast("bigint").alias("largest"),
+        )
+        blocks = F.greatest(F.lit(1), F.ceil(F.col("largest") / F.lit(pairsearch.BLOCK_POINTS))).cast("int")
+        out.append(g.select(
+            "collection",
+            F.lit(proj_set).alias("proj_set"),
+            "n_points",
+            "n_buckets",
+            "largest",
+            (F.col("largest") / F.col("n_points")).cast("double").alias("largest_share"),
+            blocks.alias("largest_blocks"),
+            (blocks.cast("bigint") * (blocks + 1) / 2).cast("bigint").alias("largest_tiles"),
+        ))
+    return out[0].unionByName(out[1])
+
+
 #: Collection whose projections hash the quantised embeddings.
 EMBEDDING_COLLECTION = "emb64"
 
@@ -286,3 +318,18 @@ LEFT JOIN (SELECT collection, count(*) AS n FROM ({BUCKET_PAIRS_SQL}) GROUP BY 1
 LEFT JOIN (SELECT collection, count(*) AS n FROM ({MERGED_BUCKET_PAIRS_SQL}) GROUP BY 1) m USING (collection)
 LEFT JOIN (SELECT collection, count(*) AS n FROM ({LOCAL_CLOSEST_PAIRS_SQL}) GROUP BY 1) l USING (collection)
 """
+
+BUCKET_SKEW_REPORT_SQL = f"""
+WITH b AS (
+  SELECT collection, 'full' AS proj_set, bucket FROM ({BUCKET_IDS_SQL})
+  UNION ALL
+  SELECT collection, 'coarse' AS proj_set, bucket FROM ({COARSE_BUCKETS_SQL})),
+s AS (SELECT collection, proj_set, bucket, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT collection, proj_set, sum(n)::BIGINT AS n_points, count(*)::BIGINT AS n_buckets,
+             max(n)::BIGINT AS largest FROM s GROUP BY ALL)
+SELECT collection, proj_set, n_points, n_buckets, largest, largest / n_points AS largest_share,
+       greatest(1, ceil(largest / {pairsearch.BLOCK_POINTS}))::INT AS largest_blocks,
+       (greatest(1, ceil(largest / {pairsearch.BLOCK_POINTS})) *
+        (greatest(1, ceil(largest / {pairsearch.BLOCK_POINTS})) + 1) / 2)::BIGINT AS largest_tiles
+FROM g
+"""
