@@ -43,24 +43,25 @@ def valid_versions(points: DataFrame, collections: DataFrame) -> DataFrame:
     )
 
 
-def current_points(points: DataFrame, collections: DataFrame) -> DataFrame:
+def current_points(points: DataFrame, collections: DataFrame, with_source: bool = True) -> DataFrame:
     """Latest valid version of every point, with its number of versions.
 
     One aggregation keyed by ``point_id``: the distinct count of ``ingested_at``
     and ``max_by`` over valid rows are both combined map-side before the shuffle.
+    Fields inside the ``max_by`` struct are not pruned by the optimizer, so a
+    caller that does not need ``source`` passes ``with_source=False`` and the
+    scan does not read it.
     """
     a = annotate_versions(points, collections)
     valid_at = F.when(F.col("reason").isNull(), F.col("ingested_at"))
+    kept = ["collection", "vec", "ingested_at"] + (["source"] if with_source else [])
     agg = a.groupBy("point_id").agg(
         F.count_distinct("ingested_at").alias("n_versions"),
-        F.max_by(F.struct("collection", "vec", "ingested_at", "source"), valid_at).alias("_best"),
+        F.max_by(F.struct(*kept), valid_at).alias("_best"),
     )
     return agg.where(F.col("_best").isNotNull()).select(
         "point_id",
-        F.col("_best.collection").alias("collection"),
-        F.col("_best.vec").alias("vec"),
-        F.col("_best.ingested_at").alias("ingested_at"),
-        F.col("_best.source").alias("source"),
+        *[F.col(f"_best.{c}").alias(c) for c in kept],
         F.col("n_versions").cast("bigint").alias("n_versions"),
     )
 

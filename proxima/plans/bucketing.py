@@ -15,7 +15,7 @@ from proxima.sources.tables import Tables
 
 
 def _current(t: Tables) -> DataFrame:
-    return current_points(t.points, t.collections).select("point_id", "collection", "vec")
+    return current_points(t.points, t.collections, with_source=False).select("point_id", "collection", "vec")
 
 
 def full_buckets(t: Tables) -> DataFrame:

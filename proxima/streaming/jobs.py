@@ -258,7 +258,7 @@ def _last_per_point(events: DataFrame) -> DataFrame:
 
 def seed_point_store(points: DataFrame, collections: DataFrame, out: str) -> None:
     """Write the current valid versions of the store as the table's first events."""
-    cur = S.current_points(points, collections).select("point_id", "collection", "vec", "ingested_at")
+    cur = S.current_points(points, collections, with_source=False).select("point_id", "collection", "vec", "ingested_at")
     _last_per_point(C.version_events(cur)).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id=-1")
 
 
