@@ -118,3 +118,22 @@ def test_null_coordinate_raises(spark, small):
     df = spark.createDataFrame([("x", 1, [1, None]), ("x", 2, [1, 2])], "g string, id bigint, vec array<int>")
     with pytest.raises(Exception, match="null"):
         pairsearch.closest_pairs(df, 3, ["g"], small_group_points=small).collect()
+
+
+@pytest.mark.parametrize("bins", [1, 3, 64])
+def test_ranked_bucket_pair_scores_exact_over_ranges(spark, bins):
+    from proxima.operators import buckets
+
+    rows = []
+    for coll, n in (("p", 40), ("q", 7)):
+        for i in range(n):
+            # Repeated distances cross range boundaries; ids break the ties.
+            rows.append((coll, 100 + i, i, i % 5, 1000 - i, (i * 7) % 11))
+    df = spark.createDataFrame(rows, "collection string, bucket_hi int, bucket_lo int, id_a bigint, id_b bigint, dist_sq bigint")
+    got = buckets.ranked_bucket_pair_scores(df, rank_bins=bins).collect()
+    for coll in ("p", "q"):
+        mine = [r for r in rows if r[0] == coll]
+        want = sorted(mine, key=lambda r: (r[5], r[3], r[4], r[1], r[2]))
+        have = sorted((r for r in got if r["collection"] == coll), key=lambda r: r["rank"])
+        assert [r["rank"] for r in have] == list(range(1, len(want) + 1))
+        assert [(r["bucket_hi"], r["bucket_lo"]) for r in have] == [(w[1], w[2]) for w in want]
