@@ -27,8 +27,8 @@ from proxima.session import cut_lineage
 
 #: Modulus of the coarse bucket hash.
 COARSE_MODULUS = 7
-#: Distance ranges per collection in the distributed ranking of bucket-pair scores.
-RANK_BINS = 64
+#: Broadcast the per-range row offsets of the score ranking up to this many rows.
+OFFSET_BROADCAST_ROWS = 200_000
 #: Models are one row per collection with a dim x dim matrix; broadcast up to this many.
 MODEL_BROADCAST_ROWS = 1000
 
@@ -197,35 +197,33 @@ def best_pair_per_bucket_pair(local: DataFrame) -> DataFrame:
     )
 
 
-def ranked_bucket_pair_scores(best: DataFrame, rank_bins: int = RANK_BINS) -> DataFrame:
+def ranked_bucket_pair_scores(best: DataFrame, rank_bins: int | None = None) -> DataFrame:
     """All per-bucket-pair scores ranked per collection by ascending distance, no limit.
 
     A collection can have up to B(B-1)/2 bucket pairs, so the ranking is not one
-    window per collection. The scores are cut into ``rank_bins`` ranges of
-    ``dist_sq`` at approximate percentiles of the collection; a range's rows all
-    have smaller distances than the next range's, so each row's rank is the
-    number of rows in the lower ranges (a running sum over one count per range)
-    plus its row number inside its own range. Equal distances share a range,
-    and the order inside a range is exact, so the ranks are exact. The scores
-    are written to the shared checkpoint folder first because they are read
-    three times (cut points, range counts, ranking)."""
+    window per collection. The scores are range-partitioned into ``rank_bins``
+    ranges (default: the session's shuffle partitions) on the whole sort key
+    ``(collection, dist_sq, id_a, id_b, bucket_hi, bucket_lo)``. That key is
+    unique per row, so the sampled range bounds also split a distance value
+    shared by a large share of the pairs by its tie-breakers. Each range's
+    partition number becomes its bin and is written with the scores to the
+    shared checkpoint folder, so it is fixed for the two reads that follow.
+    Within a collection every row of bin b sorts before every row of bin b + 1,
+    so a row's rank is the number of the collection's rows in lower bins (a
+    running sum over one count per bin) plus its row number inside its bin: the
+    ranks are exact and no task holds more than one range."""
     order = ["dist_sq", "id_a", "id_b", "bucket_hi", "bucket_lo"]
-    scores = cut_lineage(best.select("collection", "bucket_hi", "bucket_lo", "id_a", "id_b", "dist_sq"))
-    if rank_bins < 2:
-        tagged = scores.withColumn("_bin", F.lit(0))
-    else:
-        fractions = [i / rank_bins for i in range(1, rank_bins)]
-        # One row per collection holding at most rank_bins - 1 cut points.
-        cuts = scores.groupBy("collection").agg(
-            F.array_distinct(F.percentile_approx("dist_sq", fractions, 10000)).alias("_cuts"))
-        tagged = scores.join(F.broadcast(cuts), "collection").withColumn(
-            "_bin", F.size(F.filter("_cuts", lambda c: c < F.col("dist_sq")))).drop("_cuts")
+    if rank_bins is None:
+        rank_bins = int(best.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scores = best.select("collection", "bucket_hi", "bucket_lo", "id_a", "id_b", "dist_sq")
+    tagged = cut_lineage(
+        scores.repartitionByRange(max(rank_bins, 1), "collection", *order).withColumn("_bin", F.spark_partition_id()))
     # At most rank_bins rows per collection.
     counts = tagged.groupBy("collection", "_bin").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy("collection").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("collection", "_bin", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
     local = Window.partitionBy("collection", "_bin").orderBy(*order)
-    ranked = tagged.join(F.broadcast(offsets), ["collection", "_bin"]).withColumn(
+    ranked = tagged.join(broadcast_if_small(offsets, max_rows=OFFSET_BROADCAST_ROWS), ["collection", "_bin"]).withColumn(
         "rank", (F.col("_off") + F.row_number().over(local)).cast("bigint"))
     return ranked.select("collection", "rank", "bucket_hi", "bucket_lo", "id_a", "id_b", "dist_sq")
 

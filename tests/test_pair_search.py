@@ -137,3 +137,17 @@ def test_ranked_bucket_pair_scores_exact_over_ranges(spark, bins):
         have = sorted((r for r in got if r["collection"] == coll), key=lambda r: r["rank"])
         assert [r["rank"] for r in have] == list(range(1, len(want) + 1))
         assert [(r["bucket_hi"], r["bucket_lo"]) for r in have] == [(w[1], w[2]) for w in want]
+
+
+@pytest.mark.parametrize("bins", [2, 8])
+def test_ranked_bucket_pair_scores_exact_with_hot_distance(spark, bins):
+    from proxima.operators import buckets
+
+    # Three quarters of the scores share one distance; the ranges must still
+    # rank them exactly by their tie-breakers.
+    rows = [("p", 1000 + i, i, (i * 37) % 101, 500 - i, 9 if i % 4 else i) for i in range(200)]
+    df = spark.createDataFrame(rows, "collection string, bucket_hi int, bucket_lo int, id_a bigint, id_b bigint, dist_sq bigint")
+    got = sorted(buckets.ranked_bucket_pair_scores(df, rank_bins=bins).collect(), key=lambda r: r["rank"])
+    want = sorted(rows, key=lambda r: (r[5], r[3], r[4], r[1], r[2]))
+    assert [r["rank"] for r in got] == list(range(1, len(want) + 1))
+    assert [(r["bucket_hi"], r["bucket_lo"]) for r in got] == [(w[1], w[2]) for w in want]
