@@ -243,12 +243,14 @@ def bucket_pair_work(pairs: DataFrame) -> DataFrame:
 
 def rank_pairs(pairs: DataFrame, k, group_cols=("collection",)) -> DataFrame:
     """Rank pairs per group by ``(dist_sq, id_a, id_b)`` and keep the first ``k``
-    (an int, a column name, or None for no limit)."""
-    w = Window.partitionBy(*group_cols).orderBy("dist_sq", "id_a", "id_b")
-    r = pairs.withColumn("rank", F.row_number().over(w).cast("int"))
-    if k is not None:
-        r = r.where(F.col("rank") <= (F.col(k) if isinstance(k, str) else F.lit(k)))
-    return r
+    (an int, a column name, or None for no limit). With a limit, the pairs are
+    cut to ``k`` per salt in parallel before the per-group ranking, so a group's
+    candidates do not all meet in one task."""
+    if k is None:
+        w = Window.partitionBy(*group_cols).orderBy("dist_sq", "id_a", "id_b")
+        return pairs.withColumn("rank", F.row_number().over(w).cast("int"))
+    limit = F.col(k) if isinstance(k, str) else F.lit(k)
+    return pairsearch.top_pairs(pairs, list(group_cols), limit).withColumn("rank", F.col("rank").cast("int"))
 
 
 def stage_counts(current: DataFrame, bucketed: DataFrame, pairs: DataFrame, merged: DataFrame,

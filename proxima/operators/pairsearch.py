@@ -420,6 +420,28 @@ def _check_k(k) -> tuple[int, str | None]:
     return k, None
 
 
+def top_pairs(pairs: DataFrame, group_cols: Sequence[str], limit) -> DataFrame:
+    """The first ``limit`` pairs per group by ``(dist_sq, id_a, id_b)``, with ``rank``.
+
+    ``limit`` is a column (a literal or one holding each group's k). Two-level
+    ranking: all of a large group's candidates would otherwise meet in one
+    window task. They are first cut to ``limit`` per salt (a hash of the pair,
+    so a retried task puts every pair in the same salt again) in parallel, and
+    only salts * limit rows per group reach the final ranking. Pairs must be
+    unique per group."""
+    salts = _salt_count(pairs.sparkSession)
+    order = ["dist_sq", "id_a", "id_b"]
+    w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
+    pre = (
+        pairs.withColumn("_salt", F.pmod(F.xxhash64("id_a", "id_b"), F.lit(salts)))
+        .withColumn("_r", F.row_number().over(w1))
+        .where(F.col("_r") <= limit)
+        .drop("_r", "_salt")
+    )
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return pre.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+
+
 def closest_pairs(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_col: str = "id",
                   vec_col: str = "vec", block_points: int = BLOCK_POINTS,
                   small_group_points: int = 0) -> DataFrame:
@@ -433,23 +455,7 @@ def closest_pairs(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_
     out, gcols, synthetic = _run(points, group_cols, id_col, vec_col, "pairs",
                                  ["id_a", "id_b", "dist_sq"], block_points, k_col=k_col,
                                  small_group_points=small_group_points, k=k)
-    limit = F.col("_k") if k_col else F.lit(k)
-    # Two-level ranking. A group of T blocks has T(T+1)/2 tiles, each returning
-    # up to k pairs, so a large group's candidates would all meet in one window
-    # task. They are first cut to k per salt (a hash of the pair, so a retried
-    # task puts every pair in the same salt again) in parallel, and only
-    # salts * k rows per group reach the final ranking.
-    salts = _salt_count(points.sparkSession)
-    order = ["dist_sq", "id_a", "id_b"]
-    w1 = Window.partitionBy(*gcols, "_salt").orderBy(*order)
-    pre = (
-        out.withColumn("_salt", F.pmod(F.xxhash64("id_a", "id_b"), F.lit(salts)))
-        .withColumn("_r", F.row_number().over(w1))
-        .where(F.col("_r") <= limit)
-        .drop("_r", "_salt")
-    )
-    w = Window.partitionBy(*gcols).orderBy(*order)
-    ranked = pre.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    ranked = top_pairs(out, gcols, F.col("_k") if k_col else F.lit(k))
     keep = [] if synthetic else list(gcols)
     return ranked.select(
         *keep,
