@@ -94,14 +94,19 @@ def point_store_summary(points: DataFrame, collections: DataFrame) -> DataFrame:
 def version_drift(points: DataFrame, collections: DataFrame) -> DataFrame:
     """Distance between each point's latest valid version and the valid one before it."""
     v = valid_versions(points, collections)
+    # Only the two latest versions matter. A filter on a row number alone lets
+    # Spark keep at most two rows per point inside each task before the
+    # shuffle, so a point with very many versions does not bring them all to
+    # one task; the two rows are then paired by a grouping on the same keys.
     w = Window.partitionBy("point_id").orderBy(F.col("ingested_at").desc())
-    ranked = (
-        v.withColumn("_r", F.row_number().over(w))
-        .withColumn("_prev_vec", F.lead("vec").over(w))
-        .withColumn("_prev_at", F.lead("ingested_at").over(w))
-        .where((F.col("_r") == 1) & F.col("_prev_at").isNotNull())
-        .where(F.size("vec") == F.size("_prev_vec"))
-    )
+    top2 = v.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
+    row = F.struct("collection", "vec", "ingested_at")
+    pairs = top2.groupBy("point_id").agg(
+        F.min_by(row, "_r").alias("_last"), F.max_by(row, "_r").alias("_prev"), F.count(F.lit(1)).alias("_n"))
+    ranked = pairs.where(F.col("_n") == 2).select(
+        "point_id", "_last.collection", "_last.vec", "_last.ingested_at",
+        F.col("_prev.vec").alias("_prev_vec"), F.col("_prev.ingested_at").alias("_prev_at"),
+    ).where(F.size("vec") == F.size("_prev_vec"))
     return ranked.select(
         "point_id",
         "collection",
