@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.sizing import broadcast_if_small
 from ..session import cut_lineage
 from .batches import WordHashes, split_words, text_slices, utf8, whole_windows, window_hashes
 
@@ -222,7 +221,7 @@ def remove_duplicates(
     rows = docs.select(
         *(docs[c] for c in names), docs[text].alias("_text"), F.xxhash64(docs[doc_id], docs[text]).alias("_key")
     )
-    rows = rows.join(broadcast_if_small(spans), "_key", "left").select(*names, "_text", "_spans")
+    rows = rows.join(spans, "_key", "left").select(*names, "_text", "_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "_text"):
