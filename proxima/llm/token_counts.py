@@ -102,20 +102,17 @@ class PrefixCounter(Remembered):
         for end in range(1, len(piece) + 1):
             for start in range(max(0, end - self._longest), end):
                 token = piece[start:end]
-                if token not in rank:
-                    continue
-                if start:
+                if token in rank:
                     pair = (last[start], token)
                     fit = fits.get(pair)
                     if fit is None:
                         if len(fits) >= REMEMBERED:
                             fits.clear()
-                        fit = fits[pair] = self._fit(*pair)
-                    if not fit:
-                        continue
-                counts.append(counts[start] + 1)
-                last.append(token)
-                break
+                        fit = fits[pair] = not start or self._fit(*pair)
+                    if fit:
+                        counts.append(counts[start] + 1)
+                        last.append(token)
+                        break
         return counts
 
     def compute(self, piece: str) -> int:
@@ -134,7 +131,7 @@ class PrefixCounter(Remembered):
     def fitting(self, text: str, limit: int) -> int:
         """How many characters of ``text`` fit into ``limit`` tokens: the longest
         prefix with no more tokens that ends in the first piece that passes the
-        limit, or the whole text if none does."""
+        limit, or the whole text if none does. An added token is never cut."""
         if not self._ready:
             self._prepare()
         at = used = 0
