@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 #: Text bytes worked on at a time in a task. One longer text is a slice of its own.
 SLICE_BYTES = 8 << 20
 #: See :class:`Remembered`.
-REMEMBERED = 200_000
+REMEMBERED = 350_000
 
 
 def text_slices(

@@ -18,6 +18,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -60,6 +61,7 @@ class BytePairCodec(Remembered):
         self._tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self._tokens[rank] = token
+        self._token_array = pa.array(self._tokens, pa.binary())
         self._filled = [0] * ((len(self._tokens) >> _WORD_SHIFT) + 1)
         self._ready = True
 
@@ -78,6 +80,18 @@ class BytePairCodec(Remembered):
             self._prepare()
         return b"".join(map(self._tokens.__getitem__, ids))
 
+    def decode_lists(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; null for a null list. The tokens of all
+        lists are fetched side by side, and the lists' ends cut them apart."""
+        if not self._ready:
+            self._prepare()
+        tokens = self._token_array.take(ids.flatten())
+        starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1, tokens.offset * 4)
+        sizes = ids.value_lengths().fill_null(0).to_numpy()
+        ends = starts[np.concatenate([[0], np.cumsum(sizes)])]
+        decoded = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), tokens.buffers()[2]])
+        return pa.compute.if_else(ids.is_valid(), decoded, None) if ids.null_count else decoded
+
     def compute(self, piece: str) -> bytes:
         ids = self.merge(piece.encode())
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -94,31 +108,35 @@ class BytePairCodec(Remembered):
             return [ranks[piece]]
         n = len(piece)
         after, before = list(range(1, n + 2)), list(range(-1, n + 1))
-        pair_rank = [-1] * (n + 1)
-        buckets: dict[int, list[int]] = {}
+        pair_rank = [rank_of(piece[i : i + 2], -1) for i in range(n - 1)] + [-1, -1]
+        buckets: dict[int, int | list[int]] = {}  # one position, or a heap of several
         top = 0
-        changed = [(i, i + 2) for i in range(n - 1)]
+        changed = enumerate(pair_rank)
         while True:
-            for i, end in changed:  # queue the pair of parts that starts at i and ends at end
-                rank = pair_rank[i] = rank_of(piece[i:end], -1)
-                if rank >= 0:
-                    if rank in buckets:
-                        heappush(buckets[rank], i)
-                    else:
-                        buckets[rank] = [i]
-                        filled[rank >> _WORD_SHIFT] |= 1 << (rank & _WORD_MASK)
-                        top |= 1 << (rank >> _WORD_SHIFT)
+            for i, rank in changed:  # queue the pairs that are new
+                if rank < 0:
+                    continue
+                if rank not in buckets:
+                    buckets[rank] = i
+                    filled[rank >> _WORD_SHIFT] |= 1 << (rank & _WORD_MASK)
+                    top |= 1 << (rank >> _WORD_SHIFT)
+                elif isinstance(buckets[rank], int):
+                    buckets[rank] = sorted((buckets[rank], i))
+                else:
+                    heappush(buckets[rank], i)
             while top:
                 word = (top & -top).bit_length() - 1
                 bits = filled[word]
                 rank = (word << _WORD_SHIFT) + (bits & -bits).bit_length() - 1
-                bucket = buckets[rank]
-                i = heappop(bucket)
-                if not bucket:
+                i = buckets[rank]
+                if isinstance(i, int) or len(i) == 1:
+                    i = i if isinstance(i, int) else i[0]
                     del buckets[rank]
                     filled[word] = bits = bits & (bits - 1)
                     if not bits:
                         top &= top - 1
+                else:
+                    i = heappop(i)
                 if pair_rank[i] == rank:
                     break
             else:
@@ -126,10 +144,14 @@ class BytePairCodec(Remembered):
             gone = after[i]
             end = after[i] = after[gone]
             before[end] = i
-            pair_rank[gone] = pair_rank[i] = -1
-            changed = [(i, after[end])] if end < n else []
+            pair_rank[gone] = -1
+            rank = pair_rank[i] = rank_of(piece[i : after[end]], -1) if end < n else -1
             if i:
-                changed.append((before[i], end))
+                j = before[i]
+                pair_rank[j] = rank_of(piece[j:end], -1)
+                changed = ((i, rank), (j, pair_rank[j]))
+            else:
+                changed = ((i, rank),)
         found, i = [], 0
         while i < n:
             found.append(ranks[piece[i : after[i]]])
@@ -172,10 +194,7 @@ def decode_tokens(tokens: DataFrame, codec: BytePairCodec) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                ids = part.column("token_ids").to_pylist()
-                decoded = [None if x is None else shared.value.decode(x) for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(decoded, pa.binary())], names=[*names, "decoded"]
-                )
+                decoded = shared.value.decode_lists(part.column("token_ids"))
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*names, "decoded"])
 
     return tokens.select(*names).mapInArrow(decode, schema)
