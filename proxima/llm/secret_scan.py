@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.sizing import broadcast_if_small
+from ..session import cut_lineage
 
 
 class Rule(NamedTuple):
@@ -155,7 +156,7 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text")
     names = [c for c in docs.columns if c != "secrets"]
     content = F.coalesce(docs[text], F.lit(""))
     texts = docs.select(F.xxhash64(content).alias("text_key"), content.alias("text"))
-    passed = candidates(texts, rules).select(F.col("text_key").alias("_key"), F.col("kinds").alias("_kinds"))
+    passed = cut_lineage(candidates(texts, rules)).select(F.col("text_key").alias("_key"), F.col("kinds").alias("_kinds"))
     rows = docs.select(*(docs[c] for c in names), content.alias("_text"), F.xxhash64(content).alias("_key"))
     rows = rows.join(broadcast_if_small(passed), "_key", "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
