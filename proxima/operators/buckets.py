@@ -99,7 +99,11 @@ def lsh_signatures(points: DataFrame, models: DataFrame, vec_col: str = "vec") -
     Beyond it, the column expression runs after a planner-chosen join."""
     m = models.select("collection", "model")
     if m.count() > MODEL_BROADCAST_ROWS:
-        return points.join(m, "collection").withColumn("sig", signature("model", vec_col)).drop("model")
+        length = F.size(F.col("model")[0]["direction"])
+        wrong = F.col(vec_col).isNull() | F.exists(vec_col, lambda x: x.isNull()) | (F.size(vec_col) != length)
+        checked = F.when(wrong, F.raise_error(F.lit("signature: a vector is null, holds a null or has the wrong length")))
+        sig = checked.otherwise(signature("model", vec_col))
+        return points.join(m, "collection").withColumn("sig", sig).drop("model")
     params = {}
     for r in m.collect():
         import numpy as np
@@ -115,10 +119,14 @@ def lsh_signatures(points: DataFrame, models: DataFrame, vec_col: str = "vec") -
     return kept.mapInArrow(_signature_kernel(params, vec_col), out_schema)
 
 
-def assign_buckets(points: DataFrame, models: DataFrame, modulus: int | None = None) -> DataFrame:
+def assign_buckets(points: DataFrame, models: DataFrame, modulus: int | None = None,
+                   keep_signature: bool = False) -> DataFrame:
     """Add ``bucket`` to points: signature under the model, folded, modulo the
-    collection's ``bucket_modulus`` (or ``modulus`` when given)."""
+    collection's ``bucket_modulus`` (or ``modulus`` when given). With
+    ``keep_signature``, also ``signature``, the signature as text."""
     signed = lsh_signatures(points, models)
+    if keep_signature:
+        signed = signed.withColumn("signature", F.array_join(F.col("sig").cast("array<string>"), " "))
     if modulus is not None:
         return signed.withColumn("bucket", bucket_of("sig", F.lit(modulus))).drop("sig")
     mods = broadcast_if_small(models.select("collection", "bucket_modulus"), max_rows=MODEL_BROADCAST_ROWS)

@@ -191,7 +191,7 @@ def point_history(versions: DataFrame, changes: DataFrame, collections: DataFram
 
 def points_as_of(history: DataFrame, instant: dt.datetime) -> DataFrame:
     """The state of every point at ``instant`` from its history."""
-    t = F.lit(instant).cast("timestamp_ntz")
+    t = F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
     live = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
     return history.where(live).select("point_id", "vec", "valid_from")
 

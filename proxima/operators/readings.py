@@ -141,7 +141,7 @@ def quality_report(readings: DataFrame, series: DataFrame) -> DataFrame:
     flags = d.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("_n_distinct"),
         F.sum(F.col("value").isNull().cast("int")).alias("n_null"),
-        F.sum((F.col("value") == -1).cast("int")).alias("n_error"),
+        F.count_if(F.col("value") == -1).alias("n_error"),
         F.sum(is_late().cast("int")).alias("n_late"),
         F.sum((~in_span()).cast("int")).alias("n_outside"),
     )
@@ -167,7 +167,10 @@ def quality_report(readings: DataFrame, series: DataFrame) -> DataFrame:
 
 def hourly_load(clean: DataFrame) -> DataFrame:
     """Per sensor and hour: clean readings and their total (map-side combined)."""
-    return clean.groupBy("series_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).agg(
+    # Built from its parts, so that the session's time zone plays no role.
+    parts = [f("ts") for f in (F.year, F.month, F.day, F.hour)]
+    hour = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+    return clean.groupBy("series_id", hour.alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_readings"),
         F.sum(F.col("value").cast("bigint")).cast("bigint").alias("total"),
     )

@@ -18,10 +18,10 @@ def _current(t: Tables) -> DataFrame:
     return current_points(t.points, t.collections, with_source=False).select("point_id", "collection", "vec")
 
 
-def full_buckets(t: Tables) -> DataFrame:
+def full_buckets(t: Tables, keep_signature: bool = False) -> DataFrame:
     """Current points with their full-projection bucket under the collection's modulus."""
     models = buckets.projection_models(t.projections, t.collections, "full")
-    return buckets.assign_buckets(_current(t), models)
+    return buckets.assign_buckets(_current(t), models, keep_signature=keep_signature)
 
 
 def coarse_buckets(t: Tables) -> DataFrame:
@@ -120,14 +120,21 @@ def bucketed_closest_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_closest_pairs_lsh(spark: SparkSession, base: str) -> DataFrame:
     """Approximate top_k closest pairs per collection, searching only pairs that
-    share a full-hash bucket (each bucket is tiled like any group)."""
+    share a full-hash bucket.
+
+    Different signatures can fold to the same bucket by chance, and such pairs are
+    mostly far apart. So the result holds pairs with equal signatures and, since a
+    close pair may differ in one entry, the closest pair of all buckets."""
     t = Tables(spark, base)
-    # Written once: the search reads the bucketed points twice (bucket sizes,
-    # then the points), and most buckets are tiny, so they take the join path.
-    b = cut_lineage(with_top_k(full_buckets(t), t.collections))
-    per_bucket = pairsearch.closest_pairs(b, "top_k", ["collection", "bucket"], id_col="point_id",
-                                          small_group_points=pairsearch.SMALL_GROUP_POINTS)
-    ranked = buckets.rank_pairs(with_top_k(per_bucket.drop("rank", "distance"), t.collections), "top_k")
+    # Written once: each search reads the points twice (group sizes, then the
+    # points), and most groups are tiny, so they take the join path.
+    b = cut_lineage(with_top_k(full_buckets(t, keep_signature=True), t.collections))
+    search = lambda k, group: pairsearch.closest_pairs(
+        b, k, ["collection", group], id_col="point_id", small_group_points=pairsearch.SMALL_GROUP_POINTS
+    ).select("collection", "id_a", "id_b", "dist_sq")
+    closest = search(1, "bucket").groupBy("collection").agg(F.min(F.struct("dist_sq", "id_a", "id_b")).alias("p"))
+    found = search("top_k", "signature").union(closest.select("collection", "p.id_a", "p.id_b", "p.dist_sq")).distinct()
+    ranked = buckets.rank_pairs(with_top_k(found, t.collections), "top_k")
     return ranked.select("collection", "rank", "id_a", "id_b", "dist_sq",
                          F.sqrt(F.col("dist_sq").cast("double")).alias("distance"))
 

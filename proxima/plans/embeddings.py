@@ -86,9 +86,10 @@ def embedding_centroid_classifier(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def user_daily_vectors(events: DataFrame, days: int = EVENT_DAYS) -> DataFrame:
+def user_daily_vectors(events: DataFrame, days: int = EVENT_DAYS, idle: bool = False) -> DataFrame:
     """One vector of daily event counts per user over ``days`` days from the date of
-    the earliest event; repeated rows all count, rows without user or time are ignored."""
+    the earliest event; repeated rows all count, rows without user or time are ignored.
+    With ``idle``, users whose events all fall outside these days get a zero vector."""
     e = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", F.to_date("ts").alias("_d")
     )
@@ -97,7 +98,9 @@ def user_daily_vectors(events: DataFrame, days: int = EVENT_DAYS) -> DataFrame:
         "user_id", F.datediff("_d", "_d0").alias("_day")
     ).where((F.col("_day") >= 0) & (F.col("_day") < days))
     counts = days_in.groupBy("user_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    per_user = counts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("_day", "_n"))).alias("_m"))
+    if idle:
+        counts = counts.unionByName(e.select("user_id", F.lit(None).cast("int").alias("_day"), F.lit(None).cast("bigint").alias("_n")).distinct())
+    per_user = counts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.when(F.col("_day").isNotNull(), F.struct("_day", "_n")))).alias("_m"))
     vec = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda d: F.coalesce(F.element_at("_m", d), F.lit(0)).cast("int"))
     return per_user.select("user_id", vec.alias("vec")).withColumn(
         "total", F.aggregate("vec", F.lit(0).cast("bigint"), lambda a, x: a + x)
@@ -111,7 +114,7 @@ def events_user_daily_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def events_daily_closest_pairs(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k closest pairs of users by their daily event-count vectors."""
-    v = user_daily_vectors(Tables(spark, base).events)
+    v = user_daily_vectors(Tables(spark, base).events, idle=True)
     return pairsearch.closest_pairs(v, k, id_col="user_id")
 
 

@@ -30,10 +30,6 @@ from proxima.operators import readings as R
 from proxima.operators import store as S
 from proxima.operators.sizing import broadcast_if_small
 
-#: How far behind the newest arrival a redelivered reading may still come.
-REDELIVERY_WINDOW = "1 day"
-
-
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     r = spark.readStream.schema(schema)
     if max_files:
@@ -42,12 +38,6 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int
     return r.parquet(path).select(*schema.names)
 
 
-def _with_arrival(df: DataFrame, received: str = "received_at") -> DataFrame:
-    """Add ``_arrival``, the arrival time as a TIMESTAMP for the watermark, which
-    event-time operators require; the stored columns keep their own type."""
-    return df.withColumn("_arrival", F.col(received).cast("timestamp")).withWatermark("_arrival", REDELIVERY_WINDOW)
-
-
 def _run_batches(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> None:
     q = (
         stream.writeStream.foreachBatch(handler)
@@ -63,8 +53,8 @@ def _batch_dir(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/batch_id={batch_id}"
 
 
-def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+def _write_batch(df: DataFrame, out: str, batch_id: int, *partitions: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(_batch_dir(out, batch_id))
 
 
 def _read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -81,32 +71,38 @@ def _read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFr
 # ---------------------------------------------------------------- readings
 
 
+_SEEN_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType()), T.StructField("received_day", T.DateType())])
+
+
+def _first_deliveries(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The rows of ``batch`` whose reading no other batch under ``seen`` holds, with
+    ``received_day``. Copies of a reading share ``received_at``, so only the stored
+    days that the batch touches are read, however late a reading comes. The rows
+    that a failed attempt at this batch left behind do not count as seen."""
+    rows = batch.dropDuplicates(["reading_id"]).withColumn("received_day", F.to_date("received_at"))
+    days = [r["received_day"] for r in rows.select("received_day").distinct().collect()]
+    stored = _read_batches(batch.sparkSession, seen, _SEEN_SCHEMA)
+    stored = stored.where((F.col("batch_id") != batch_id) & F.col("received_day").isin(days))
+    return rows.join(stored.select("received_day", "reading_id"), ["received_day", "reading_id"], "left_anti")
+
+
 def run_readings_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
                        schema: T.StructType, max_files: int | None = None) -> None:
-    """Append every reading once, its first delivery, to the Parquet table ``out``.
+    """Store every reading once, its first delivery, in the Parquet table ``out``,
+    partitioned by the day it was received. A reading may arrive any time late."""
 
-    Redelivered copies are identical rows, so de-duplication keys on
-    ``reading_id`` within the redelivery window on ``received_at``; the state
-    holds one window of ids, not every id ever seen. The file sink commits each
-    batch in its metadata log, so a restart never appends a reading twice.
-    """
-    s = _source(spark, source, schema, max_files)
-    q = (
-        _with_arrival(s)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .drop("_arrival")
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            _write_batch(_first_deliveries(rows, out, batch_id), out, batch_id, "received_day")
+        finally:
+            rows.unpersist()
+
+    _run_batches(_source(spark, source, schema, max_files), checkpoint, handle)
 
 
 def read_readings_dedup(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id", "received_day")
 
 
 def accepted_in_time(ts="ts", received="received_at"):
@@ -128,22 +124,25 @@ def run_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: str
     only readings that arrive at most one day after their day ends.
 
     Too-late readings are dropped by a filter on their own timestamps, so the
-    result does not depend on how fast the stream is processed; redeliveries are
-    removed within the redelivery window. Each batch writes its partial totals.
+    result does not depend on how fast the stream is processed. Each batch writes
+    the ids it has counted, so that redeliveries are not counted again, and its
+    partial totals.
     """
-    s = _source(spark, source, schema, max_files)
-    accepted = _with_arrival(s.where(accepted_in_time()))
-    unique = accepted.dropDuplicatesWithinWatermark(["reading_id"]).drop("_arrival")
+    accepted = _source(spark, source, schema, max_files).where(accepted_in_time())
+    seen = f"{out.rstrip('/')}-seen"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(delivered: DataFrame, batch_id: int) -> None:
+        batch = _first_deliveries(delivered, seen, batch_id).persist()
         good = F.when(F.col("value").isNotNull() & (F.col("value") >= 0), F.col("value").cast("bigint"))
         part = batch.groupBy("series_id", F.to_date("ts").alias("day")).agg(
             F.coalesce(F.sum(good), F.lit(0)).cast("bigint").alias("total"),
             F.count(F.lit(1)).cast("bigint").alias("n_readings"),
         )
+        _write_batch(batch.select("reading_id", "received_day"), seen, batch_id, "received_day")
         _write_batch(part, out, batch_id)
+        batch.unpersist()
 
-    _run_batches(unique, checkpoint, handle)
+    _run_batches(accepted, checkpoint, handle)
 
 
 def read_daily_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -296,7 +295,7 @@ def read_applied_batches(spark: SparkSession, out: str) -> DataFrame:
     """Delivered batch numbers already applied, with their change counts."""
     applied = T.StructType([T.StructField("batch_no", T.LongType()), T.StructField("n_changes", T.LongType())])
     return _read_batches(spark, f"{out.rstrip('/')}/applied", applied).groupBy("batch_no").agg(
-        F.max("n_changes").alias("n_changes"))
+        F.sum("n_changes").alias("n_changes"))
 
 
 # ------------------------------------------------------------ text files
