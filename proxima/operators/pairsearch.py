@@ -1,22 +1,25 @@
 """Exact pair search over groups of points, spread over evenly sized tiles.
 
-Every search here (k closest pairs, k nearest neighbours, all pairs within a
-radius, the distance histogram) needs, in the worst case, every pair of points
-of a group. Instead of a self-join that materialises all pairs as rows, each
-group is cut into ``T`` blocks by a hash of the point id, and each point is
-copied into the ``T`` tiles ``(min(b, j), max(b, j))`` for its block ``b``. A
-tile ``(i, j)`` then holds blocks ``i`` and ``j``; every pair of points of the
-group lies in exactly one tile, so no deduplication is needed.
-
-``T`` is chosen per group from the group's size, so a group that holds a third
-of all points is split into proportionally more tiles instead of landing in one
-task. Each tile is one ``applyInArrow`` call: the vectors arrive as one flat
+Instead of a self-join that materialises all pairs as rows, each group is cut into
+blocks, and each point is copied into the tiles ``(min(b, j), max(b, j))`` for its
+block ``b``. A tile ``(i, j)`` then holds blocks ``i`` and ``j``; every pair of points
+of the group lies in exactly one tile, so no deduplication is needed.
+
+The number of blocks is chosen per group from the group's size, so a group that holds
+a third of all points is split into proportionally more tiles instead of landing in
+one task. Each tile is one ``applyInArrow`` call: the vectors arrive as one flat
 Arrow buffer, distances are computed with a NumPy matrix product (exact while
 ``4 * d * max|x|^2 < 2^53``, otherwise with 64-bit integer differences, raising
 on overflow), and only the tile's reduced result (its best k pairs, each
 point's best k neighbours, the pairs within the radius, or 64 histogram
 counts) is returned. The final step is a small ranked reduction in Spark.
 
+Searches for close pairs skip tiles that cannot hold one. Their blocks are ranges of
+the coordinate sum, and ``(sum(a) - sum(b))^2 <= d * dist_sq`` for vectors of length
+``d``, so two blocks whose sums lie further apart than the largest distance still
+wanted never meet. For the k closest pairs that distance comes from a first pass
+over each block by itself.
+
 Pair order is always ``(dist_sq, id_a, id_b)`` with ``id_a < id_b``; neighbour
 order is ``(dist_sq, neighbor_id)``. A point never pairs with itself, and equal
 vectors under different ids pair at distance 0.
@@ -24,19 +27,25 @@ vectors under different ids pair at distance 0.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from proxima.functions import vectors
+from proxima.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
+from proxima.session import cut_lineage
 
 #: Target number of points per block; a tile holds at most two blocks.
 BLOCK_POINTS = 2048
-#: Smallest block worth splitting a group for, when adding tiles for parallelism.
-MIN_BLOCK_POINTS = 256
+#: Ranges of the coordinate sum that a group is cut into, at most; larger groups get
+#: several blocks a range.
+SUM_RANGES = 512
+#: Groups whose ranges (a few KB each) are broadcast.
+RANGES_MAX_GROUPS = 10_000
+#: Points of small groups that share one Python call, on average.
+PACK_POINTS = 100_000
 #: Suggested ``small_group_points`` where most groups are tiny (one group per
 #: hash bucket, say). Groups of at most that many points are searched by a
 #: self-join on the group key, in the JVM: their pairs are few, and thousands of
@@ -257,40 +266,61 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
     return kernel
 
 
-def _group_sizes(points: DataFrame, group_cols: list[str], k_col: str | None) -> DataFrame:
-    """Points per group (``_n``) and, for a per-group k, the group's k (``_k``),
-    in one aggregation. A group of one point has no pairs and no neighbours."""
+def blocks_per_group(n_points: Column, block_points: int = BLOCK_POINTS) -> Column:
+    """Blocks that the search cuts a group of ``n_points`` points into."""
+    return F.greatest(F.lit(1), F.ceil(n_points / F.lit(block_points))).cast("int")
+
+
+def _group_sizes(points: DataFrame, group_cols: list[str], k_col: str | None, block_points: int) -> DataFrame:
+    """Points (``_n``) and blocks (``_t``) per group and, for a per-group k, the
+    group's k (``_k``). A group of one point has no pairs and no neighbours."""
     kagg = [F.max(F.col(k_col)).cast("int").alias("_k")] if k_col else []
     counts = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), *kagg)
-    return counts.where(F.col("_n") >= 2)
-
-
-def _tiles(tagged: DataFrame, group_cols: list[str], block_points: int, k_col: str | None = None) -> DataFrame:
-    """Copy every point (``group_cols, _id, _vec, _n[, _k]``, ``_n`` its group's
-    size) into the tiles of its group (see module docstring)."""
-    spark = tagged.sparkSession
-    par = max(1, spark.sparkContext.defaultParallelism)
-    t_par = max(1, math.ceil(math.sqrt(2 * par)))
-    t = F.greatest(
-        F.lit(1),
-        F.ceil(F.col("_n") / F.lit(block_points)),
-        F.least(F.lit(t_par), F.ceil(F.col("_n") / F.lit(MIN_BLOCK_POINTS))),
-    ).cast("int")
-    return (
-        tagged.withColumn("_t", t)
-        .withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_t")).cast("int"))
-        .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_t") - 1)))
-        .select(
-            *group_cols,
-            F.least("_blk", "_j").alias("_ti"),
-            F.greatest("_blk", "_j").alias("_tj"),
-            "_blk",
-            "_t",
-            "_id",
-            "_vec",
-            *(["_k"] if k_col else []),
-        )
-    )
+    return counts.where(F.col("_n") >= 2).withColumn("_t", blocks_per_group(F.col("_n"), block_points))
+
+
+def _tiles(blocks: DataFrame, others: Column) -> DataFrame:
+    """Copy every point into the tiles of its block ``_blk`` with each of ``others``."""
+    return blocks.withColumn("_j", F.explode(others)).withColumns(
+        {"_ti": F.least("_blk", "_j"), "_tj": F.greatest("_blk", "_j")})
+
+
+def _sum_blocks(points: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Give every point of groups with several blocks its block by ranges of the
+    coordinate sum: range ``i`` holds sums from ``_cuts[i - 1]`` to ``_cuts[i]`` and has
+    ``_parts`` blocks. A sum that several cuts share is dealt out over their ranges
+    by the id, so a frequent vector does not fill one block."""
+    total = F.aggregate("_vec", F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))
+    shares = [i / SUM_RANGES for i in range(1, SUM_RANGES)]
+    ranges = F.least("_t", F.lit(SUM_RANGES))
+    # Written, since a repeated task must see the same approximate quantiles.
+    quantiles = cut_lineage(points.groupBy(*group_cols, "_t").agg(
+        F.percentile_approx(total, shares, 10 * SUM_RANGES).alias("_q"), F.max(F.size("_vec")).alias("_dim")))
+    cuts = quantiles.select(
+        *group_cols, "_dim", ranges.alias("_ranges"), F.ceil(F.col("_t") / ranges).cast("int").alias("_parts"),
+        F.transform(F.sequence(F.lit(1), ranges - 1),
+                    lambda i: F.element_at("_q", F.floor(i * SUM_RANGES / ranges).cast("int"))).alias("_cuts"))
+    placed = points.join(broadcast_if_small(cuts, RANGES_MAX_GROUPS), group_cols).withColumn("_sum", total)
+    below = F.size(F.filter("_cuts", lambda c: c < F.col("_sum")))
+    up_to = F.size(F.filter("_cuts", lambda c: c <= F.col("_sum")))
+    part = F.pmod(F.xxhash64("_id", F.lit("part")), F.col("_parts"))
+    return placed.withColumn("_range", (below + F.pmod(F.xxhash64("_id"), up_to - below + 1)).cast("int")).withColumn(
+        "_blk",
+        F.when(F.size("_vec") != F.col("_dim"), F.raise_error(F.lit("pair search: vectors of one group differ in length")))
+        .otherwise(F.col("_range") * F.col("_parts") + part).cast("int"))
+
+
+def _blocks_within(max_dist_sq: Column) -> Column:
+    """Blocks that may hold a point within ``max_dist_sq`` (null: any distance) of a
+    point placed by :func:`_sum_blocks`, its own block included."""
+    def reachable(r):
+        low, high = F.least(r, "_range"), F.greatest(r, "_range")
+        gap = F.when(low == high, 0).otherwise(F.get("_cuts", high - 1) - F.get("_cuts", low)).cast("double")
+        # A little slack, since the products are rounded.
+        return F.coalesce(gap * gap <= F.col("_dim") * max_dist_sq.cast("double") * F.lit(1 + 1e-9), F.lit(True))
+
+    near = F.filter(F.sequence(F.lit(0), F.col("_ranges") - 1), reachable)
+    return F.sequence(F.array_min(near) * F.col("_parts"), (F.array_max(near) + 1) * F.col("_parts") - 1)
 
 
 def _with_group(points: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -378,27 +408,53 @@ def _small_groups(s, gcols, mode, k_col=None, k=0, max_dist_sq=0):
 def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points, k_col=None,
          small_group_points=0, **params):
     pts, gcols, synthetic = _with_group(points, group_cols)
-    sizes = _group_sizes(pts, gcols, k_col)
+    spark = points.sparkSession
+    sizes = cut_lineage(_group_sizes(pts, gcols, k_col, block_points))
+    n_groups, n_points, most_blocks = sizes.agg(F.count(F.lit(1)), F.sum("_n"), F.max("_t")).first()
     # Every point with its group's size (and k); groups of one point drop out.
     tagged = pts.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")).join(
-        sizes, gcols)
-    tiled = _tiles(tagged.where(F.col("_n") > F.lit(small_group_points)), gcols, block_points, k_col)
+        F.broadcast(sizes) if n_groups <= BROADCAST_MAX_ROWS else sizes, gcols)
     fields = list(result_fields) + (["_k"] if k_col else [])
     schema = T.StructType(
-        [tiled.schema[g] for g in gcols] + [T.StructField(n, T.LongType(), False) for n in fields]
+        [tagged.schema[g] for g in gcols] + [T.StructField(n, T.LongType(), False) for n in fields]
     )
     kernel = _packed(_tile_kernel(mode, gcols, **params), gcols)
     # Groups that fit one tile are packed by a hash of their key into a number
-    # of calls that grows with the cluster's shuffle width, instead of one
-    # Python call per group; a tile of a larger group keeps its own call (a hash
+    # of calls that grows with the data and the cluster, instead of one Python
+    # call per group; a tile of a larger group keeps its own call (a hash
     # collision only puts two of them in the same call, where they are split).
-    spark = points.sparkSession
-    packs = 4 * max(spark.sparkContext.defaultParallelism,
-                    int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    packs = max(4 * _salt_count(spark), (n_points or 0) // PACK_POINTS)
     ghash = F.xxhash64(*gcols)
     pack = F.when(F.col("_t") == 1, F.pmod(ghash, F.lit(packs))).otherwise(
         F.lit(packs) + F.pmod(ghash, F.lit(1 << 40)))
-    out = tiled.withColumn("_pack", pack).groupBy("_pack", "_ti", "_tj").applyInArrow(kernel, schema)
+
+    def search(tiles):
+        columns = [*gcols, pack.alias("_pack"), "_ti", "_tj", "_blk", "_id", "_vec", *(["_k"] if k_col else [])]
+        return tiles.select(*columns).groupBy("_pack", "_ti", "_tj").applyInArrow(kernel, schema)
+
+    def in_one_block(blocks):
+        return search(blocks.withColumns({"_ti": F.col("_blk"), "_tj": F.col("_blk")}))
+
+    large = tagged.where(F.col("_n") > F.lit(small_group_points))
+    if (most_blocks or 1) == 1:
+        out = in_one_block(large.withColumn("_blk", F.lit(0)))
+    elif mode in ("pairs", "radius"):
+        large = cut_lineage(large)
+        blocks = _sum_blocks(large.where("_t > 1"), gcols)
+        out = in_one_block(large.where("_t = 1").withColumn("_blk", F.lit(0)))
+        if mode == "radius":
+            out = out.union(search(_tiles(blocks, _blocks_within(F.lit(params["max_dist_sq"])))))
+        else:
+            near = cut_lineage(in_one_block(blocks))
+            limit = F.col("_k") if k_col else F.lit(params["k"])
+            reach = top_pairs(near, gcols, limit).where(F.col("rank") == limit).select(
+                *gcols, F.col("dist_sq").alias("_reach"))
+            bounded = blocks.join(broadcast_if_small(reach), gcols, "left")
+            far = _tiles(bounded, _blocks_within(F.col("_reach"))).where("_j != _blk")
+            out = out.union(near).union(search(far))
+    else:
+        hashed = large.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_t")).cast("int"))
+        out = search(_tiles(hashed, F.sequence(F.lit(0), F.col("_t") - 1)))
     if small_group_points >= 2:
         small = tagged.where(F.col("_n") <= F.lit(small_group_points))
         out = out.unionByName(_small_groups(small, gcols, mode, k_col, **params))

@@ -156,7 +156,7 @@ def bucket_skew_report(spark: SparkSession, base: str) -> DataFrame:
     One row per collection and projection set (``full`` under the collection's
     modulus, ``coarse`` under the coarse modulus): points, non-empty buckets,
     the largest bucket's size and share of the points, and the blocks and tiles
-    the exact pair search cuts that bucket into at its default block size. A
+    the exact pair search cuts that bucket into before it skips any. A
     bucket holding a large share of a collection is what a bucket-local search
     has to split, so this tells whether the bucketed layout divides the work."""
     t = Tables(spark, base)
@@ -168,7 +168,7 @@ def bucket_skew_report(spark: SparkSession, base: str) -> DataFrame:
             F.count(F.lit(1)).cast("bigint").alias("n_buckets"),
             F.max("_n").cast("bigint").alias("largest"),
         )
-        blocks = F.greatest(F.lit(1), F.ceil(F.col("largest") / F.lit(pairsearch.BLOCK_POINTS))).cast("int")
+        blocks = pairsearch.blocks_per_group(F.col("largest"))
         out.append(g.select(
             "collection",
             F.lit(proj_set).alias("proj_set"),

@@ -151,3 +151,27 @@ def test_ranked_bucket_pair_scores_exact_with_hot_distance(spark, bins):
     want = sorted(rows, key=lambda r: (r[5], r[3], r[4], r[1], r[2]))
     assert [r["rank"] for r in got] == list(range(1, len(want) + 1))
     assert [(r["bucket_hi"], r["bucket_lo"]) for r in got] == [(w[1], w[2]) for w in want]
+
+
+def test_far_tiles_are_skipped(spark, monkeypatch):
+    # One frequent vector, so that blocks share a sum, and a spread of others.
+    rows = [(i, [0, 0] if i % 3 == 0 else [i * 40, -i] if i % 3 == 1 else [i * 40, 1 - i]) for i in range(240)]
+    df = spark.createDataFrame(rows, "id bigint, vec array<int>")
+    tiles = []
+    keep = pairsearch._tiles
+
+    def counted(blocks, others):
+        tiles.append(keep(blocks, others))
+        return tiles[-1]
+
+    monkeypatch.setattr(pairsearch, "_tiles", counted)
+    want = brute_pairs([("x", *r) for r in rows])["x"]
+    n_blocks = 240 // 8
+    for ranges in (512, 7):
+        monkeypatch.setattr(pairsearch, "SUM_RANGES", ranges)
+        got = pairsearch.closest_pairs(df, 9, block_points=8).collect()
+        assert [(r["dist_sq"], r["id_a"], r["id_b"]) for r in sorted(got, key=lambda r: r["rank"])] == want[:9]
+        got = pairsearch.pairs_within(df, 5000, block_points=8).collect()
+        assert sorted((r["dist_sq"], r["id_a"], r["id_b"]) for r in got) == [w for w in want if w[0] <= 5000]
+    searched = tiles[0].where("_j != _blk").select("_ti", "_tj").distinct().count()
+    assert searched < n_blocks * (n_blocks - 1) / 4
