@@ -14,7 +14,7 @@ on overflow), and only the tile's reduced result (its best k pairs, each
 point's best k neighbours, the pairs within the radius, or 64 histogram
 counts) is returned. The final step is a small ranked reduction in Spark.
 
-Searches for close pairs skip tiles that cannot hold one. Their blocks are ranges of
+Searches for close pairs in large groups skip tiles that cannot hold one. The blocks are ranges of
 the coordinate sum, and ``(sum(a) - sum(b))^2 <= d * dist_sq`` for vectors of length
 ``d``, so two blocks whose sums lie further apart than the largest distance still
 wanted never meet. For the k closest pairs that distance comes from a first pass
@@ -39,6 +39,9 @@ from proxima.session import cut_lineage
 
 #: Target number of points per block; a tile holds at most two blocks.
 BLOCK_POINTS = 2048
+#: Groups of more blocks than this have enough tiles that finding the ones to skip
+#: costs less than it saves. Either way the search returns the same pairs.
+SKIPPING_BLOCKS = 16
 #: Ranges of the coordinate sum that a group is cut into, at most; larger groups get
 #: several blocks a range.
 SUM_RANGES = 512
@@ -438,7 +441,7 @@ def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points,
     large = tagged.where(F.col("_n") > F.lit(small_group_points))
     if (most_blocks or 1) == 1:
         out = in_one_block(large.withColumn("_blk", F.lit(0)))
-    elif mode in ("pairs", "radius"):
+    elif mode in ("pairs", "radius") and most_blocks > SKIPPING_BLOCKS:
         large = cut_lineage(large)
         blocks = _sum_blocks(large.where("_t > 1"), gcols)
         out = in_one_block(large.where("_t = 1").withColumn("_blk", F.lit(0)))
@@ -566,3 +569,25 @@ def distance_histogram(points: DataFrame, group_cols: Sequence[str] = (), id_col
     keep = [] if synthetic else list(gcols)
     return out.groupBy(*gcols, "bin").agg(F.sum("n_pairs").alias("n_pairs")).select(
         *keep, F.col("bin").cast("int").alias("bin"), F.col("n_pairs").cast("bigint").alias("n_pairs"))
+
+
+def near_copies(points: DataFrame, max_dist_sq: int, group_cols: Sequence[str], id_col: str = "id",
+                vec_col: str = "vec") -> DataFrame:
+    """The pairs of :func:`pairs_within` for a very small distance, without comparing
+    all points of a group.
+
+    Integer vectors at most ``max_dist_sq`` apart differ in at most that many
+    coordinates. Cut into one segment more, they have an equal segment, so only
+    points that share one are compared."""
+    n = max_dist_sq + 1
+    points = cut_lineage(points.select(*group_cols, id_col, vec_col))
+
+    def segment(i):
+        start = F.floor(F.size(vec_col) * i / n).cast("int")
+        end = F.floor(F.size(vec_col) * (i + 1) / n).cast("int")
+        return F.struct(F.lit(i).alias("no"), F.array_join(F.slice(vec_col, start + 1, end - start), " ").alias("values"))
+
+    parts = points.withColumn("_s", F.explode(F.array(*[segment(i) for i in range(n)])))
+    found = pairs_within(parts.select("*", "_s.no", "_s.values"), max_dist_sq, [*group_cols, "no", "values"], id_col,
+                         vec_col, small_group_points=SMALL_GROUP_POINTS)
+    return found.drop("no", "values").distinct()

@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proxima.functions.vectors import dist_sq
+
 #: First day of the readings span; the span is SPAN_DAYS days from here.
 SPAN_START = dt.date(2025, 3, 1)
 SPAN_DAYS = 30
@@ -85,6 +87,22 @@ def daily_vectors(clean: DataFrame) -> DataFrame:
     return per_series.select("series_id", _vector_from_entries("_e", SPAN_DAYS).alias("vec"))
 
 
+def most_similar_weeks(vectors: DataFrame) -> DataFrame:
+    """Per sensor and seven-day window of its daily totals: the most similar window
+    that shares no day with it, ties to the earlier one."""
+    starts = F.sequence(F.lit(0), F.lit(SPAN_DAYS - 7))
+
+    def compared(day):
+        week, other = (F.slice("vec", d + 1, 7) for d in (F.col("start_day"), day))
+        return F.struct(dist_sq(week, other).alias("dist_sq"), day.alias("match_day"))
+
+    weeks = vectors.select("series_id", "vec", F.explode(starts).alias("start_day"))
+    others = F.filter(starts, lambda day: F.abs(day - F.col("start_day")) >= 7)
+    best = weeks.select("series_id", "start_day", F.array_min(F.transform(others, compared)).alias("m"))
+    return best.select("series_id", "start_day", "m.match_day", "m.dist_sq",
+                       F.sqrt(F.col("m.dist_sq").cast("double")).alias("distance"))
+
+
 def hourly_profiles(clean: DataFrame) -> DataFrame:
     """Per sensor with a clean reading: total value per hour of day (``ARRAY<BIGINT>``, 24)."""
     per_hour = clean.groupBy("series_id", F.hour("ts").alias("_h")).agg(F.sum(F.col("value").cast("bigint")).alias("_t"))

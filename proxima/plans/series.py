@@ -38,6 +38,12 @@ def series_daily_vectors(spark: SparkSession, base: str, out_dir: str | None = N
     return publish({"series_vectors": vectors}, target)["series_vectors"]
 
 
+def series_week_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Each sensor's most similar other week for every week, to show recurring weeks
+    (small distances) and unusual ones (large distances)."""
+    return R.most_similar_weeks(R.daily_vectors(R.clean_readings(Tables(spark, base).readings)))
+
+
 def series_hourly_profiles(spark: SparkSession, base: str) -> DataFrame:
     """24-hour profiles of total values per sensor."""
     return R.hourly_profiles(R.clean_readings(Tables(spark, base).readings))
@@ -203,3 +209,13 @@ HOT_SERIES_HOURLY_LOAD_SQL = f"""
 SELECT series_id, date_trunc('hour', ts) AS hour, count(*) AS n_readings, sum(value)::BIGINT AS total
 FROM ({CLEAN_READINGS_SQL}) GROUP BY 1, 2
 """
+
+SERIES_WEEK_MATCHES_SQL = f"""
+WITH w AS (SELECT series_id, d::INT AS d, vec[d + 1:d + 7] AS week
+           FROM ({SERIES_DAILY_VECTORS_SQL}), range(24) t(d)),
+p AS (SELECT a.series_id, a.d AS start_day, b.d AS match_day,
+             list_sum(list_transform(list_zip(a.week, b.week), lambda t: (t[1] - t[2]) * (t[1] - t[2])))::BIGINT AS dist_sq
+      FROM w a JOIN w b ON a.series_id = b.series_id AND abs(a.d - b.d) >= 7)
+SELECT *, sqrt(dist_sq::DOUBLE) AS distance FROM p
+QUALIFY row_number() OVER (PARTITION BY series_id, start_day ORDER BY dist_sq, match_day) = 1
+"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxima.functions.grammar import collection_of_file, text_id
 from proxima.operators import pairsearch, store
+from proxima.operators.components import connected_components
 from proxima.operators.sizing import broadcast_if_small
-from proxima.session import shared_dir
+from proxima.session import cut_lineage, refuse_existing, shared_dir
 from proxima.sources.tables import Tables, publish
+from proxima.sources.text import read_point_text, write_point_text
 
 
 def _current(t: Tables) -> DataFrame:
@@ -113,7 +116,46 @@ def pairs_within_radius(spark: SparkSession, base: str, max_dist_sq: int = RADIU
 def near_copy_pairs(spark: SparkSession, base: str) -> DataFrame:
     """All pairs of exact or near copies (dist_sq at most 2) within a collection."""
     cur = _current(Tables(spark, base))
-    return pairsearch.pairs_within(cur, NEAR_COPY_MAX_DIST_SQ, ["collection"], id_col="point_id").drop("distance")
+    return pairsearch.near_copies(cur, NEAR_COPY_MAX_DIST_SQ, ["collection"], id_col="point_id").drop("distance")
+
+
+def near_copy_groups(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every current point with the group of near copies it belongs to, over any
+    number of steps, named by the group's smallest point id.
+
+    The points that name a group are the ones to keep. They are written as the table
+    ``out_dir/points`` and the groups as ``out_dir/groups``; ``out_dir`` is a new folder,
+    by default under the shared checkpoint directory. Equal vectors are linked
+    through their smallest id, so many copies of one vector make no pairs."""
+    cur = cut_lineage(_current(Tables(spark, base)))
+    distinct = cut_lineage(cur.groupBy("collection", "vec").agg(
+        F.min("point_id").alias("id"), F.count(F.lit(1)).alias("n")))
+    links = pairsearch.near_copies(distinct, NEAR_COPY_MAX_DIST_SQ, ["collection"])
+    roots = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    grouped = distinct.join(roots, distinct["id"] == roots["node"], "left").withColumn("group_id", F.coalesce("root", "id"))
+    sizes = grouped.groupBy("group_id").agg(F.sum("n").alias("n_points"))
+    groups = cur.select("point_id", "collection", "vec").join(grouped.select("collection", "vec", "group_id"), ["collection", "vec"])
+    groups = groups.join(sizes, "group_id").select("point_id", "collection", "group_id", "n_points")
+    kept = cur.join(grouped.where("id = group_id").select("id"), F.col("point_id") == F.col("id"), "left_semi")
+    return publish({"groups": groups, "points": kept}, out_dir or shared_dir(spark, "near-copy-groups"))["groups"]
+
+
+def point_text_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current points as ``id#v1 v2 ... vd`` text files below
+    ``out_dir/incoming/<collection>``, so that the text jobs can run on them, and return
+    the lines read back. ``out_dir`` must not exist yet."""
+    t = Tables(spark, base)
+    target = out_dir or shared_dir(spark, "point-text")
+    refuse_existing(spark, target)
+    # Written by collection first, so that each collection's export reads its own points.
+    current, by_collection = store.current_points(t.points, t.collections, with_source=False), shared_dir(spark, "points")
+    current.select("collection", "point_id", "vec").write.partitionBy("collection").parquet(by_collection)
+    points = spark.read.schema("point_id long, vec array<int>, collection string").parquet(by_collection)
+    for row in t.collections.select("name").distinct().collect():
+        write_point_text(points.where(F.col("collection") == row["name"]), f"{target}/incoming/{row['name']}", "point_id")
+    lines = read_point_text(spark, target)
+    return lines.select(text_id("value").cast("long").alias("point_id"),
+                        collection_of_file("file_name").alias("collection"), "value")
 
 
 def knn_per_point(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -273,3 +315,17 @@ SELECT collection, id_a, id_b, dist_sq, sqrt(dist_sq::DOUBLE) AS distance FROM p
 
 PAIRS_WITHIN_RADIUS_SQL = within_sql(RADIUS_MAX_DIST_SQ)
 NEAR_COPY_PAIRS_SQL = f"SELECT collection, id_a, id_b, dist_sq FROM ({within_sql(NEAR_COPY_MAX_DIST_SQ)})"
+
+POINT_TEXT_EXPORT_SQL = f"""
+SELECT point_id, collection, point_id || '#' || array_to_string(vec, ' ') AS value FROM ({CURRENT_POINTS_SQL})
+"""
+
+NEAR_COPY_GROUPS_SQL = f"""
+WITH RECURSIVE cur AS MATERIALIZED ({CURRENT_POINTS_SQL}),
+pairs AS MATERIALIZED ({NEAR_COPY_PAIRS_SQL}),
+links AS (SELECT id_a AS a, id_b AS b FROM pairs UNION ALL SELECT id_b, id_a FROM pairs),
+reached AS (SELECT point_id, point_id AS other FROM cur
+            UNION SELECT r.point_id, l.b FROM reached r JOIN links l ON l.a = r.other)
+SELECT point_id, any_value(collection) AS collection, min(other) AS group_id, count(*) AS n_points
+FROM reached JOIN cur USING (point_id) GROUP BY point_id
+"""

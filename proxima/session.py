@@ -33,6 +33,13 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/proxima-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` exists, on whatever file system it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        raise FileExistsError(f"{path} exists already")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back from there.
 

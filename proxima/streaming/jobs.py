@@ -307,17 +307,22 @@ POINT_ROW_SCHEMA = T.StructType([
     T.StructField("vec", T.ArrayType(T.IntegerType())),
 ])
 
+_FILE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+
 
 def run_point_lines_load(spark: SparkSession, source: str, out: str, checkpoint: str,
                          schema: T.StructType, collections: DataFrame, max_files: int | None = None) -> None:
     """Load newly arrived line files: good lines to ``out/points``, bad lines
-    with their reason to ``out/quarantine``. The file source remembers every
-    file it has read, so a file seen again under the same name is skipped."""
+    with their reason to ``out/quarantine``. A text file arrives whole; one whose name
+    an earlier batch already loaded (``out/files``) is skipped."""
     s = _source(spark, source, schema, max_files)
     dims = broadcast_if_small(collections)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        c = L.classify_lines(batch, dims).persist()
+        names = f"{out.rstrip('/')}/files"
+        _write_batch(batch.select("file_name").distinct(), names, batch_id)
+        loaded = _read_batches(spark, names, _FILE_SCHEMA).where(F.col("batch_id") < batch_id)
+        c = L.classify_lines(batch.join(loaded, "file_name", "left_anti").select(*batch.columns), dims).persist()
         try:
             good = c.where(F.col("reason").isNull()).select("line_id", "text_id", "collection", "vec")
             _write_batch(good, f"{out.rstrip('/')}/points", batch_id)

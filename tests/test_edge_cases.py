@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from proxima.functions import grammar
-from proxima.operators import buckets, changes, readings, stats
+from proxima.operators import buckets, changes, pairsearch, readings, stats
 from proxima.plans import bucketing, embeddings, store, text
+from proxima.sources.text import read_point_text
 from proxima.streaming import jobs
 
 SF = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -95,3 +96,47 @@ def test_approximate_pairs_are_close(spark):
     for collection, distances in found.items():
         near = sum(d <= max(exact[collection]) for d in distances)
         assert near >= 0.9 * len(distances), collection
+
+
+def test_text_file_delivered_again_is_not_loaded_twice(spark, tmp_path):
+    schema = "line_id long, file_name string, line_no int, value string"
+    collections = spark.createDataFrame([("c", 2)], "name string, dim int")
+    rows = [(1, "incoming/c/a", 1, "x#1 2"), (2, "incoming/c/a", 2, "bad"), (3, "incoming/c/b", 1, "y#3 4")]
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for delivery in (rows[:2], rows[:2], rows):
+        lines = spark.createDataFrame(delivery, schema)
+        lines.coalesce(1).write.mode("append").parquet(source)
+        jobs.run_point_lines_load(spark, source, out, out + "-progress", lines.schema, collections)
+    assert sorted(r.line_id for r in jobs.read_point_lines_load(spark, out).collect()) == [1, 3]
+    assert [r.line_id for r in jobs.read_point_lines_quarantine(spark, out, lines.schema).collect()] == [2]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "64"])
+def test_lines_of_text_files_are_numbered_however_they_are_read(spark, tmp_path, split_bytes):
+    # Made-up files with all three line ends, empty lines and a name that URLs encode.
+    long = [f"{i}#{i} {-i}" for i in range(200)]
+    files = {"incoming/c/a b+c%.txt": b"a#1 2\r\n\nb#3 4\rlast", "incoming/d/x": "\n".join(long).encode(), "incoming/d/none": b""}
+    for name, content in files.items():
+        os.makedirs((tmp_path / name).parent, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = read_point_text(spark, str(tmp_path), line_numbers=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [("incoming/c/a b+c%.txt", i, v) for i, v in enumerate(["a#1 2", "", "b#3 4", "last"], 1)]
+    assert sorted(map(tuple, got)) == want + [("incoming/d/x", i, v) for i, v in enumerate(long, 1)]
+
+
+def test_point_text_export_refuses_an_existing_folder(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        store.point_text_export(spark, SF, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_near_copies_of_short_and_frequent_vectors(spark):
+    rows = [(i, [i % 2, 0]) for i in range(50)] + [(50, [1, 2]), (51, [9, 9])]
+    got = pairsearch.near_copies(spark.createDataFrame(rows, "id long, vec array<int>").selectExpr("1 AS g", "*"), 2, ["g"])
+    far = lambda u, v: sum((x - y) ** 2 for x, y in zip(u, v))
+    want = [(i, j, far(u, v)) for i, u in rows for j, v in rows if i < j and far(u, v) <= 2]
+    assert sorted((r.id_a, r.id_b, r.dist_sq) for r in got.collect()) == want
