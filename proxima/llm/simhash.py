@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
+from ..operators.components import connected_components
 from ..operators.sizing import broadcast_if_small
 from ..session import cut_lineage
 from .batches import text_slices, utf8
-from .components import connected_components
 
 BITS = 64
 #: Values that one group forms in memory (8 bytes each, and as much again to sort them).
