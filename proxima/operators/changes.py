@@ -189,11 +189,13 @@ def point_history(versions: DataFrame, changes: DataFrame, collections: DataFram
     )
 
 
-def points_as_of(history: DataFrame, instant: dt.datetime) -> DataFrame:
-    """The state of every point at ``instant`` from its history."""
+def points_as_of(versions: DataFrame, changes: DataFrame, collections: DataFrame, instant: dt.datetime) -> DataFrame:
+    """The state of every point at ``instant``: its last event until then, unless that
+    is a delete. ``versions`` are the distinct valid store versions."""
     t = F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
-    live = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
-    return history.where(live).select("point_id", "vec", "valid_from")
+    events = version_events(versions).unionByName(change_events(changes, collections)).where(F.col("time") <= t)
+    last = latest_events(events).where(F.col("op") != "delete")
+    return last.select("point_id", "vec", F.col("time").alias("valid_from"))
 
 
 def change_vector_shift(current: DataFrame, changes: DataFrame, collections: DataFrame) -> DataFrame:

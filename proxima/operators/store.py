@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxima.functions.vectors import dist_sq, has_null_coordinate, max_abs, n_changed
+from proxima.operators.sizing import broadcast_if_small
+from proxima.session import cut_lineage
 
 
 def _vec_length(vec="vec"):
@@ -159,7 +161,7 @@ def collection_centroids(current: DataFrame) -> DataFrame:
         lambda acc, y: acc + y,
     )
     spread = (
-        current.join(centroids, "collection")
+        current.join(broadcast_if_small(centroids), "collection")
         .groupBy("collection")
         .agg(F.count(F.lit(1)).alias("n_points"), F.avg(sq).alias("mean_dist_sq"))
     )
@@ -184,21 +186,19 @@ def dedup_points(current: DataFrame) -> DataFrame:
     )
 
 
-#: Width of the id ranges used to find each point's successor without one window per collection.
-SUCCESSOR_RANGE = 4096
-
-
 def next_point_pairs(current: DataFrame) -> DataFrame:
     """Each point with the next larger ``point_id`` of its collection, and their distance.
 
-    Points are windowed within fixed ranges of ids (at most ``SUCCESSOR_RANGE``
-    ids each), so no window holds a whole collection; the last point of a
-    range is linked to the first point of the next non-empty range through a
-    small per-range summary.
+    Points are sorted into ranges of about equal size by ``(collection, point_id)``,
+    so no window holds a whole collection, however its ids are spread; the last point
+    of a range is linked to the first point of the next one through a small
+    per-range summary.
     """
-    pts = current.select("collection", "point_id", "vec").withColumn(
-        "_rng", F.floor(F.col("point_id") / F.lit(SUCCESSOR_RANGE))
-    )
+    # Written, so that the ranges are the same for both reads.
+    pts = cut_lineage(
+        current.select("collection", "point_id", "vec")
+        .repartitionByRange("collection", "point_id")
+        .withColumn("_rng", F.spark_partition_id()))
     w = Window.partitionBy("collection", "_rng").orderBy("point_id")
     inner = pts.withColumn("_next", F.lead(F.struct("point_id", "vec")).over(w))
     firsts = pts.groupBy("collection", "_rng").agg(F.min_by(F.struct("point_id", "vec"), "point_id").alias("_first"))

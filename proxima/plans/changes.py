@@ -77,7 +77,8 @@ def point_history(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 def points_as_of(spark: SparkSession, base: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
     """State of every point at the given instant."""
-    return changes.points_as_of(point_history(spark, base), instant)
+    t = Tables(spark, base)
+    return changes.points_as_of(store.valid_versions(t.points, t.collections), t.point_changes, t.collections, instant)
 
 
 def change_vector_shift(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from proxima.functions.vectors import has_null_coordinate, quantise
 from proxima.operators import pairsearch
 from proxima.operators.sizing import broadcast_if_small
+from proxima.session import cut_lineage
 from proxima.sources.tables import Tables
 
 #: Scale applied before rounding embedding coordinates to integers.
@@ -55,6 +56,10 @@ def embedding_label_knn(spark: SparkSession, base: str, k: int = 5) -> DataFrame
     )
 
 
+#: Class centroids that a test point is compared with at a time.
+CENTROIDS_PER_BLOCK = 1000
+
+
 def embedding_centroid_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Nearest-centroid classifier: train on even ids, test on odd ids, accuracy per label."""
     pts = embedding_points(Tables(spark, base).embeddings).where(F.col("label").isNotNull())
@@ -66,18 +71,20 @@ def embedding_centroid_classifier(spark: SparkSession, base: str) -> DataFrame:
     centroids = per_pos.groupBy("label").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "m"))), lambda s: s["m"]).alias("c")
     )
-    # One row holding every label's centroid; its size is bounded by labels x dim and checked.
-    model = broadcast_if_small(centroids, max_rows=10_000).agg(
-        F.collect_list(F.struct("label", "c")).alias("_model")
-    ).withColumn("_one", F.lit(1))
-    scored = test.withColumn("_one", F.lit(1)).join(F.broadcast(model), "_one").select(
+    # Every test point meets every block of centroids, so that no row grows with the labels.
+    centroids = cut_lineage(centroids)
+    n_blocks = centroids.count() // CENTROIDS_PER_BLOCK + 1
+    model = centroids.groupBy(F.pmod(F.xxhash64("label"), F.lit(n_blocks)).alias("_block")).agg(
+        F.collect_list(F.struct("label", "c")).alias("_model"))
+    copies = test.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    scored = copies.join(broadcast_if_small(model, max_rows=10), "_block").select(
         "id", "label",
         F.array_min(F.transform("_model", lambda m: F.struct(
             F.aggregate(F.zip_with("vec", m["c"], lambda x, y: (x.cast("double") - y) * (x.cast("double") - y)),
                         F.lit(0.0), lambda a, b: a + b).alias("d"),
             m["label"].alias("l"),
         ))).alias("_best"),
-    )
+    ).groupBy("id", "label").agg(F.min("_best").alias("_best"))
     res = scored.select("label", (F.col("_best.l") == F.col("label")).cast("int").alias("_ok"))
     g = res.groupBy("label").agg(F.count(F.lit(1)).alias("n_test"), F.sum("_ok").alias("n_correct"))
     return g.select(

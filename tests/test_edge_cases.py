@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from proxima.functions import grammar
+from proxima.operators import store as point_ops
 from proxima.operators import buckets, changes, pairsearch, readings, stats
 from proxima.plans import bucketing, embeddings, store, text
 from proxima.sources.text import read_point_text
@@ -58,8 +59,10 @@ def test_sensor_with_null_values_has_no_errors(spark):
 def test_hours_and_instants_ignore_the_time_zone(spark, new_york):
     t = dt.datetime(2025, 3, 9, 2, 30)  # an hour that New York skips
     assert str(readings.hourly_load(spark.createDataFrame([(1, 7, t, 5, t)], READING)).select(F.col("hour").cast("string")).first()[0]) == "2025-03-09 02:00:00"
-    history = spark.createDataFrame([(1, [1], dt.datetime(2025, 4, 2, 22), None)], "point_id long, vec array<int>, valid_from timestamp_ntz, valid_to timestamp_ntz")
-    assert changes.points_as_of(history, dt.datetime(2025, 4, 3)).count() == 1
+    versions = spark.createDataFrame([(1, "c", [1], dt.datetime(2025, 4, 2, 22))], "point_id long, collection string, vec array<int>, ingested_at timestamp_ntz")
+    none = spark.createDataFrame([], "change_id long, point_id long, collection string, op string, vec array<int>, changed_at timestamp_ntz")
+    collections = spark.createDataFrame([("c", 1)], "name string, dim int")
+    assert changes.points_as_of(versions, none, collections, dt.datetime(2025, 4, 3)).count() == 1
 
 
 def test_user_without_recent_events_is_a_zero_vector(spark):
@@ -140,3 +143,29 @@ def test_near_copies_of_short_and_frequent_vectors(spark):
     far = lambda u, v: sum((x - y) ** 2 for x, y in zip(u, v))
     want = [(i, j, far(u, v)) for i, u in rows for j, v in rows if i < j and far(u, v) <= 2]
     assert sorted((r.id_a, r.id_b, r.dist_sq) for r in got.collect()) == want
+
+
+def test_next_points_of_sparse_ids_and_one_large_collection(spark):
+    ids = [i * 10**12 for i in range(300)]
+    rows = [("a", i, [n]) for n, i in enumerate(ids)] + [("b", 5, [0]), ("c", 1, [0]), ("c", 10**15, [3])]
+    got = point_ops.next_point_pairs(spark.createDataFrame(rows, "collection string, point_id long, vec array<int>"))
+    want = [("a", i, j, 1) for i, j in zip(ids, ids[1:])] + [("c", 1, 10**15, 9)]
+    assert sorted(tuple(r)[:4] for r in got.collect()) == want
+
+
+def test_classifier_is_the_same_with_many_blocks_of_centroids(spark, monkeypatch):
+    whole = sorted(map(tuple, embeddings.embedding_centroid_classifier(spark, SF).collect()))
+    monkeypatch.setattr(embeddings, "CENTROIDS_PER_BLOCK", 2)
+    assert sorted(map(tuple, embeddings.embedding_centroid_classifier(spark, SF).collect())) == whole
+
+
+def test_distinct_vector_pairs_count_copies(spark):
+    pairs = store.distinct_vector_closest_pairs(spark, SF).collect()
+    copies = {(r.collection, r.keep_id): r.n_points for r in store.dedup_points(spark, SF).collect()}
+    assert pairs and all(r.dist_sq > 0 for r in pairs)
+    assert all((r.n_a, r.n_b) == (copies[r.collection, r.rep_a], copies[r.collection, r.rep_b]) for r in pairs)
+
+
+def test_distance_shares_add_up(spark):
+    shares = store.approx_pair_distance_histogram(spark, SF).groupBy("collection").agg(F.sum("share").alias("s"), F.count("*").alias("n"))
+    assert all(abs(r.s - 1) < 1e-9 and r.n == 64 for r in shares.collect())
