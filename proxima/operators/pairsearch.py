@@ -225,7 +225,7 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
             bins = np.nonzero(counts)[0]
             return out_table([("bin", bins), ("n_pairs", counts[bins])], len(bins))
 
-        if mode == "neighbors":
+        if mode in ("neighbors", "matches"):
             q_all, n_all, d_all = [], [], []
 
             def per_row_best(D, q_ids, c_ids):
@@ -248,9 +248,10 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
             for i0 in range(0, na, rows_per_chunk):
                 i1 = min(na, i0 + rows_per_chunk)
                 D = sqdist(i0, i1)
-                D[A_ids[i0:i1, None] == B_ids[None, :]] = INT64_MAX
+                if mode == "neighbors":
+                    D[A_ids[i0:i1, None] == B_ids[None, :]] = INT64_MAX
                 per_row_best(D, A_ids[i0:i1], B_ids)
-            if not diag and na and nb:
+            if mode == "neighbors" and not diag and na and nb:
                 # The other side of an off-diagonal tile: B's points against A.
                 back = make_sqdist(B, A)
                 rows2 = max(1, (1 << 21) // na)
@@ -262,7 +263,8 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
             q = np.concatenate(q_all) if q_all else np.empty(0, np.int64)
             nn = np.concatenate(n_all) if n_all else np.empty(0, np.int64)
             dd = np.concatenate(d_all) if d_all else np.empty(0, np.int64)
-            return out_table([("point_id", q), ("neighbor_id", nn), ("dist_sq", dd)], len(dd))
+            names = ("point_id", "neighbor_id") if mode == "neighbors" else ("query_id", "stored_id")
+            return out_table([(names[0], q), (names[1], nn), ("dist_sq", dd)], len(dd))
 
         raise ValueError(f"unknown pair search mode {mode!r}")
 
@@ -408,6 +410,16 @@ def _small_groups(s, gcols, mode, k_col=None, k=0, max_dist_sq=0):
     raise ValueError(f"unknown pair search mode {mode!r}")
 
 
+def _tile_search(points, gcols, mode, result_fields, k_col=None, **params):
+    """A function that runs the tile kernel over a table of tiles with ``_pack``, the
+    Python call that a group's tiles belong to."""
+    fields = list(result_fields) + (["_k"] if k_col else [])
+    schema = T.StructType([points.schema[g] for g in gcols] + [T.StructField(n, T.LongType(), False) for n in fields])
+    kernel = _packed(_tile_kernel(mode, gcols, **params), gcols)
+    columns = [*gcols, "_pack", "_ti", "_tj", "_blk", "_id", "_vec", *(["_k"] if k_col else [])]
+    return lambda tiles: tiles.select(*columns).groupBy("_pack", "_ti", "_tj").applyInArrow(kernel, schema)
+
+
 def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points, k_col=None,
          small_group_points=0, **params):
     pts, gcols, synthetic = _with_group(points, group_cols)
@@ -417,23 +429,19 @@ def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points,
     # Every point with its group's size (and k); groups of one point drop out.
     tagged = pts.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")).join(
         F.broadcast(sizes) if n_groups <= BROADCAST_MAX_ROWS else sizes, gcols)
-    fields = list(result_fields) + (["_k"] if k_col else [])
-    schema = T.StructType(
-        [tagged.schema[g] for g in gcols] + [T.StructField(n, T.LongType(), False) for n in fields]
-    )
-    kernel = _packed(_tile_kernel(mode, gcols, **params), gcols)
     # Groups that fit one tile are packed by a hash of their key into a number
     # of calls that grows with the data and the cluster, instead of one Python
     # call per group; a tile of a larger group keeps its own call (a hash
     # collision only puts two of them in the same call, where they are split).
-    packs = max(4 * _salt_count(spark), (n_points or 0) // PACK_POINTS)
+    packs = _pack_count(spark, n_points)
     ghash = F.xxhash64(*gcols)
     pack = F.when(F.col("_t") == 1, F.pmod(ghash, F.lit(packs))).otherwise(
         F.lit(packs) + F.pmod(ghash, F.lit(1 << 40)))
 
+    run_tiles = _tile_search(tagged, gcols, mode, result_fields, k_col, **params)
+
     def search(tiles):
-        columns = [*gcols, pack.alias("_pack"), "_ti", "_tj", "_blk", "_id", "_vec", *(["_k"] if k_col else [])]
-        return tiles.select(*columns).groupBy("_pack", "_ti", "_tj").applyInArrow(kernel, schema)
+        return run_tiles(tiles.withColumn("_pack", pack))
 
     def in_one_block(blocks):
         return search(blocks.withColumns({"_ti": F.col("_blk"), "_tj": F.col("_blk")}))
@@ -464,6 +472,32 @@ def _run(points, group_cols, id_col, vec_col, mode, result_fields, block_points,
     return out, gcols, synthetic
 
 
+def _run_marked(points, gcols, mode, result_fields, block_points, within, k_col=None, **params):
+    """Compare the points marked ``_first`` with the others of their group and, if
+    ``within`` is set, with each other. Blocks of marked points are numbered first, and
+    only tiles that hold such a block are formed, so the work is that of the marked
+    points times the group, not of all its pairs."""
+    first = F.col("_first")
+
+    def blocks(chosen):
+        return F.ceil(F.count_if(chosen) / F.lit(block_points)).cast("int")
+
+    sizes = cut_lineage(points.groupBy(*gcols).agg(
+        blocks(first).alias("_t1"), blocks(~first).alias("_t2"), F.count(F.lit(1)).alias("_n")).where("_t1 > 0"))
+    packs = _pack_count(points.sparkSession, sizes.agg(F.sum("_n")).first()[0])
+    key, last = F.xxhash64("_id"), F.col("_t1") + F.col("_t2") - 1
+    placed = points.join(broadcast_if_small(sizes), gcols).withColumns({
+        "_pack": F.pmod(F.xxhash64(*gcols), F.lit(packs)),
+        "_blk": F.when(first, F.pmod(key, F.col("_t1"))).otherwise(F.col("_t1") + F.pmod(key, F.col("_t2"))).cast("int")})
+    compared = F.sequence(F.lit(0), last) if within else F.when(F.col("_t2") > 0, F.sequence("_t1", last))
+    tiles = _tiles(placed, F.when(first, compared).otherwise(F.sequence(F.lit(0), F.col("_t1") - 1)))
+    return _tile_search(points, gcols, mode, result_fields, k_col, **params)(tiles)
+
+
+def _pack_count(spark, n_points: int | None) -> int:
+    return max(4 * _salt_count(spark), (n_points or 0) // PACK_POINTS)
+
+
 def _salt_count(spark) -> int:
     """Salts of the first ranking level: as many as the cluster runs tasks at once."""
     return max(spark.sparkContext.defaultParallelism,
@@ -526,6 +560,32 @@ def closest_pairs(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_
     )
 
 
+def closest_pairs_of_changed(points: DataFrame, changed: str, k: str, group_cols: Sequence[str], id_col: str = "id",
+                             vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+    """Like :func:`closest_pairs`, but only pairs with a point whose flag ``changed`` is
+    set. ``k`` names the column of each group's k. Pairs of unchanged points are never
+    compared."""
+    gcols = list(group_cols)
+    marked = points.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"),
+                           F.col(changed).alias("_first"), F.col(k).alias("_k"))
+    found = _run_marked(marked, gcols, "pairs", ["id_a", "id_b", "dist_sq"], block_points, within=True, k_col=k)
+    return top_pairs(found, gcols, F.col("_k")).select(*gcols, "rank", "id_a", "id_b", "dist_sq")
+
+
+def nearest_stored(queries: DataFrame, stored: DataFrame, group_cols: Sequence[str], id_col: str = "id",
+                   vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+    """For each query the nearest stored point of its group, ties to the smaller id.
+
+    Returns ``group_cols..., query_id, stored_id, dist_sq``; a query whose group holds
+    no stored point has no row. Ids of the two tables are unrelated."""
+    gcols = list(group_cols)
+    columns = [*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")]
+    both = queries.select(*columns, F.lit(True).alias("_first")).union(stored.select(*columns, F.lit(False)))
+    found = _run_marked(both, gcols, "matches", ["query_id", "stored_id", "dist_sq"], block_points, within=False, k=1)
+    best = found.groupBy(*gcols, "query_id").agg(F.min(F.struct("dist_sq", "stored_id")).alias("_m"))
+    return best.select(*gcols, "query_id", "_m.stored_id", "_m.dist_sq")
+
+
 def nearest_neighbors(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_col: str = "id",
                       vec_col: str = "vec", block_points: int = BLOCK_POINTS,
                       small_group_points: int = 0) -> DataFrame:

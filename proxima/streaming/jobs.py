@@ -21,14 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from proxima.operators import changes as C
 from proxima.operators import lines as L
-from proxima.operators import pairsearch
+from proxima.operators import pairlists
 from proxima.operators import readings as R
 from proxima.operators import store as S
 from proxima.operators.sizing import broadcast_if_small
+from proxima.session import cut_lineage
+
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     r = spark.readStream.schema(schema)
@@ -153,85 +154,29 @@ def read_daily_totals(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-_WINNER_STATE = T.StructType([
-    T.StructField("received_us", T.LongType()),
-    T.StructField("reading_id", T.LongType()),
-    T.StructField("value", T.LongType()),
-])
-_DELTA_SCHEMA = T.StructType([
+_WINNER_SCHEMA = T.StructType([
     T.StructField("series_id", T.LongType()),
-    T.StructField("d", T.IntegerType()),
-    T.StructField("dv", T.LongType()),
-    T.StructField("dn", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("reading_id", T.LongType()),
+    T.StructField("value", T.IntegerType()),
+    T.StructField("received_at", T.TimestampNTZType()),
 ])
 
 
-def _winner_update(key, frames, state):
-    """Keep the winning reading of one ``(series_id, ts)`` key and emit how the
-    day's total and clean count change when a later delivery replaces it."""
-    import pandas as pd
-
-    series_id, day = int(key[0]), int(key[2])
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["received_us", "reading_id"]).iloc[-1]
-        cand = (int(top["received_us"]), int(top["reading_id"]),
-                None if pd.isna(top["value"]) else int(top["value"]))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    old = state.get if state.exists else None
-    if best is None or (old is not None and (int(old[0]), int(old[1])) >= best[:2]):
-        return
-    rows = []
-    if old is not None and old[2] is not None and not pd.isna(old[2]) and int(old[2]) >= 0:
-        rows.append((series_id, day, -int(old[2]), -1))
-    if best[2] is not None and best[2] >= 0:
-        rows.append((series_id, day, best[2], 1))
-    state.update(best)
-    if rows:
-        yield pd.DataFrame(rows, columns=["series_id", "d", "dv", "dn"])
-
-
 def run_daily_vectors(spark: SparkSession, source: str, out: str, checkpoint: str,
                       schema: T.StructType, max_files: int | None = None) -> None:
     """Maintain the 30-day vectors of daily totals from clean readings.
 
-    State is kept per ``(series_id, ts)``: the winning delivery (latest
-    ``received_at``, ties to the larger ``reading_id``). Keying by measurement
-    time rather than by sensor spreads a sensor with many readings over many
-    keys. Each batch writes how much every touched (sensor, day) total and
-    clean count changed; there is no lateness limit, so a correction arriving
-    at any time replaces its earlier reading.
-    """
-    s = _source(spark, source, schema, max_files).where(R.in_span())
-    keyed = s.select(
-        "series_id", "ts", R.day_index().cast("int").alias("d"),
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)").alias("received_us"),
-        "reading_id", F.col("value").cast("bigint").alias("value"),
-    )
-    deltas = keyed.groupBy("series_id", "ts", "d").applyInPandasWithState(
-        _winner_update, _DELTA_SCHEMA, _WINNER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("series_id", "d").agg(
-            F.sum("dv").cast("bigint").alias("dv"), F.sum("dn").cast("bigint").alias("dn"))
-        _write_batch(part, out, batch_id)
-
-    _run_batches(deltas, checkpoint, handle)
+    Each batch writes the winning delivery of every ``(series_id, ts)`` it holds
+    (latest ``received_at``, ties to the larger ``reading_id``). The winner over all
+    batches is the one that counts, so redeliveries change nothing and a correction
+    replaces its earlier reading whenever it arrives."""
+    readings = _source(spark, source, schema, max_files).where(R.in_span())
+    _run_batches(readings, checkpoint, lambda batch, batch_id: _write_batch(R.winning_readings(batch), out, batch_id))
 
 
 def read_daily_vectors(spark: SparkSession, out: str, series: DataFrame) -> DataFrame:
-    parts = _read_batches(spark, out, _DELTA_SCHEMA)
-    per_day = parts.groupBy("series_id", "d").agg(F.sum("dv").alias("_t"), F.sum("dn").alias("_n"))
-    per_series = per_day.groupBy("series_id").agg(
-        F.sum("_n").alias("_n"),
-        F.collect_list(F.struct(F.col("d").alias("_d"), F.col("_t").cast("bigint").alias("_t"))).alias("_e"),
-    ).where(F.col("_n") > 0)
-    vectors = per_series.select("series_id", R._vector_from_entries("_e", R.SPAN_DAYS).alias("vec"))
-    return R.with_kind(vectors, series)
+    return R.with_kind(R.daily_vectors(R.clean_readings(_read_batches(spark, out, _WINNER_SCHEMA))), series)
 
 
 # ------------------------------------------------------------ change feed
@@ -351,69 +296,50 @@ _VERSION_SCHEMA = T.StructType([
     T.StructField("vec", T.ArrayType(T.IntegerType())),
     T.StructField("ingested_at", T.TimestampNTZType()),
 ])
-_PAIR_SCHEMA = T.StructType([
-    T.StructField("collection", T.StringType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("id_a", T.LongType()),
-    T.StructField("id_b", T.LongType()),
-    T.StructField("dist_sq", T.LongType()),
-    T.StructField("distance", T.DoubleType()),
-])
-_TOUCHED_SCHEMA = T.StructType([T.StructField("collection", T.StringType())])
 
 
-def _latest_version(versions: DataFrame) -> DataFrame:
-    g = versions.groupBy("point_id").agg(
-        F.max_by(F.struct("collection", "vec", "ingested_at"), "ingested_at").alias("_v"))
-    return g.select("point_id", "_v.*")
+def _versions_now(spark: SparkSession, versions: str, batch_id: int) -> DataFrame:
+    """Every point's latest version up to a batch, and whether that batch brought it.
+    A version delivered again keeps its first batch."""
+    known = _read_batches(spark, versions, _VERSION_SCHEMA).where(F.col("batch_id") <= batch_id)
+    latest = known.groupBy("point_id").agg(
+        F.max_by(F.struct("collection", "vec", "batch_id"), F.struct("ingested_at", -F.col("batch_id"))).alias("_v"))
+    return latest.select("_v.collection", F.col("point_id").alias("id"), "_v.vec", (F.col("_v.batch_id") == batch_id).alias("changed"))
+
+
+def _last_lists(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The pair lists that the last batch (before the batch ``before``) wrote; every
+    batch writes those of all collections."""
+    lists = _read_batches(spark, out, pairlists.LIST_SCHEMA)
+    if before is not None:
+        lists = lists.where(F.col("batch_id") < before)
+    last = lists.agg(F.max("batch_id")).first()[0]
+    return lists.where(F.col("batch_id") == F.lit(last).cast("bigint")).drop("batch_id")
 
 
 def run_closest_pairs(spark: SparkSession, source: str, out: str, checkpoint: str,
                       schema: T.StructType, collections: DataFrame, max_files: int | None = None) -> None:
     """Keep each collection's ``top_k`` closest pairs current as point versions arrive.
 
-    State is the table of current vectors (``out/versions``: every batch's
-    latest valid version per point). A batch recomputes the exact closest pairs
-    of the collections it touched (those of its points' new and previous
-    versions), from the state as of that batch, and writes them with the list
-    of touched collections; a replay recomputes the same rows. Pairs of a
-    replaced vector cannot survive, because a touched collection's pairs are
-    recomputed from current vectors only.
-    """
+    State is the table of vectors (``out/versions``: every batch's latest valid version
+    per point) and the lists of closest pairs after each batch (``out/lists``). A batch
+    compares only the points it changed with the current ones and merges the result
+    with the pairs whose points stayed as they were; see :mod:`proxima.operators.pairlists`."""
     s = _source(spark, source, schema, max_files)
     dims = broadcast_if_small(collections)
-    ks = broadcast_if_small(collections.select(F.col("name").alias("collection"), "top_k"))
     base = out.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = S.valid_versions(batch, dims).select("point_id", "collection", "vec", "ingested_at")
-        _write_batch(_latest_version(valid), f"{base}/versions", batch_id)
-        versions = _read_batches(spark, f"{base}/versions", _VERSION_SCHEMA)
-        now = _latest_version(versions.where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        before = _latest_version(versions.where(F.col("batch_id") < batch_id).drop("batch_id"))
-        mine = batch.select("point_id").distinct()
-        touched = (
-            now.join(mine, "point_id", "left_semi").select("collection")
-            .union(before.join(mine, "point_id", "left_semi").select("collection"))
-            .distinct()
-        )
-        touched = touched.persist()
-        try:
-            pts = now.join(touched, "collection", "left_semi").join(ks, "collection")
-            pairs = pairsearch.closest_pairs(
-                pts.select("collection", F.col("point_id").alias("id"), "vec", "top_k"), "top_k", ["collection"])
-            _write_batch(pairs.select(*_PAIR_SCHEMA.names), f"{base}/pairs", batch_id)
-            _write_batch(touched, f"{base}/touched", batch_id)
-        finally:
-            touched.unpersist()
+        valid = S.valid_versions(batch, dims).groupBy("point_id").agg(
+            F.max_by(F.struct("collection", "vec", "ingested_at"), "ingested_at").alias("_v"))
+        _write_batch(valid.select("point_id", "_v.*"), f"{base}/versions", batch_id)
+        points = cut_lineage(_versions_now(spark, f"{base}/versions", batch_id))
+        lists = _last_lists(spark, f"{base}/lists", before=batch_id)
+        _write_batch(pairlists.update_lists(lists, points, collections), f"{base}/lists", batch_id)
 
     _run_batches(s, checkpoint, handle)
 
 
 def read_closest_pairs(spark: SparkSession, out: str) -> DataFrame:
-    """Each collection's pairs from the last batch that touched it."""
-    base = out.rstrip("/")
-    touched = _read_batches(spark, f"{base}/touched", _TOUCHED_SCHEMA)
-    last = touched.groupBy("collection").agg(F.max("batch_id").alias("batch_id"))
-    pairs = _read_batches(spark, f"{base}/pairs", _PAIR_SCHEMA)
-    return pairs.join(last, ["collection", "batch_id"]).select(*_PAIR_SCHEMA.names)
+    """Each collection's closest pairs after the last batch."""
+    return pairlists.listed_pairs(_last_lists(spark, f"{out.rstrip('/')}/lists"))
