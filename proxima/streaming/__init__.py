@@ -23,6 +23,7 @@ from proxima.streaming.jobs import (
     run_readings_dedup,
     seed_point_store,
 )
+from proxima.streaming.text_folder import read_text_folder_pairs, read_text_folder_quarantine, run_text_folder_pairs
 
 __all__ = [
     "read_applied_batches",
@@ -33,11 +34,14 @@ __all__ = [
     "read_point_lines_load",
     "read_point_lines_quarantine",
     "read_readings_dedup",
+    "read_text_folder_pairs",
+    "read_text_folder_quarantine",
     "run_change_batches",
     "run_closest_pairs",
     "run_daily_totals",
     "run_daily_vectors",
     "run_point_lines_load",
     "run_readings_dedup",
+    "run_text_folder_pairs",
     "seed_point_store",
 ]

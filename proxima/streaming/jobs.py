@@ -29,6 +29,7 @@ from proxima.operators import readings as R
 from proxima.operators import store as S
 from proxima.operators.sizing import broadcast_if_small
 from proxima.session import cut_lineage
+from proxima.streaming.batches import last_batch, read_batches, run_batches, write_batch
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -39,36 +40,6 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int
     return r.parquet(path).select(*schema.names)
 
 
-def _run_batches(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> None:
-    q = (
-        stream.writeStream.foreachBatch(handler)
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
-
-def _batch_dir(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/batch_id={batch_id}"
-
-
-def _write_batch(df: DataFrame, out: str, batch_id: int, *partitions: str) -> None:
-    df.write.mode("overwrite").partitionBy(*partitions).parquet(_batch_dir(out, batch_id))
-
-
-def _read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """All batch folders of ``out`` (with ``batch_id``); empty when none was written yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(out)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        return spark.createDataFrame([], full)
-
-
 # ---------------------------------------------------------------- readings
 
 
@@ -82,7 +53,7 @@ def _first_deliveries(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     that a failed attempt at this batch left behind do not count as seen."""
     rows = batch.dropDuplicates(["reading_id"]).withColumn("received_day", F.to_date("received_at"))
     days = [r["received_day"] for r in rows.select("received_day").distinct().collect()]
-    stored = _read_batches(batch.sparkSession, seen, _SEEN_SCHEMA)
+    stored = read_batches(batch.sparkSession, seen, _SEEN_SCHEMA)
     stored = stored.where((F.col("batch_id") != batch_id) & F.col("received_day").isin(days))
     return rows.join(stored.select("received_day", "reading_id"), ["received_day", "reading_id"], "left_anti")
 
@@ -95,11 +66,11 @@ def run_readings_dedup(spark: SparkSession, source: str, out: str, checkpoint: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            _write_batch(_first_deliveries(rows, out, batch_id), out, batch_id, "received_day")
+            write_batch(_first_deliveries(rows, out, batch_id), out, batch_id, "received_day")
         finally:
             rows.unpersist()
 
-    _run_batches(_source(spark, source, schema, max_files), checkpoint, handle)
+    run_batches(_source(spark, source, schema, max_files), checkpoint, handle)
 
 
 def read_readings_dedup(spark: SparkSession, out: str) -> DataFrame:
@@ -139,15 +110,15 @@ def run_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: str
             F.coalesce(F.sum(good), F.lit(0)).cast("bigint").alias("total"),
             F.count(F.lit(1)).cast("bigint").alias("n_readings"),
         )
-        _write_batch(batch.select("reading_id", "received_day"), seen, batch_id, "received_day")
-        _write_batch(part, out, batch_id)
+        write_batch(batch.select("reading_id", "received_day"), seen, batch_id, "received_day")
+        write_batch(part, out, batch_id)
         batch.unpersist()
 
-    _run_batches(accepted, checkpoint, handle)
+    run_batches(accepted, checkpoint, handle)
 
 
 def read_daily_totals(spark: SparkSession, out: str) -> DataFrame:
-    parts = _read_batches(spark, out, DAILY_TOTALS_SCHEMA)
+    parts = read_batches(spark, out, DAILY_TOTALS_SCHEMA)
     return parts.groupBy("series_id", "day").agg(
         F.sum("total").cast("bigint").alias("total"),
         F.sum("n_readings").cast("bigint").alias("n_readings"),
@@ -172,11 +143,11 @@ def run_daily_vectors(spark: SparkSession, source: str, out: str, checkpoint: st
     batches is the one that counts, so redeliveries change nothing and a correction
     replaces its earlier reading whenever it arrives."""
     readings = _source(spark, source, schema, max_files).where(R.in_span())
-    _run_batches(readings, checkpoint, lambda batch, batch_id: _write_batch(R.winning_readings(batch), out, batch_id))
+    run_batches(readings, checkpoint, lambda batch, batch_id: write_batch(R.winning_readings(batch), out, batch_id))
 
 
 def read_daily_vectors(spark: SparkSession, out: str, series: DataFrame) -> DataFrame:
-    return R.with_kind(R.daily_vectors(R.clean_readings(_read_batches(spark, out, _WINNER_SCHEMA))), series)
+    return R.with_kind(R.daily_vectors(R.clean_readings(read_batches(spark, out, _WINNER_SCHEMA))), series)
 
 
 # ------------------------------------------------------------ change feed
@@ -221,16 +192,16 @@ def run_change_batches(spark: SparkSession, source: str, out: str, checkpoint: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = C.change_events(batch, dims)
-        _write_batch(_last_per_point(events), f"{out.rstrip('/')}/events", batch_id)
+        write_batch(_last_per_point(events), f"{out.rstrip('/')}/events", batch_id)
         applied = batch.groupBy("batch_no").agg(F.count(F.lit(1)).cast("bigint").alias("n_changes"))
-        _write_batch(applied, f"{out.rstrip('/')}/applied", batch_id)
+        write_batch(applied, f"{out.rstrip('/')}/applied", batch_id)
 
-    _run_batches(s, checkpoint, handle)
+    run_batches(s, checkpoint, handle)
 
 
 def read_change_batches(spark: SparkSession, out: str) -> DataFrame:
     """The point table: one row per point whose deciding event is not a delete."""
-    events = _read_batches(spark, f"{out.rstrip('/')}/events", _EVENT_SCHEMA).drop("batch_id")
+    events = read_batches(spark, f"{out.rstrip('/')}/events", _EVENT_SCHEMA).drop("batch_id")
     last = _last_per_point(events)
     return last.where(F.col("op") != "delete").select(
         "point_id", "collection", "vec", F.col("time").alias("updated_at"))
@@ -239,7 +210,7 @@ def read_change_batches(spark: SparkSession, out: str) -> DataFrame:
 def read_applied_batches(spark: SparkSession, out: str) -> DataFrame:
     """Delivered batch numbers already applied, with their change counts."""
     applied = T.StructType([T.StructField("batch_no", T.LongType()), T.StructField("n_changes", T.LongType())])
-    return _read_batches(spark, f"{out.rstrip('/')}/applied", applied).groupBy("batch_no").agg(
+    return read_batches(spark, f"{out.rstrip('/')}/applied", applied).groupBy("batch_no").agg(
         F.sum("n_changes").alias("n_changes"))
 
 
@@ -265,27 +236,27 @@ def run_point_lines_load(spark: SparkSession, source: str, out: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         names = f"{out.rstrip('/')}/files"
-        _write_batch(batch.select("file_name").distinct(), names, batch_id)
-        loaded = _read_batches(spark, names, _FILE_SCHEMA).where(F.col("batch_id") < batch_id)
+        write_batch(batch.select("file_name").distinct(), names, batch_id)
+        loaded = read_batches(spark, names, _FILE_SCHEMA).where(F.col("batch_id") < batch_id)
         c = L.classify_lines(batch.join(loaded, "file_name", "left_anti").select(*batch.columns), dims).persist()
         try:
             good = c.where(F.col("reason").isNull()).select("line_id", "text_id", "collection", "vec")
-            _write_batch(good, f"{out.rstrip('/')}/points", batch_id)
+            write_batch(good, f"{out.rstrip('/')}/points", batch_id)
             bad = c.where(F.col("reason").isNotNull()).select(*batch.columns, "reason")
-            _write_batch(bad, f"{out.rstrip('/')}/quarantine", batch_id)
+            write_batch(bad, f"{out.rstrip('/')}/quarantine", batch_id)
         finally:
             c.unpersist()
 
-    _run_batches(s, checkpoint, handle)
+    run_batches(s, checkpoint, handle)
 
 
 def read_point_lines_load(spark: SparkSession, out: str) -> DataFrame:
-    return _read_batches(spark, f"{out.rstrip('/')}/points", POINT_ROW_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{out.rstrip('/')}/points", POINT_ROW_SCHEMA).drop("batch_id")
 
 
 def read_point_lines_quarantine(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     q = T.StructType(list(schema.fields) + [T.StructField("reason", T.StringType())])
-    return _read_batches(spark, f"{out.rstrip('/')}/quarantine", q).drop("batch_id")
+    return read_batches(spark, f"{out.rstrip('/')}/quarantine", q).drop("batch_id")
 
 
 # ------------------------------------------------------------ closest pairs
@@ -301,22 +272,12 @@ _VERSION_SCHEMA = T.StructType([
 def _versions_now(spark: SparkSession, versions: str, batch_id: int) -> DataFrame:
     """Every point's latest version up to a batch, and whether that batch brought it.
     A version delivered again keeps its first batch."""
-    known = _read_batches(spark, versions, _VERSION_SCHEMA).where(F.col("batch_id") <= batch_id)
+    known = read_batches(spark, versions, _VERSION_SCHEMA).where(F.col("batch_id") <= batch_id)
     latest = known.groupBy("point_id").agg(
         F.max_by(F.struct("collection", "vec", "batch_id"), F.struct("ingested_at", -F.col("batch_id"))).alias("_v"))
     return latest.select("_v.collection", F.col("point_id").alias("id"), "_v.vec", (F.col("_v.batch_id") == batch_id).alias("changed"))
 
 
-def _last_lists(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The pair lists that the last batch (before the batch ``before``) wrote; every
-    batch writes those of all collections."""
-    lists = _read_batches(spark, out, pairlists.LIST_SCHEMA)
-    if before is not None:
-        lists = lists.where(F.col("batch_id") < before)
-    last = lists.agg(F.max("batch_id")).first()[0]
-    return lists.where(F.col("batch_id") == F.lit(last).cast("bigint")).drop("batch_id")
-
-
 def run_closest_pairs(spark: SparkSession, source: str, out: str, checkpoint: str,
                       schema: T.StructType, collections: DataFrame, max_files: int | None = None) -> None:
     """Keep each collection's ``top_k`` closest pairs current as point versions arrive.
@@ -332,14 +293,14 @@ def run_closest_pairs(spark: SparkSession, source: str, out: str, checkpoint: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = S.valid_versions(batch, dims).groupBy("point_id").agg(
             F.max_by(F.struct("collection", "vec", "ingested_at"), "ingested_at").alias("_v"))
-        _write_batch(valid.select("point_id", "_v.*"), f"{base}/versions", batch_id)
+        write_batch(valid.select("point_id", "_v.*"), f"{base}/versions", batch_id)
         points = cut_lineage(_versions_now(spark, f"{base}/versions", batch_id))
-        lists = _last_lists(spark, f"{base}/lists", before=batch_id)
-        _write_batch(pairlists.update_lists(lists, points, collections), f"{base}/lists", batch_id)
+        lists = last_batch(spark, f"{base}/lists", pairlists.LIST_SCHEMA, before=batch_id)
+        write_batch(pairlists.update_lists(lists, points, collections), f"{base}/lists", batch_id)
 
-    _run_batches(s, checkpoint, handle)
+    run_batches(s, checkpoint, handle)
 
 
 def read_closest_pairs(spark: SparkSession, out: str) -> DataFrame:
     """Each collection's closest pairs after the last batch."""
-    return pairlists.listed_pairs(_last_lists(spark, f"{out.rstrip('/')}/lists"))
+    return pairlists.listed_pairs(last_batch(spark, f"{out.rstrip('/')}/lists", pairlists.LIST_SCHEMA))

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from proxima import streaming
 from proxima.operators import pairlists, pairsearch
 
 POINT = "collection string, id long, vec array<int>, changed boolean"
@@ -57,3 +58,21 @@ def test_nearest_stored_points_with_ties_and_equal_ids(spark, block_points):
     found = pairsearch.nearest_stored(queries, stored, ["g"], block_points=block_points)
     want = [("a", i, *min((far(v, w), j) for _, j, w in old)[::-1]) for _, i, v in new]
     assert sorted(map(tuple, found.collect())) == want
+
+
+def test_pairs_follow_text_files_that_arrive_in_any_order(spark, tmp_path):
+    # Made-up files with equal vectors, so that names and lines decide the ranks.
+    files = {"m": ["p#1 1", "bad", "q#1 1"], "z": ["r#5 5", "s#1 2"], "a": ["t#1 1", "", "u#9 9"], "k": ["", "none"]}
+    collections = spark.createDataFrame([("c", 2, 4)], "name string, dim int, top_k int")
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    (source / "incoming" / "c").mkdir(parents=True)
+    for name in [*files, "m"]:  # the last file is delivered again
+        (source / "incoming" / "c" / name).write_text("\n".join(files[name]) + "\n")
+        streaming.run_text_folder_pairs(spark, str(source), out, out + "-progress", collections)
+    points = [((f"incoming/c/{name}", n), [int(x) for x in line.split("#")[1].split()])
+              for name, lines in files.items() for n, line in enumerate(lines, 1) if "#" in line]
+    want = sorted((far(v, w), *a, *b) for a, v in points for b, w in points if a < b)[:4]
+    got = streaming.read_text_folder_pairs(spark, out).orderBy("rank").collect()
+    assert [(r.dist_sq, r.file_a, r.line_a, r.file_b, r.line_b) for r in got] == want
+    rejects = streaming.read_text_folder_quarantine(spark, out).collect()
+    assert sorted((r.file_name[-1], r.line_no) for r in rejects) == [("a", 2), ("k", 1), ("k", 2), ("m", 2)]
