@@ -78,7 +78,7 @@ def test_dump_of_bucket_pairs_reads_back(spark, base, bucket_by, tmp_path):
 
 
 def test_stations_that_differ_in_case_padding_or_composition_are_one(spark, tmp_path):
-    names = ["Café  Süd 1", " CAFÉ SÜD 1\t", "cafe süd 1", "Straße", "STRASSE", " ", None]
+    names = ["Café  Süd 1", " CAFE\u0301 SÜD 1\t", "cafe süd 1", "Straße", "STRASSE", " ", None]
     rows = [(i, name, "flow" if i % 2 else "count") for i, name in enumerate(names)]
     spark.createDataFrame(rows, "series_id long, station string, kind string").write.parquet(str(tmp_path / "series.parquet"))
     got = {r.station: (r.n_series, r.kinds) for r in series.station_series_counts(spark, str(tmp_path)).collect()}
