@@ -29,11 +29,23 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: What may stand between the lines of a key that was quoted, indented or pasted into code.
+_KEY_GAP = r"""(?:[\s"',>#*|]|\\+[nrt])"""
+#: A private key up to its END line. Where that is missing, the key's headers, its long
+#: runs of base64, and a last shorter line that holds nothing else.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+    rf"(?:{_KEY_GAP}*+[A-Za-z0-9+/=]{{32,}}+)*+"
+    r"""(?:(?:\r?\n|(?:\\+[rn])+|(?<=[A-Za-z0-9+/=]{32})\x20)[\x20\t"'>#*|]*+[A-Za-z0-9+/=]++(?=[\x20\t"',]*+(?:[\r\n\\]|\Z)))?+)"""
+)
+
 RULES = [
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"(ghp_|gho_|ghu_|ghs_|ghr_|github_pat_|glpat-)[A-Za-z0-9_-]{20,}"),
     Rule("chat", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     Rule("maps", r"AIza[A-Za-z0-9_-]{35}"),
