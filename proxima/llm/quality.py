@@ -2,8 +2,9 @@
 
 Shares such as symbols per character or repeated words differ between languages
 and sources, so no fixed cutoff fits all. Each group's distribution is summarised
-by quantile sketches, which are built per partition and merged; the thresholds are
-the group's upper fences. Small groups borrow those of their language, and small
+by quantile sketches over its distinct texts, which are built per partition and
+merged; the thresholds are fences above the median, measured by the lower half of
+the distribution, so that junk in the upper half can't lift them out of reach. Small groups borrow those of their language, and small
 languages those of the whole corpus. Documents are then judged against their
 group's thresholds in one join.
 """
@@ -35,10 +36,11 @@ from .batches import (
 SYMBOLS = "#*$%&|<>"
 #: Words in the windows that repetition is measured by.
 REPEAT_WINDOW = 5
-#: Fewer documents than this make no threshold of their own.
+#: Fewer texts than this make no threshold of their own.
 MIN_GROUP = 200
-#: A fence lies this many interquartile ranges above the upper quartile ...
-FENCE_RANGES = 3.0
+#: A fence lies this many times the distance of the lower quartile above the median (in
+#: an even distribution, three interquartile ranges above the upper quartile) ...
+FENCE_RANGES = 7.0
 #: ... and at least this far, so that a group of equal values doesn't reject a stray sign.
 LEAST_DISTANCE = {"symbol_share": 0.05, "repeat_share": 0.2, "dup_line_share": 0.3, "word_length": 3.0}
 #: Memory a quantile sketch may take: its relative rank error is one in this number.
@@ -50,13 +52,13 @@ METRICS = T.StructType(
 
 
 def text_metrics(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of ``docs`` (default: all) with a column ``metrics``
-    that counts, over the whole text: words (separated by ASCII white space), their
+    """The columns ``keep`` of ``docs`` (default: all) with ``text_key``, a hash of
+    the text, and a column ``metrics`` that counts, over the whole text: words (separated by ASCII white space), their
     characters, :data:`SYMBOLS`, lines with a word, those equal to an earlier line,
     and words in five-word windows that the text holds twice or more. A null text
-    counts as the empty one, with zeros. An input column ``metrics`` is replaced."""
-    names = [c for c in (docs.columns if keep is None else keep) if c != "metrics"]
-    schema = T.StructType([docs.schema[c] for c in names]).add("metrics", METRICS)
+    counts as the empty one, with zeros. Input columns of the new names are replaced."""
+    names = [c for c in (docs.columns if keep is None else keep) if c not in ("text_key", "metrics")]
+    schema = T.StructType([docs.schema[c] for c in names]).add("text_key", T.LongType()).add("metrics", METRICS)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -74,10 +76,11 @@ def text_metrics(docs: DataFrame, text: str = "text", keep: list[str] | None = N
             counts = [np.diff(starts), chars, symbols, lines, dup_lines, repeated]
             metrics = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in counts], METRICS.names)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(i) for i in range(len(names))), metrics], names=schema.names
+                [*(part.column(i) for i in range(len(names) + 1)), metrics], names=schema.names
             )
 
-    return docs.select(*(docs[c] for c in names), docs[text].alias("_text")).mapInArrow(measure, schema)
+    key = F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("text_key")
+    return docs.select(*(docs[c] for c in names), key, docs[text].alias("_text")).mapInArrow(measure, schema)
 
 
 def _repeated_words(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -108,28 +111,29 @@ def quality_thresholds(measured: DataFrame, lang: str = "lang", source: str = "s
     """One row per language and source of ``measured`` (see :func:`text_metrics`)
     with the highest value of each share that is still accepted.
 
-    Quantile sketches of all documents of a group, built per partition and merged;
-    a group with fewer than :data:`MIN_GROUP` documents takes the thresholds of its
+    Quantile sketches of all texts of a group, built per partition and merged. Texts
+    with the same ``text_key`` count once, however often the group holds them;
+    without that column each row counts. A group with fewer than :data:`MIN_GROUP` texts takes the thresholds of its
     language, or else of the corpus. Nulls in either column form a group. The table
     has as many rows as there are groups."""
     shares = _shares(F.col("metrics"))
-    sketches = [
-        F.percentile_approx(share, [0.25, 0.75], SKETCH_ACCURACY).alias(name) for name, share in shares.items()
-    ]
-    group = F.struct(F.col(lang).alias("lang"), F.col(source).alias("source"))
+    sketches = [F.percentile_approx(name, [0.25, 0.5], SKETCH_ACCURACY).alias(name) for name in shares]
     fences = [
         (F.col(n)[1] + F.greatest(F.lit(FENCE_RANGES) * (F.col(n)[1] - F.col(n)[0]), F.lit(LEAST_DISTANCE[n]))).alias(n)
         for n in shares
     ]
     limits = F.struct(*fences).alias("limits")
     enough = F.col("n") >= MIN_GROUP
-    by_group = measured.groupBy(group.alias("g")).agg(F.count("*").alias("n"), *sketches)
-    by_group = by_group.select(
-        F.col("g.lang").alias("lang"), F.col("g.source").alias("source"), F.when(enough, limits).alias("own")
-    )
-    by_lang = measured.groupBy(F.col(lang).alias("l")).agg(F.count("*").alias("n"), *sketches)
+    values = [share.alias(name) for name, share in shares.items()]
+    keys = ["text_key"] if "text_key" in measured.columns else []
+    once = lambda rows: rows.distinct() if keys else rows
+    in_group = once(measured.select(F.col(lang).alias("lang"), F.col(source).alias("source"), *keys, *values))
+    in_lang = once(in_group.drop("source"))
+    by_group = in_group.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches)
+    by_group = by_group.select("lang", "source", F.when(enough, limits).alias("own"))
+    by_lang = in_lang.groupBy(F.col("lang").alias("l")).agg(F.count("*").alias("n"), *sketches)
     by_lang = by_lang.select("l", F.when(enough, limits).alias("shared"))
-    overall = measured.agg(*sketches).select(limits.alias("overall"))
+    overall = once(in_lang.drop("lang")).agg(*sketches).select(limits.alias("overall"))
     return (
         by_group.join(broadcast_if_small(by_lang), F.col("lang").eqNullSafe(F.col("l")), "left")
         .crossJoin(F.broadcast(overall))  # one row
