@@ -86,11 +86,13 @@ def _frequent_seeds(keyed: DataFrame, min_words: int) -> np.ndarray:
         hashes = WordHashes()
         for part in text_slices(batches, "_text", 4 << 20):
             words, starts = split_words(utf8(part.column("_text")), hashes)
-            found = _seeds(words, min_words)[whole_windows(starts, min_words, max(0, len(words) - min_words + 1))]
-            if len(found):
-                kept = found[np.concatenate([[True], found[1:] != found[:-1]])]
-                values, counts = np.unique(kept, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["seed", "n"])
+            at = np.flatnonzero(whole_windows(starts, min_words, max(0, len(words) - min_words + 1)))
+            if not len(at):
+                continue
+            found = _seeds(words, min_words)[at]
+            kept = found[np.concatenate([[True], found[1:] != found[:-1]])]
+            values, counts = np.unique(kept, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["seed", "n"])
 
     least = FREQUENT_SAMPLE * max(FREQUENT_ROWS, keyed.count() / 10_000)
     sample = keyed.sample(FREQUENT_SAMPLE, seed=1).mapInArrow(seeds, "seed long, n long")
