@@ -51,7 +51,7 @@ RULES = [
     Rule("maps", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("payment", r"(sk_live_|rk_live_)[A-Za-z0-9]{16,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[a-z]{2,12}://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+    Rule("url_login", r"[a-z]{2,12}://[^\s/:@]+:[^\s/:@]{3,}@"),
 ]
 
 _GAP = "\0"
