@@ -42,7 +42,9 @@ MIN_GROUP = 200
 #: an even distribution, three interquartile ranges above the upper quartile) ...
 FENCE_RANGES = 7.0
 #: ... and at least this far, so that a group of equal values doesn't reject a stray sign.
-LEAST_DISTANCE = {"symbol_share": 0.05, "repeat_share": 0.2, "dup_line_share": 0.3, "word_length": 3.0}
+#: For repeated words it is half of what :func:`base_failed` allows any text, so groups
+#: with little repetition are judged more strictly.
+LEAST_DISTANCE = {"symbol_share": 0.05, "repeat_share": 0.1, "dup_line_share": 0.3, "word_length": 3.0}
 #: Memory a quantile sketch may take: its relative rank error is one in this number.
 SKETCH_ACCURACY = 1000
 
