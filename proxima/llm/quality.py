@@ -4,9 +4,10 @@ Shares such as symbols per character or repeated words differ between languages
 and sources, so no fixed cutoff fits all. Each group's distribution is summarised
 by quantile sketches over its distinct texts, which are built per partition and
 merged; the thresholds are fences above the median, measured by the lower half of
-the distribution, so that junk in the upper half can't lift them out of reach. Small groups borrow those of their language, and small
-languages those of the whole corpus. Documents are then judged against their
-group's thresholds in one join.
+the distribution, so that junk in the upper half can't lift them out of reach. The
+fewer texts a group has, the more the thresholds of its language count, and for small
+languages those of the corpus. Documents are then judged against their group's
+thresholds in one join.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ from .batches import (
 SYMBOLS = "#*$%&|<>"
 #: Words in the windows that repetition is measured by.
 REPEAT_WINDOW = 5
-#: Fewer texts than this make no threshold of their own.
-MIN_GROUP = 200
+#: The thresholds of the language count as much as this many texts of the group itself,
+#: and those of the corpus as much as this many texts of the language.
+BORROWED_TEXTS = 50
 #: A fence lies this many times the distance of the lower quartile above the median (in
 #: an even distribution, three interquartile ranges above the upper quartile) ...
 FENCE_RANGES = 7.0
@@ -115,9 +117,10 @@ def quality_thresholds(measured: DataFrame, lang: str = "lang", source: str = "s
 
     Quantile sketches of all texts of a group, built per partition and merged. Texts
     with the same ``text_key`` count once, however often the group holds them;
-    without that column each row counts. A group with fewer than :data:`MIN_GROUP` texts takes the thresholds of its
-    language, or else of the corpus. Nulls in either column form a group. The table
-    has as many rows as there are groups."""
+    without that column each row counts. A group's thresholds are blended with those
+    of its language, and these with the corpus's, by the number of texts, so that a
+    few texts more or less hardly move them (see :data:`BORROWED_TEXTS`). Nulls in
+    either column form a group. The table has as many rows as there are groups."""
     shares = _shares(F.col("metrics"))
     sketches = [F.percentile_approx(name, [0.25, 0.5], SKETCH_ACCURACY).alias(name) for name in shares]
     fences = [
@@ -125,21 +128,25 @@ def quality_thresholds(measured: DataFrame, lang: str = "lang", source: str = "s
         for n in shares
     ]
     limits = F.struct(*fences).alias("limits")
-    enough = F.col("n") >= MIN_GROUP
+    own_part = lambda n: F.col(n) / (F.col(n) + BORROWED_TEXTS)
+    blend = lambda n, own, wider: F.struct(
+        *((own_part(n) * F.col(own)[x] + (1 - own_part(n)) * F.col(wider)[x]).alias(x) for x in shares)
+    )
     values = [share.alias(name) for name, share in shares.items()]
     keys = ["text_key"] if "text_key" in measured.columns else []
     once = lambda rows: rows.distinct() if keys else rows
     in_group = once(measured.select(F.col(lang).alias("lang"), F.col(source).alias("source"), *keys, *values))
     in_lang = once(in_group.drop("source"))
     by_group = in_group.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches)
-    by_group = by_group.select("lang", "source", F.when(enough, limits).alias("own"))
+    by_group = by_group.select("lang", "source", "n", limits.alias("own"))
     by_lang = in_lang.groupBy(F.col("lang").alias("l")).agg(F.count("*").alias("n"), *sketches)
-    by_lang = by_lang.select("l", F.when(enough, limits).alias("shared"))
+    by_lang = by_lang.select("l", F.col("n").alias("n_lang"), limits.alias("shared"))
     overall = once(in_lang.drop("lang")).agg(*sketches).select(limits.alias("overall"))
     return (
         by_group.join(broadcast_if_small(by_lang), F.col("lang").eqNullSafe(F.col("l")), "left")
         .crossJoin(F.broadcast(overall))  # one row
-        .select("lang", "source", F.coalesce("own", "shared", "overall").alias("limits"))
+        .withColumn("shared", blend("n_lang", "shared", "overall"))
+        .select("lang", "source", blend("n", "own", "shared").alias("limits"))
     )
 
 
