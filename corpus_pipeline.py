@@ -4,7 +4,7 @@
 2. near duplicates: one document of each group stays;
 3. benchmark passages: documents that hold one go;
 4. secrets: they are masked inside the texts;
-5. tokens: each text gets its token ids.
+5. tokens: each text gets its token ids and a digest of what they decode to.
 
 Every stage reads all that the one before it kept and writes its result to the
 shared checkpoint folder, so a lost executor costs a part of one stage at most.
@@ -58,8 +58,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the token ids of their whole texts."""
-    return bpe.encode_texts(docs, bpe.BytePairCodec.from_file(tokenizer_file(RANKS_FILE)))
+    """All documents with the token ids of their whole texts. The ids are decoded again;
+    ``decoded_sha256`` equals the text's own digest if nothing was lost."""
+    codec = bpe.BytePairCodec.from_file(tokenizer_file(RANKS_FILE))
+    decoded = bpe.decode_tokens(bpe.encode_texts(docs, codec), codec)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

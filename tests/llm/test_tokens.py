@@ -4,8 +4,10 @@ import base64
 import os
 import random
 
+import corpus_pipeline
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from odd_rows import no_documents, odd_documents
@@ -64,3 +66,10 @@ def test_odd_rows(spark):
     assert encode_texts(no_documents(spark), codec).count() == 0
     missing = encode_texts(docs, codec).selectExpr("cast(null as array<int>) as token_ids")
     assert {r.decoded for r in decode_tokens(missing, codec).collect()} == {None}
+
+
+def test_last_stage_of_the_pipeline_decodes_what_it_encodes(spark):
+    docs = odd_documents(spark)
+    found = corpus_pipeline.add_token_ids(spark, docs, "")
+    assert found.columns == [*docs.columns, "token_ids", "decoded_sha256"]
+    assert found.filter(F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)).count() == docs.count()
