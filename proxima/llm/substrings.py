@@ -1,11 +1,9 @@
 """Removal of passages that the corpus holds more than once.
 
-The corpus is its own reference, as in relative Lempel-Ziv parsing: each document
-is cut into the longest factors that occur at another place of the reference, and
-factors of at least ``min_words`` words are duplicates. The reference is indexed by
-all its word windows of that length, so a factor is a run of windows that the index
-knows from elsewhere, and the windows across a factor's boundary are looked up like
-all others: no duplicate is lost where two factors meet.
+The corpus is its own reference, indexed by all its windows of ``min_words`` words.
+A factor is a run of neighbouring windows that each occur elsewhere, not always at
+the same place. Texts are not parsed greedily into longest matches: a repeated window
+across the boundary of two matches would be lost, while here every window is looked up.
 
 A window is looked up where its seed lives, the smallest hash of the ten-word runs
 inside it. Neighbouring windows mostly share a seed, so they travel together as one
@@ -101,7 +99,7 @@ def _frequent_seeds(keyed: DataFrame, min_words: int) -> np.ndarray:
 
 
 def duplicate_factors(docs: DataFrame, min_words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Factors of the documents that occur at another place of the corpus.
+    """Runs of word windows that each occur at another place of the corpus.
 
     ``row_key`` names the document (see :func:`remove_duplicates`), ``start`` and
     ``n_words`` the factor in words; ``other_key`` and ``other_start`` tell where
