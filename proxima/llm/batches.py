@@ -4,6 +4,7 @@ size, word splitting, word hashes and hashes of word windows."""
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,16 @@ from xxhash import xxh64_intdigest
 #: Text bytes worked on at a time in a task. One longer text is a slice of its own.
 SLICE_BYTES = 8 << 20
 #: See :class:`Remembered`.
-REMEMBERED = 350_000
+REMEMBERED_BYTES = 64 << 20
+
+
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name`` with as many leading underscores as it takes to differ from all of ``taken``,
+    upper and lower case alike."""
+    used = {x.lower() for x in taken}
+    while name.lower() in used:
+        name = f"_{name}"
+    return name
 
 
 def text_slices(
@@ -41,13 +51,13 @@ def strings(column: pa.Array) -> list[str]:
 
 
 class Remembered(dict):
-    """Values computed on first use. Keeps between one and two times
-    :data:`REMEMBERED` of those used last, so memory stays bounded and frequent
-    keys stay known."""
+    """Values computed on first use. Keeps those used last, between one and two times
+    :data:`REMEMBERED_BYTES` of them, so memory stays bounded and frequent keys stay
+    known."""
 
     def __init__(self):
         super().__init__()
-        self._older = {}
+        self._older, self._bytes = {}, 0
 
     def compute(self, key):
         raise NotImplementedError
@@ -60,8 +70,9 @@ class Remembered(dict):
         if value is None:
             value = self.compute(key)
         if self.worth_keeping(key):
-            if len(self) >= REMEMBERED:
-                self._older = dict(self)
+            self._bytes += getsizeof(key) + getsizeof(value) + 100  # and a place in the table
+            if self._bytes > REMEMBERED_BYTES:
+                self._older, self._bytes = dict(self), 0
                 self.clear()
             self[key] = value
         return value

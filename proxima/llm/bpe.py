@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
@@ -23,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .batches import Remembered, strings, text_slices
+from .batches import Remembered, free_name, strings, text_slices
 
 #: How texts are cut into pieces: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (
@@ -159,6 +160,13 @@ class BytePairCodec(Remembered):
         return found
 
 
+def id_lists(packed: list[bytes]) -> pa.ListArray:
+    """Packed ids as an Arrow list per text."""
+    ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+    ids = pa.array(np.frombuffer(b"".join(packed), "<i4"), pa.int32())
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+
+
 def encode_texts(
     docs: DataFrame, codec: BytePairCodec, text: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
@@ -170,17 +178,39 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "_text"):
-            packed = [shared.value.encode_packed(x) for x in strings(part.column("_text"))]
-            ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-            ids = pa.array(np.frombuffer(b"".join(packed), "<i4"), pa.int32())
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        for part in text_slices(batches, part_text):
+            lists = id_lists([shared.value.encode_packed(x) for x in strings(part.column(part_text))])
+            yield pa.RecordBatch.from_arrays([*part.columns[: len(names)], lists], names=[*names, "token_ids"])
+
+    part_text = free_name("text", names)
+    return docs.select(*(docs[c] for c in names), docs[text].alias(part_text)).mapInArrow(encode, schema)
+
+
+def encode_and_verify(
+    docs: DataFrame, codec: BytePairCodec, text: str = "text", keep: list[str] | None = None
+) -> DataFrame:
+    """Like :func:`encode_texts`, and decodes the ids again in the same step: also returns
+    ``ids_sha256``, the digest of the ids as little-endian unsigned 32-bit integers, and
+    ``decoded_sha256``, the digest of the decoded bytes. The latter equals the text's own
+    digest if nothing was lost. Each task so holds the vocabulary once."""
+    added = ("token_ids", "ids_sha256", "decoded_sha256")
+    names = [c for c in (docs.columns if keep is None else keep) if c not in added]
+    schema = T.StructType([docs.schema[c] for c in names]).add("token_ids", T.ArrayType(T.IntegerType()))
+    schema = schema.add("ids_sha256", T.StringType()).add("decoded_sha256", T.StringType())
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, part_text):
+            packed = [shared.value.encode_packed(x) for x in strings(part.column(part_text))]
+            lists = id_lists(packed)
+            decoded = [sha256(x.as_buffer()).hexdigest() for x in shared.value.decode_lists(lists)]
+            ids = [sha256(x).hexdigest() for x in packed]
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(i) for i in range(len(names))), lists], names=[*names, "token_ids"]
+                [*part.columns[: len(names)], lists, pa.array(ids, pa.string()), pa.array(decoded, pa.string())], names=schema.names
             )
 
-    texts = docs.select(*(docs[c] for c in names), docs[text].alias("_text"))
-    return texts.mapInArrow(encode, schema)
+    part_text = free_name("text", names)
+    return docs.select(*(docs[c] for c in names), docs[text].alias(part_text)).mapInArrow(encode, schema)
 
 
 def decode_tokens(tokens: DataFrame, codec: BytePairCodec) -> DataFrame:

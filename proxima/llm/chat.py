@@ -14,6 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .batches import free_name
 
 #: Marks around a turn's role and text. None of them can occur inside a text.
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -31,6 +34,10 @@ _FIELDS = (
 )
 
 
+#: Texts may be as long as a string can be; the JSON reader stops at 20 million characters otherwise.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
 class Layout(NamedTuple):
     """Field paths that make up a layout, and the turns they stand for."""
 
@@ -76,17 +83,23 @@ LAYOUTS += [
 def field_paths(record: Column) -> Column:
     """The sorted names of a JSON record's fields; for the two lists of messages,
     those of their first entry. Null for anything but a JSON object."""
-    paths = F.transform(F.json_object_keys(record), lambda key: F.array(key))
+    fields = F.from_json(record, "map<string,string>", _ANY_LENGTH)
+    paths = F.transform(F.map_keys(fields), lambda key: F.array(key))
     for name in ("messages", "conversations"):
-        paths = _with_inner_paths(paths, record, name)
+        entries = F.from_json(F.try_element_at(fields, F.lit(name)), "array<map<string,string>>", _ANY_LENGTH)
+        inner = F.transform(F.map_keys(F.get(entries, F.lit(0))), lambda key, name=name: F.concat(F.lit(f"{name}[]."), key))
+        paths = F.transform(paths, lambda path, name=name, inner=inner: F.when(path[0] == name, F.coalesce(inner, path)).otherwise(path))
     return F.array_sort(F.flatten(paths))
 
 
-def _with_inner_paths(paths: Column, record: Column, name: str) -> Column:
-    """``paths`` with the list ``name`` replaced by the fields of its first entry."""
-    keys = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
-    inner = F.transform(keys, lambda key: F.concat(F.lit(f"{name}[]."), key))
-    return F.transform(paths, lambda path: F.when(path[0] == name, F.coalesce(inner, path)).otherwise(path))
+def schema_paths(record: T.StructType) -> list[str]:
+    """The same for records that come as typed rows: the names in their schema."""
+    paths = []
+    for field in record:
+        inner = getattr(field.dataType, "elementType", None)
+        listed = field.name in ("messages", "conversations") and isinstance(inner, T.StructType)
+        paths += [f"{field.name}[].{x}" for x in inner.names] if listed else [field.name]
+    return sorted(paths)
 
 
 def fingerprint(paths: Column) -> Column:
@@ -94,17 +107,23 @@ def fingerprint(paths: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
-    """``records`` with ``layout`` (the fingerprint of the field paths) and ``turns``,
+    """``records``, JSON texts or typed rows, with ``layout`` (the fingerprint of the field paths) and ``turns``,
     an array of ``role`` and ``text`` in order. ``turns`` is null where no declared
     layout has the fingerprint; such rows stay, so that unknown layouts can be
     counted. Null roles and texts become empty strings."""
-    parsed = records.withColumn("layout", fingerprint(field_paths(F.col(record))))
-    parsed = parsed.withColumn("_parsed", F.from_json(record, _FIELDS))
+    kind, own = records.schema[record].dataType, free_name("parsed", records.columns)
+    if isinstance(kind, T.StructType):
+        paths = schema_paths(kind)
+        layouts = [x for x in LAYOUTS if x.paths == paths]
+        parsed = records.withColumns({"layout": fingerprint(F.array(*map(F.lit, paths))), own: F.col(record)})
+    else:
+        layouts = LAYOUTS
+        parsed = records.withColumns({"layout": fingerprint(field_paths(F.col(record))), own: F.from_json(record, _FIELDS, _ANY_LENGTH)})
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for known in reversed(LAYOUTS):
+    for known in reversed(layouts):
         same = F.col("layout") == fingerprint(F.array(*map(F.lit, known.paths)))
-        turns = F.when(same, known.turns(F.col("_parsed"))).otherwise(turns)
-    return parsed.withColumn("turns", turns).drop("_parsed")
+        turns = F.when(same, known.turns(F.col(own))).otherwise(turns)
+    return parsed.withColumn("turns", turns).drop(own)
 
 
 def escape(text: Column) -> Column:
@@ -154,10 +173,10 @@ def learnt_text(segments: Column) -> Column:
 
 
 def as_records(rows: DataFrame) -> DataFrame:
-    """``conv_id`` and ``record``, a JSON object with the list ``messages``, from one
-    row per turn (``conv_id``, ``turn``, ``role``, ``text``). Turns of equal number
-    are ordered by role and text; repeated rows are repeated turns."""
+    """``conv_id`` and ``record``, a struct with the list ``messages``, from one row per
+    turn (``conv_id``, ``turn``, ``role``, ``text``). Turns of equal number are ordered
+    by role and text; repeated rows are repeated turns."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
     turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     message = lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content"))
-    return turns.select("conv_id", F.to_json(F.struct(F.transform("turns", message).alias("messages"))).alias("record"))
+    return turns.select("conv_id", F.struct(F.transform("turns", message).alias("messages")).alias("record"))

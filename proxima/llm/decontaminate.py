@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .batches import WordHashes, split_words, text_slices, utf8, whole_windows, window_hashes
+from .batches import WordHashes, free_name, split_words, text_slices, utf8, whole_windows, window_hashes
 
 #: Words in the shortest tile. Items with fewer words prove nothing and never match.
 LEAST_TILE = 5
@@ -107,18 +107,19 @@ def benchmark_matches(
     that the document holds to at least ``coverage``. The array is empty for a clean
     document, and for a null or empty text. An input column ``matches`` is replaced."""
     names = [c for c in (docs.columns if keep is None else keep) if c != "matches"]
+    own_text = free_name("text", names)
     match = T.StructType([T.StructField("item_id", items.schema["item_id"].dataType), T.StructField("coverage", T.DoubleType())])
-    schema = T.StructType([docs.schema[c] for c in names]).add("_text", T.StringType()).add("matches", T.ArrayType(match))
+    schema = T.StructType([docs.schema[c] for c in names]).add(own_text, T.StringType()).add("matches", T.ArrayType(match))
     context = docs.sparkSession.sparkContext
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
-    found = docs.select(*(docs[c] for c in names), docs[text].alias("_text"), F.array().cast(schema["matches"].dataType).alias("matches"))
+    found = docs.select(*(docs[c] for c in names), docs[text].alias(own_text), F.array().cast(schema["matches"].dataType).alias("matches"))
 
     def compare(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = WordHashes()
-            for part in text_slices(batches, "_text", 4 << 20):
-                texts = [x.translate(_PLAIN) for x in utf8(part.column("_text"))]
+            for part in text_slices(batches, own_text, 4 << 20):
+                texts = [x.translate(_PLAIN) for x in utf8(part.column(own_text))]
                 new = index.value.matches(*split_words(texts, hashes), coverage)
                 column = part.column(len(names) + 1)
                 if new:
@@ -134,4 +135,4 @@ def benchmark_matches(
         mine = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
         index = ItemIndex([r.item_id for r in mine], [(r.text or "").encode() for r in mine])
         found = found.mapInArrow(compare(context.broadcast(index)), schema)
-    return found.drop("_text")
+    return found.drop(own_text)

@@ -11,15 +11,16 @@ the label of their surroundings, while clear ones keep their own.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .batches import strings, text_slices
+from .batches import free_name, strings, text_slices
 
 #: Elements whose text is never shown as text of the page.
 HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "math", "object", "iframe", "canvas", "select", "textarea", "button", "datalist"}
@@ -55,68 +56,94 @@ class Block:
         self.linked = 0
 
 
+class Element(NamedTuple):
+    """An open element. What a tag or text asks about the elements around it is carried
+    along here, so that deeply nested pages take no longer."""
+
+    name: str = ""
+    number: int = 0
+    score: float = 0.0
+    hidden: bool = False
+    article: bool = False  # inside an article or the main part
+    link: bool = False
+    block: int = 0  # index of the innermost element that is neither inline nor a paragraph
+    paragraph: int = 0  # index of a paragraph inside that one; 0: none
+    parent: int = 0  # number of the element at ``block``
+
+
 class PageBlocks(HTMLParser):
     """Collects the text blocks of one page. Missing end tags are tolerated."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [("", 0, 0.0, False)]  # name, number, score, hidden
-        self.links = self.elements = 0
+        self.open = [Element()]
+        self.names: Counter[str] = Counter()
+        self.elements = 0
         self.current: Block | None = None
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Takes a marked section of an unknown kind for a comment, as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.current = None
-            self._close(CLOSES.get(tag, ()) or ({"p"} if tag not in VOID else ()), tag)
+            self._close(CLOSES.get(tag, ()) or ({"p"} if tag not in VOID else ()))
         if tag == "br" and self.current:
             self.current.parts.append(" ")
         if tag in VOID:
             return
-        _, _, score, hidden = self.open[-1]
+        outer = self.open[-1]
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        inside = any(x[0] in ("article", "main") for x in self.open)
-        if tag == "header" and inside:
-            own = 0.0
-        else:
-            own = BY_ELEMENT.get(tag, 0.0)
+        own = 0.0 if tag == "header" and outer.article else BY_ELEMENT.get(tag, 0.0)
+        article = tag in ("article", "main")
         if named and tag not in ("html", "body"):
-            own += -12.0 if BAD_NAMES.search(named) and not (tag in ("article", "main")) else 2.0 if GOOD_NAMES.search(named) else 0.0
+            own += -12.0 if BAD_NAMES.search(named) and not article else 2.0 if GOOD_NAMES.search(named) else 0.0
         self.elements += 1
-        self.links += tag == "a"
-        self.open.append((tag, self.elements, score + own, hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)))
-
-    def _close(self, names, tag: str) -> None:
-        """Ends an open element that the start of ``tag`` ends."""
-        for i in range(len(self.open) - 1, 0, -1):
-            name = self.open[i][0]
-            if name in names:
-                del self.open[i:]
-                return
-            if name not in INLINE and name != "p":
-                return
+        self.names[tag] += 1
+        at = len(self.open)
+        if tag in INLINE:
+            place = outer.block, outer.paragraph, outer.parent
+        elif tag == "p":
+            place = outer.block, at, outer.parent
+        else:
+            place = at, 0, self.elements
+        hidden = outer.hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
+        self.open.append(Element(tag, self.elements, outer.score + own, hidden, outer.article or article, outer.link or tag == "a", *place))
+
+    def _cut(self, at: int) -> None:
+        self.names.subtract(x.name for x in self.open[at:])
+        del self.open[at:]
+
+    def _close(self, names) -> None:
+        """Ends the open element of one of ``names`` that the start of another tag ends."""
+        inner = self.open[-1]
+        if "p" in names and inner.paragraph:
+            self._cut(inner.paragraph)
+        elif inner.block and self.open[inner.block].name in names:
+            self._cut(inner.block)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.current = None
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(x[0] == "a" for x in self.open[i:])
-                del self.open[i:]
-                return
+        if self.names[tag] > 0:
+            self._cut(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].name == tag))
 
     def handle_data(self, data: str) -> None:
-        _, _, score, hidden = self.open[-1]
-        if hidden:
+        inner = self.open[-1]
+        if inner.hidden:
             return
         if self.current is None:
             if not data.strip():
                 return
-            parent = next(x for x in reversed(self.open) if x[0] not in INLINE and x[0] != "p")
-            self.current = Block(parent[1], score)
+            self.current = Block(inner.parent, inner.score)
             self.blocks.append(self.current)
         self.current.parts.append(data)
-        if any(x[0] == "a" for x in self.open):
+        if inner.link:
             self.current.linked += len(data)
 
 
@@ -207,8 +234,9 @@ def extract_text(pages: DataFrame, html: str = "html", keep: list[str] | None =
     schema = T.StructType([pages.schema[c] for c in names]).add("text", T.StringType())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "_html"):
-            texts = pa.array([main_text(x) for x in strings(part.column("_html"))], pa.string())
-            yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(names))), texts], names=schema.names)
+        for part in text_slices(batches, page):
+            texts = pa.array([main_text(x) for x in strings(part.column(page))], pa.string())
+            yield pa.RecordBatch.from_arrays([*part.columns[: len(names)], texts], names=schema.names)
 
-    return pages.select(*(pages[c] for c in names), pages[html].alias("_html")).mapInArrow(extract, schema)
+    page = free_name("html", names)
+    return pages.select(*(pages[c] for c in names), pages[html].alias(page)).mapInArrow(extract, schema)

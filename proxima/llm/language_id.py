@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .batches import scrambled, strings, text_slices
+from .batches import free_name, scrambled, strings, text_slices
 
 #: Hashed features: two to the power of this.
 FEATURE_BITS = 15
@@ -160,7 +160,10 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
     if not sizes:
         return LanguageModel([], np.zeros((1, 0)), np.zeros(0))
     share = F.create_map(*(F.lit(x) for k, v in sizes.items() for x in (k, SAMPLE_DOCUMENTS / len(sizes) / v)))
-    drawn = F.pmod(F.xxhash64("_text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
+    key = F.xxhash64("_text")
+    drawn = labelled.filter(F.pmod(key, F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40))
+    # Copies are all drawn or none; one is enough. The limit holds whatever the texts hash to.
+    drawn = drawn.withColumn("_key", key).dropDuplicates(["lang", "_key"]).orderBy("_key").limit(2 * SAMPLE_DOCUMENTS)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "_text", 2 << 20):
@@ -180,7 +183,7 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
         examples = [(r["lang"], np.frombuffer(r["features"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(examples, idf))])], names=["model"])
 
-    sample = labelled.filter(drawn).mapInArrow(measure, "lang string, features binary, shares binary")
+    sample = drawn.select("lang", "_text").mapInArrow(measure, "lang string, features binary, shares binary")
     return pickle.loads(sample.repartition(1).mapInArrow(learn, "model binary").first()["model"])
 
 
@@ -193,10 +196,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: li
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "_text", 2 << 20):
-            best, score = shared.value.predict(strings(part.column("_text")))
+        for part in text_slices(batches, own_text, 2 << 20):
+            best, score = shared.value.predict(strings(part.column(own_text)))
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(i) for i in range(len(names))), pa.array(best), pa.array(score)], names=schema.names
             )
 
-    return docs.select(*(docs[c] for c in names), docs[text].alias("_text")).mapInArrow(predict, schema)
+    own_text = free_name("text", names)
+    return docs.select(*(docs[c] for c in names), docs[text].alias(own_text)).mapInArrow(predict, schema)

@@ -24,6 +24,7 @@ from ..operators.sizing import broadcast_if_small
 from .batches import (
     WordHashes,
     covered_words,
+    free_name,
     split_words,
     strings,
     sums_by_text,
@@ -66,8 +67,8 @@ def text_metrics(docs: DataFrame, text: str = "text", keep: list[str] | None = N
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for part in text_slices(batches, "_text", 4 << 20):
-            column = part.column("_text")
+        for part in text_slices(batches, own_text, 4 << 20):
+            column = part.column(own_text)
             words, starts = split_words(utf8(column), hashes)
             repeated = sums_by_text(_repeated_words(words, starts), starts)
             chars, symbols, lines, dup_lines = [], [], [], []
@@ -83,8 +84,9 @@ def text_metrics(docs: DataFrame, text: str = "text", keep: list[str] | None = N
                 [*(part.column(i) for i in range(len(names) + 1)), metrics], names=schema.names
             )
 
+    own_text = free_name("text", names)
     key = F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("text_key")
-    return docs.select(*(docs[c] for c in names), key, docs[text].alias("_text")).mapInArrow(measure, schema)
+    return docs.select(*(docs[c] for c in names), key, docs[text].alias(own_text)).mapInArrow(measure, schema)
 
 
 def _repeated_words(words: np.ndarray, starts: np.ndarray) -> np.ndarray:

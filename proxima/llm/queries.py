@@ -5,11 +5,7 @@ spans) are returned as digests, so that runs can be compared cheaply."""
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from hashlib import sha256
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,20 +78,9 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: the number of tokens and digests
     of the ids (little-endian unsigned 32-bit integers) and of the decoded bytes."""
     codec = bpe.BytePairCodec.from_file(tokenizer_file(RANKS_FILE))
-    encoded = bpe.encode_texts(_table(spark, tables_dir, "documents", "doc_id", "text"), codec, keep=["doc_id"])
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("token_ids")
-            flat, ends = ids.flatten().to_numpy().astype("<u4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
-            digests = [sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(ends)), pa.array(digests, pa.string()), batch.column("decoded_sha256")],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    decoded = bpe.decode_tokens(encoded, codec).select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    encoded = bpe.encode_and_verify(docs, codec, keep=["doc_id"])
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .batches import REMEMBERED, Remembered, strings, text_slices
+from .batches import Remembered, free_name, strings, text_slices
 from .bpe import REMEMBERED_LENGTH, SPLIT_PATTERN
 
+#: Token pairs whose fit is remembered.
+REMEMBERED_FITS = 350_000
+
 _NEVER = 1 << 60
 
 
@@ -106,7 +109,7 @@ class PrefixCounter(Remembered):
                     pair = (last[start], token)
                     fit = fits.get(pair)
                     if fit is None:
-                        if len(fits) >= REMEMBERED:
+                        if len(fits) >= REMEMBERED_FITS:
                             fits.clear()
                         fit = fits[pair] = not start or self._fit(*pair)
                     if fit:
@@ -187,8 +190,8 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "_text"):
-            texts = strings(part.column("_text"))
+        for part in text_slices(batches, part_text):
+            texts = strings(part.column(part_text))
             counts = [shared.value.count(x) for x in texts]
             fitting = [len(x) if n <= limit else shared.value.fitting(x, limit) for x, n in zip(texts, counts)]
             yield pa.RecordBatch.from_arrays(
@@ -202,5 +205,5 @@ def count_tokens(
                 names=schema.names,
             )
 
-    texts = docs.select(*(docs[c] for c in names), docs[text].alias("_text"))
-    return texts.mapInArrow(count, schema)
+    part_text = free_name("text", names)
+    return docs.select(*(docs[c] for c in names), docs[text].alias(part_text)).mapInArrow(count, schema)

@@ -2,6 +2,7 @@
 strings here are made up."""
 
 import random
+import time
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -67,3 +68,26 @@ def test_conversations_read_back(spark):
     assert [tuple(t) for t in found[1].turns] == [("user", "a\\"), ("assistant", "b </s>"), ("assistant", "")]
     assert found[1].learnt == "b </s>" and found[2].learnt == ""
     assert [tuple(t) for t in found[2].turns] == [("", "[INST]")] * 2
+
+
+def test_broken_and_deep_pages():
+    kept = "<p>A sentence that is long enough to count as content of the page.</p>"
+    for broken in ("<![ x>", "<![foo[ x>", "<![endif]>", "</nosuch>", "<" * 50):
+        assert html_text.main_text(f"<article>{kept}{broken}{kept}</article>").count("long enough") == 2
+    started = time.monotonic()
+    assert "long enough" in html_text.main_text("<div>" * 20_000 + kept)
+    assert time.monotonic() - started < 5
+
+
+def test_texts_longer_than_a_json_reader_takes(spark):
+    long = "word " * 4_200_000
+    typed = chat.as_records(spark.createDataFrame([(1, 0, "user", long)], "conv_id long, turn long, role string, text string"))
+    texts = typed.select("conv_id", F.to_json("record").alias("record"))
+    for records in (typed, texts):
+        assert chat.canonical_turns(records).select(F.length(F.col("turns")[0]["text"])).first()[0] == len(long)
+
+
+def test_no_pages_and_no_turns(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.format_turns(chat.canonical_turns(chat.as_records(none))).collect() == []
