@@ -61,8 +61,7 @@ def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """All documents with the token ids of their whole texts. The ids are decoded again;
     ``decoded_sha256`` equals the text's own digest if nothing was lost."""
     codec = bpe.BytePairCodec.from_file(tokenizer_file(RANKS_FILE))
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, codec), codec)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return bpe.encode_and_verify(docs, codec).drop("ids_sha256")
 
 
 STAGES = [
