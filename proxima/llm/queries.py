@@ -5,12 +5,13 @@ spans) are returned as digests, so that runs can be compared cheaply."""
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from . import bpe, decontaminate, html_text, language_id, quality, secret_scan, simhash, substrings, token_counts
+from . import bpe, decontaminate, html_text, language_id, quality, secret_scan, simhash, substrings, token_counts, vector_codes
 
 #: Ranks for encoding and decoding, and the tokenizer whose tokens are counted.
 RANKS_FILE, COUNTED_FILE = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
@@ -125,3 +126,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
     left = substrings.remove_duplicates(docs, PASSAGE_WORDS, keep=["doc_id"])
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 indexes into codebooks learnt from all embeddings, the
+    squared error of its code, the summed error of its label, and a digest of the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings", "vec_id", "embedding", "label")
+    codebooks = vector_codes.train_codebooks(vectors, parts=16, entries=64, rounds=2)
+    encoded = vector_codes.encode_vectors(vectors, codebooks, keep=["vec_id", "label"])
+    digest = sha256(vector_codes.codebook_text(codebooks).encode()).hexdigest()
+    found = vector_codes.with_group_error(encoded, "label")
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
