@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from . import bpe, decontaminate, html_text, language_id, quality, secret_scan, simhash, substrings, token_counts, vector_codes
+from . import bpe, decontaminate, html_text, language_id, phrases, quality, secret_scan, simhash, substrings, token_counts, vector_codes
 
 #: Ranks for encoding and decoding, and the tokenizer whose tokens are counted.
 RANKS_FILE, COUNTED_FILE = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
@@ -137,3 +137,8 @@ def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = sha256(vector_codes.codebook_text(codebooks).encode()).hexdigest()
     found = vector_codes.with_group_error(encoded, "label")
     return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in every language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents", "lang", "text"), longest=3, least=10, covered=50, top=2000)
