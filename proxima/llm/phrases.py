@@ -8,9 +8,9 @@ word form a partition whose size is the count of the phrase so far, and a partit
 with fewer members than a phrase needs is abandoned unsorted. All waiting partitions are
 split at once, as arrays.
 
-Equal suffixes are merged before they are sent. A leading word with more suffixes than
-a task should hold is spread by the whole suffix instead; its phrases are frequent in
-any case, and their partial counts are added up afterwards.
+Equal suffixes are merged before they are sent. Where a leading word has more suffixes
+than a task should hold, the next word decides as well, and so on. Phrases of such words
+alone then lie in several tasks; their partial counts are added up afterwards.
 """
 
 from __future__ import annotations
@@ -149,11 +149,13 @@ def frequent_phrases(docs: DataFrame, counts: DataFrame, longest: int, least: in
                     continue
                 names = vocabulary.to_pylist()
                 hashes = np.fromiter(map(xxh64_intdigest, names), np.uint64, len(names))
-                spread = np.fromiter(((lang, x) in shared.value for x in names), bool, len(names))[runs[:, 0]]
-                key = scrambled(hashes[runs[:, 0]] ^ np.uint64(xxh64_intdigest(lang)))
-                for column in runs.T[1:]:
-                    key = np.where(spread, scrambled(key ^ hashes[column] ^ (column < 0)), key)
-                to = (key % np.uint64(routes)).astype(np.int64) + routes * spread
+                frequent = np.fromiter(((lang, x) in shared.value for x in names), bool, len(names))
+                key, leading, level = np.uint64(xxh64_intdigest(lang)), np.ones(len(runs), bool), np.zeros(len(runs), np.int64)
+                for column in runs.T:
+                    key = np.where(leading, scrambled(key ^ hashes[column] ^ (column < 0)), key)
+                    leading &= frequent[column] & (column >= 0)
+                    level += leading
+                to = (key % np.uint64(routes)).astype(np.int64) + routes * level
                 order = np.lexsort((*runs.T[::-1], to))
                 for mine in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
                     used, codes = np.unique(runs[mine], return_inverse=True)
@@ -171,7 +173,7 @@ def frequent_phrases(docs: DataFrame, counts: DataFrame, longest: int, least: in
                     )
 
     def sort(table: pa.Table) -> pa.Table:
-        whole = table.column("route")[0].as_py() < routes
+        level = table.column("route")[0].as_py() // routes
         languages = table.column("lang").combine_chunks().dictionary_encode()
         blocks = [x.split(b" ") for x in table.column("words").to_pylist()]
         coded = pa.array([w for words in blocks for w in words], pa.binary()).dictionary_encode()
@@ -184,8 +186,8 @@ def frequent_phrases(docs: DataFrame, counts: DataFrame, longest: int, least: in
         keys = np.concatenate(parts)
         weights = np.frombuffer(b"".join(table.column("n").to_pylist()), np.int32)
         names, out = coded.dictionary, []
-        # Phrases of a spread word lie in several routes, but for the longest ones.
-        enough = [1, 1] + [least if whole or size == longest else 1 for size in range(2, longest + 1)]
+        # Phrases of very frequent words alone lie in several routes, but for the longest ones.
+        enough = [1] + [1 if size <= level and size < longest else least for size in range(1, longest + 1)]
         for depth, rows, n in frequent_prefixes(keys, weights, enough):
             if depth > 2:
                 words = [names.take(pa.array(keys[rows, i])) for i in range(1, depth)]
@@ -237,7 +239,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     wide = lambda name: F.col(name).cast("decimal(19,0)")
     cuts = cuts.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).withColumns({"over": wide("n") * wide("n") * 1_000_000, "under": wide("l") * wide("r")})
     scored = cuts.groupBy("lang", "phrase", F.col("n").alias("a")).agg(F.min(F.struct(F.expr("over div under").alias("score"), "k", "l", "r")).alias("cut"))
-    scored = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("phrase"), F.lit(64)).alias("salt"))
+    scored = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("phrase"), F.lit(16)).alias("salt"))
 
     # A language's phrases are cut to the best of each salt before they meet in one task.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
