@@ -11,7 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from . import bpe, decontaminate, html_text, language_id, phrases, quality, secret_scan, simhash, substrings, token_counts, vector_codes
+from . import (
+    bpe,
+    decontaminate,
+    html_text,
+    language_id,
+    phrases,
+    quality,
+    secret_scan,
+    simhash,
+    substrings,
+    text_scores,
+    token_counts,
+    vector_codes,
+)
 
 #: Ranks for encoding and decoding, and the tokenizer whose tokens are counted.
 RANKS_FILE, COUNTED_FILE = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
@@ -142,3 +155,15 @@ def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of two or three words in every language."""
     return phrases.collocations(_table(spark, tables_dir, "documents", "lang", "text"), longest=3, least=10, covered=50, top=2000)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is by smoothed word counts and by a language model,
+    both learnt from six sevenths of the documents; ``held_out`` marks the others."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)))
+    learnt = docs.filter(~F.col("held_out"))
+    counts = cut_lineage(text_scores.token_counts(learnt))
+    model = text_scores.train(learnt, counts)
+    scored = text_scores.score_texts(docs, model, counts, keep=["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
