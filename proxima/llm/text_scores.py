@@ -36,7 +36,7 @@ END = b""
 CLASSES, CLASS_WORDS = 32, 32
 #: Most frequent words that tasks know by heart; the others are joined.
 KNOWN_WORDS = 100_000
-#: Rows of the weight tables for classes and for words within a class, as powers of two.
+#: Rows of the weight tables for classes and for words within a class, as powers of two up to 16.
 CLASS_ROWS, WORD_ROWS = 14, 16
 #: Tokens per gradient update, and the first step's size.
 BATCH_TOKENS, STEP = 2048, 0.5
@@ -79,22 +79,24 @@ class Weights:
         self.squares = self.updates = None
 
     def logits(self, rows: np.ndarray) -> np.ndarray:
-        total = self.table[rows[:, 0]]
+        total = self.table.take(rows[:, 0], axis=0)
         for column in rows.T[1:]:
-            total += self.table[column]
+            total += self.table.take(column, axis=0)
         return total
 
     def descend(self, rows: np.ndarray, gradient: np.ndarray) -> None:
         """A gradient step. Rows that were often updated take smaller steps."""
         if self.squares is None:
             self.squares, self.updates = np.full(len(self.table), 1e-3, np.float32), np.zeros(len(self.table), np.int64)
-        order = np.argsort(rows.ravel(), kind="stable")
-        sorted_rows = rows.ravel()[order]
+        flat = rows.ravel()
+        order = np.argsort(flat.astype(np.uint16), kind="stable")  # 16-bit numbers are sorted by digits
+        sorted_rows = flat[order]
         starts = np.flatnonzero(np.append(True, sorted_rows[1:] != sorted_rows[:-1]))
         changed = sorted_rows[starts]
-        total = np.add.reduceat(gradient[order // rows.shape[1]], starts, axis=0)
+        total = np.add.reduceat(gradient.take(order // rows.shape[1], axis=0), starts, axis=0)
         self.squares[changed] += np.einsum("ij,ij->i", total, total)
-        self.table[changed] -= STEP * total / np.sqrt(self.squares[changed])[:, None]
+        total *= (-STEP / np.sqrt(self.squares[changed]))[:, None]
+        self.table[changed] += total
         self.updates[changed] += np.diff(np.append(starts, len(sorted_rows)))
 
 
@@ -122,8 +124,11 @@ class TextModel:
     def number(self, texts: list[list[bytes]]) -> np.ndarray:
         """The words' ranks, those of unknown words being ``len(counts)``. Two numbers
         beyond that stand before every text."""
-        unknown, start = len(self.counts), len(self.counts) + 1
-        return np.array([r for words in texts for r in (start, start, *(self.ranks.get(w, unknown) for w in words))], np.int64)
+        unknown, start, rank, numbers = len(self.counts), len(self.counts) + 1, self.ranks.get, []
+        for words in texts:
+            numbers += (start, start)
+            numbers += [rank(w, unknown) for w in words]
+        return np.array(numbers, np.int64)
 
     def log_probabilities(self, numbers: np.ndarray, at: np.ndarray, learn: bool = False) -> np.ndarray:
         """The natural logarithm of the probability of each token at ``at``, given those
@@ -161,12 +166,27 @@ class TextModel:
         return numbers[at], np.concatenate(parts or [np.empty(0)])
 
 
+def _most_frequent(counts: DataFrame) -> list:
+    """Up to :data:`KNOWN_WORDS` words with the highest counts, in falling order. They are
+    found by a limit on the count, which comes from how many words lie in each range of
+    counts, so only words that are wanted reach the driver."""
+    level = F.floor(F.log2("n") * 16)
+    limit, n = None, 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        n += row.words
+        if n > KNOWN_WORDS:
+            break
+        limit = row.level
+    found = counts.filter(level >= limit).collect() if limit is not None else []
+    return sorted(found, key=lambda r: (-r.n, r.word))
+
+
 def train(docs: DataFrame, counts: DataFrame, rounds: int = 1) -> TextModel:
     """A model of the column ``text`` of ``docs``, whose :func:`token_counts` are
     ``counts``. In every round each task learns from all its texts, starting from the
     last round's average. Without any text, the model gives every text probability one."""
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    known = _most_frequent(counts)
     model = TextModel([r.word.encode() for r in known], [r.n for r in known], n_tokens, n_words)
     for _ in range(rounds if n_tokens else 0):
         shared = docs.sparkSession.sparkContext.broadcast(model)
