@@ -291,3 +291,36 @@ def bucket_layout_counts(bucketed: DataFrame) -> DataFrame:
         (F.col("b") * (F.col("b") - 1) / 2).cast("bigint").alias("n_bucket_pairs"),
         (F.col("n") * (F.col("b") - 1)).cast("bigint").alias("n_merged_rows"),
     )
+
+
+def balance_buckets(bucketed: DataFrame, most: int, id_col: str = "point_id") -> DataFrame:
+    """``bucketed`` with ``part`` and ``n_points``, the size of that part, so that no two
+    parts hold more than ``most`` points together.
+
+    A bucket of at most half of ``most`` is one part, a larger one is cut into as few as
+    possible, of equal size. Points are numbered through without ordering a whole bucket:
+    a hash deals them to small cells, the cells before a point's own are counted, and only
+    the points of one cell are ordered."""
+    if most < 2:
+        raise ValueError("two buckets hold at least two points together")
+    keys, half = ["collection", "bucket"], most // 2
+    sizes = bucket_counts(bucketed).withColumn("_parts", F.expr(f"(n + {half - 1}) div {half}"))
+    dealt = bucketed.join(broadcast_if_small(sizes), keys).withColumn("_cell", F.pmod(F.xxhash64(id_col), F.col("_parts")))
+    cells = dealt.groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_in_cell"))
+    so_far = F.sum("_in_cell").over(Window.partitionBy(*keys).orderBy("_cell"))
+    cells = cells.select(*keys, "_cell", (so_far - F.col("_in_cell")).alias("_before"))
+    in_cell = F.row_number().over(Window.partitionBy(*keys, "_cell").orderBy(id_col))
+    numbered = dealt.join(cells, [*keys, "_cell"]).withColumn("_at", F.col("_before") + in_cell - 1)
+    start = lambda part: f"(({part}) * n + _parts - 1) div _parts"
+    return numbered.withColumn("part", F.expr("(_at * _parts) div n").cast("int")).withColumn(
+        "n_points", F.expr(f"{start('part + 1')} - {start('part')}").cast("bigint")).drop("n", "_parts", "_cell", "_before", "_at")
+
+
+def closest_pairs_of_parts(parts: DataFrame, k: str, id_col: str = "point_id") -> DataFrame:
+    """The closest pairs of every collection, found by a local search in each pair of
+    parts. ``parts`` has ``collection, bucket, part, vec`` and each collection's ``k``."""
+    counts = parts.groupBy("collection", "bucket").agg((F.max("part") + 1).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("collection").orderBy("bucket")) - F.col("_n")
+    numbered = parts.join(broadcast_if_small(counts.withColumn("_first", before)), ["collection", "bucket"])
+    numbered = numbered.withColumn("_block", F.col("_first") + F.col("part"))
+    return pairsearch.closest_pairs_of_blocks(numbered, "_block", k, ["collection"], id_col)

@@ -52,9 +52,11 @@ def valid_changes(changes: DataFrame, collections: DataFrame) -> DataFrame:
     return n.where(ok)
 
 
-def change_events(changes: DataFrame, collections: DataFrame) -> DataFrame:
+def change_events(changes: DataFrame, collections: DataFrame, *kept: str) -> DataFrame:
+    """Valid changes as events, with the columns ``kept`` of the feed."""
     v = valid_changes(changes, collections)
     return v.select(
+        *kept,
         "point_id",
         F.col("changed_at").alias("time"),
         F.lit(KIND_CHANGE).alias("kind"),
@@ -99,6 +101,44 @@ def apply_changes(current: DataFrame, changes: DataFrame, collections: DataFrame
     )
 
 
+def store_states(current: DataFrame, changes: DataFrame, collections: DataFrame) -> DataFrame:
+    """Every state that a point has between two batches of the feed: ``point_id,
+    collection, vec``, ``since`` (the batch that brought it, null for a stored version) and
+    ``until`` (the batch that ended it, null if none did).
+
+    A point's state after a batch is its newest event so far, so an event that a newer one
+    preceded never becomes a state. Events of a batch are reduced to one per point before
+    they are ordered, so a point has at most one row per batch."""
+    events = version_events(current).withColumn("since", F.lit(None).cast("int")).unionByName(
+        change_events(changes.withColumn("since", F.col("batch_no")), collections, "since"))
+    newest = events.groupBy("point_id", "since").agg(F.max(F.struct(_event_key().alias("key"), "op", "collection", "vec")).alias("_e"))
+    by_batch = Window.partitionBy("point_id").orderBy("since")
+    states = newest.withColumn("_newest", F.max("_e").over(by_batch)).where("_e = _newest")
+    states = states.withColumn("until", F.lead("since").over(by_batch)).where("_e.op != 'delete'")
+    return states.select("point_id", "_e.collection", "_e.vec", "since", "until")
+
+
+def undone_batch(current: DataFrame, changes: DataFrame, collections: DataFrame, batch_no: int) -> DataFrame:
+    """What taking back one batch alters: ``point_id, effect, collection, vec, updated_at``.
+
+    ``effect`` is ``removed``, ``restored`` or ``changed``; the other columns hold the point
+    without the batch, but a removed point keeps its collection and has no vector. Only
+    points that the batch touches are looked at."""
+    undone = F.col("batch_no") == batch_no
+    touched = broadcast_if_small(changes.where(undone).select("point_id").distinct())
+    stored = current.join(touched, "point_id", "left_semi")
+    feed = changes.join(touched, "point_id", "left_semi")
+    with_batch, without = (apply_changes(stored, x, collections) for x in (feed, feed.where(~undone)))
+    b, a = with_batch.alias("b"), without.alias("a")
+    both = b.join(a, F.col("b.point_id") == F.col("a.point_id"), "full_outer")
+    state = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in ("collection", "vec", "updated_at")))
+    gone, new = F.col("a.point_id").isNull(), F.col("b.point_id").isNull()
+    return both.where(gone | new | (state("a") != state("b"))).select(
+        F.coalesce("a.point_id", "b.point_id").alias("point_id"),
+        F.when(gone, "removed").when(new, "restored").otherwise("changed").alias("effect"),
+        F.coalesce("a.collection", "b.collection").alias("collection"), "a.vec", "a.updated_at")
+
+
 def change_rejects(changes: DataFrame, points: DataFrame, collections: DataFrame) -> DataFrame:
     """Changes that cannot be applied, and deletes of ids that exist nowhere."""
     n = normalise_changes(changes, collections)

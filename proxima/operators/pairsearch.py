@@ -191,7 +191,7 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
             for i0 in range(0, na, rows_per_chunk):
                 i1 = min(na, i0 + rows_per_chunk)
                 D = sqdist(i0, i1)
-                mask = D <= max_dist_sq
+                mask = D <= (kk if "_k" in tbl.column_names else max_dist_sq)
                 if diag:
                     mask &= np.arange(nb)[None, :] > np.arange(i0, i1)[:, None]
                 mask &= A_ids[i0:i1, None] != B_ids[None, :]
@@ -572,6 +572,39 @@ def closest_pairs_of_changed(points: DataFrame, changed: str, k: str, group_cols
     return top_pairs(found, gcols, F.col("_k")).select(*gcols, "rank", "id_a", "id_b", "dist_sq")
 
 
+def pairs_of_changed_within(points: DataFrame, changed: str, reach: str, group_cols: Sequence[str], id_col: str = "id",
+                            vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+    """All pairs with a point whose flag ``changed`` is set and a squared distance of at
+    most the group's ``reach``, a column that is equal for all points of a group."""
+    gcols = list(group_cols)
+    marked = points.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"),
+                           F.col(changed).alias("_first"), F.col(reach).cast("bigint").alias("_k"))
+    found = _run_marked(marked, gcols, "radius", ["id_a", "id_b", "dist_sq"], block_points, within=True, k_col=reach)
+    return found.drop("_k")
+
+
+def closest_pairs_of_blocks(points: DataFrame, block: str, k: str, group_cols: Sequence[str], id_col: str = "id",
+                            vec_col: str = "vec") -> DataFrame:
+    """Like :func:`closest_pairs`, with blocks given by the column ``block`` (numbered from
+    0 in every group). Each pair of blocks is one local search. ``k`` names the column of
+    each group's k."""
+    gcols = list(group_cols)
+    pts = points.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"),
+                        F.col(block).cast("int").alias("_blk"), F.col(k).alias("_k"))
+    last = broadcast_if_small(pts.groupBy(*gcols).agg(F.max("_blk").alias("_last")))
+    tiles = _tiles(pts.join(last, gcols), F.sequence(F.lit(0), F.col("_last"))).withColumn("_pack", F.xxhash64(*gcols))
+    found = _tile_search(pts, gcols, "pairs", ["id_a", "id_b", "dist_sq"], k)(tiles)
+    return top_pairs(found, gcols, F.col("_k")).select(
+        *gcols, F.col("rank").cast("int").alias("rank"), "id_a", "id_b", "dist_sq",
+        F.sqrt(F.col("dist_sq").cast("double")).alias("distance"))
+
+
+def _stored_matches(queries, stored, gcols, id_col, vec_col, block_points, k):
+    columns = [*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")]
+    both = queries.select(*columns, F.lit(True).alias("_first")).union(stored.select(*columns, F.lit(False)))
+    return _run_marked(both, gcols, "matches", ["query_id", "stored_id", "dist_sq"], block_points, within=False, k=k)
+
+
 def nearest_stored(queries: DataFrame, stored: DataFrame, group_cols: Sequence[str], id_col: str = "id",
                    vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
     """For each query the nearest stored point of its group, ties to the smaller id.
@@ -579,13 +612,20 @@ def nearest_stored(queries: DataFrame, stored: DataFrame, group_cols: Sequence[s
     Returns ``group_cols..., query_id, stored_id, dist_sq``; a query whose group holds
     no stored point has no row. Ids of the two tables are unrelated."""
     gcols = list(group_cols)
-    columns = [*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")]
-    both = queries.select(*columns, F.lit(True).alias("_first")).union(stored.select(*columns, F.lit(False)))
-    found = _run_marked(both, gcols, "matches", ["query_id", "stored_id", "dist_sq"], block_points, within=False, k=1)
+    found = _stored_matches(queries, stored, gcols, id_col, vec_col, block_points, k=1)
     best = found.groupBy(*gcols, "query_id").agg(F.min(F.struct("dist_sq", "stored_id")).alias("_m"))
     return best.select(*gcols, "query_id", "_m.stored_id", "_m.dist_sq")
 
 
+def nearest_stored_points(queries: DataFrame, stored: DataFrame, k: int, group_cols: Sequence[str], id_col: str = "id",
+                          vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+    """The ``k`` nearest stored points of each query, with ``rank``; see :func:`nearest_stored`."""
+    gcols = list(group_cols)
+    found = _stored_matches(queries, stored, gcols, id_col, vec_col, block_points, _check_k(k)[0])
+    w = Window.partitionBy(*gcols, "query_id").orderBy("dist_sq", "stored_id")
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def nearest_neighbors(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_col: str = "id",
                       vec_col: str = "vec", block_points: int = BLOCK_POINTS,
                       small_group_points: int = 0) -> DataFrame:

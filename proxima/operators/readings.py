@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxima.functions.vectors import dist_sq
+from proxima.operators.pairsearch import nearest_stored_points
 
 #: First day of the readings span; the span is SPAN_DAYS days from here.
 SPAN_START = dt.date(2025, 3, 1)
@@ -103,6 +104,36 @@ def most_similar_weeks(vectors: DataFrame) -> DataFrame:
                        F.sqrt(F.col("m.dist_sq").cast("double")).alias("distance"))
 
 
+#: Most similar weeks whose continuations are averaged for a forecast.
+FORECAST_MODELS = 5
+_WEEK = 7
+
+
+def forecast_last_week(vectors: DataFrame, k: int = FORECAST_MODELS) -> DataFrame:
+    """A forecast of every sensor's last seven daily totals from the days before them:
+    ``series_id, day, actual, forecast, naive``.
+
+    The week before the last one is compared with all earlier weeks of all sensors that
+    have a whole week after them; the means of what followed the ``k`` most similar ones
+    are the forecast. ``naive`` repeats the week before. ``vectors`` are daily vectors."""
+    known = SPAN_DAYS - _WEEK  # days that a forecast may look at
+    starts = known - 2 * _WEEK + 1
+    week = lambda first: F.slice("vec", first + 1, _WEEK)
+    recent = vectors.select(F.lit(0).alias("all"), F.col("series_id").alias("id"), week(F.lit(known - _WEEK)).alias("vec"))
+    earlier = vectors.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+    earlier = earlier.select(F.lit(0).alias("all"), (F.col("series_id") * starts + F.col("first")).alias("id"), week(F.col("first")).alias("vec"))
+    models = nearest_stored_points(recent, earlier, k, ["all"])
+    models = models.select(F.col("query_id").alias("series_id"), F.floor(F.col("stored_id") / starts).alias("model_id"),
+                           F.pmod("stored_id", F.lit(starts)).cast("int").alias("first"))
+    followed = models.join(vectors.select(F.col("series_id").alias("model_id"), F.col("vec").alias("_model")), "model_id")
+    followed = followed.select("series_id", F.posexplode(F.slice("_model", F.col("first") + _WEEK + 1, _WEEK)).alias("ahead", "total"))
+    means = followed.groupBy("series_id", "ahead").agg(F.avg("total").alias("forecast"))
+    day = F.col("ahead") + known
+    return means.join(vectors.select("series_id", "vec"), "series_id").select(
+        "series_id", day.cast("int").alias("day"), F.get("vec", day).cast("bigint").alias("actual"), "forecast",
+        F.get("vec", day - _WEEK).cast("bigint").alias("naive"))
+
+
 def hourly_profiles(clean: DataFrame) -> DataFrame:
     """Per sensor with a clean reading: total value per hour of day (``ARRAY<BIGINT>``, 24)."""
     per_hour = clean.groupBy("series_id", F.hour("ts").alias("_h")).agg(F.sum(F.col("value").cast("bigint")).alias("_t"))

@@ -10,8 +10,8 @@ from proxima.operators import buckets, pairsearch
 from proxima.operators.store import current_points
 from proxima.plans.embeddings import embedding_points
 from proxima.plans.store import sq_sql, with_top_k, CURRENT_POINTS_SQL
-from proxima.session import cut_lineage
-from proxima.sources.tables import Tables
+from proxima.session import cut_lineage, shared_dir
+from proxima.sources.tables import Tables, publish
 
 
 def _current(t: Tables) -> DataFrame:
@@ -89,6 +89,22 @@ def ranked_bucket_pair_scores(spark: SparkSession, base: str) -> DataFrame:
     return buckets.ranked_bucket_pair_scores(buckets.best_pair_per_bucket_pair(_local(Tables(spark, base))[3]))
 
 
+#: Points that two balanced buckets hold together at most.
+PAIR_POINTS = 400
+
+
+def balanced_buckets(spark: SparkSession, base: str, most: int = PAIR_POINTS, out_dir: str | None = None) -> DataFrame:
+    """Every current point with its part of a coarse bucket, cut so that no pair of parts
+    holds more than ``most`` points. The closest pairs found by searching all pairs of
+    parts are written as ``out_dir/closest_pairs`` beside the returned ``out_dir/buckets``
+    (a new folder, by default under the shared checkpoint directory)."""
+    t = Tables(spark, base)
+    parts = cut_lineage(buckets.balance_buckets(coarse_buckets(t), most))
+    pairs = buckets.closest_pairs_of_parts(with_top_k(parts, t.collections), "top_k")
+    layout = parts.select("point_id", "collection", F.col("bucket").alias("coarse_bucket"), "part", "n_points")
+    return publish({"closest_pairs": pairs, "buckets": layout}, out_dir or shared_dir(spark, "balanced-buckets"))["buckets"]
+
+
 def stage_counts(spark: SparkSession, base: str) -> DataFrame:
     """Records, coarse buckets, bucket pairs, merged rows and local results per collection."""
     t = Tables(spark, base)

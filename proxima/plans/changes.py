@@ -6,14 +6,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from proxima.operators import changes, pairsearch, store
+from proxima.operators import changes, pairlog, pairsearch, store
 from proxima.plans.store import CURRENT_POINTS_SQL, ANNOTATED_VERSIONS_SQL, sq_sql, with_top_k
 from proxima.session import shared_dir
 from proxima.sources.tables import Tables, publish
 
 #: Instant of the point-in-time view.
 AS_OF_INSTANT = dt.datetime(2025, 4, 3, 0, 0, 0)
+#: Batch that is taken back unless another one is given.
+FAULTY_BATCH = 10
 
 
 def _current(t: Tables) -> DataFrame:
@@ -65,6 +68,27 @@ def closest_pairs_after_changes(spark: SparkSession, base: str) -> DataFrame:
     return pairsearch.closest_pairs(with_top_k(after, t.collections), "top_k", ["collection"], id_col="point_id")
 
 
+def closest_pairs_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """For each delivered batch, the pairs that enter or leave a collection's closest
+    pairs. Applied in batch order to the pairs of the stored points, the rows give the
+    pairs after the whole feed."""
+    t = Tables(spark, base)
+    current = store.current_points(t.points, t.collections, with_source=False)
+    states = changes.store_states(current, t.point_changes, t.collections)
+    return pairlog.closest_pairs_log(states, t.point_changes, t.collections)
+
+
+def undo_change_batch(spark: SparkSession, base: str, batch_no: int = FAULTY_BATCH, out_dir: str | None = None) -> DataFrame:
+    """Take one batch back: write the point store without it (``out_dir/points``, a new
+    folder, by default under the shared checkpoint directory) and return every point that
+    this removes, restores or changes, written beside it as ``effects``."""
+    t = Tables(spark, base)
+    current = store.current_points(t.points, t.collections, with_source=False)
+    corrected = changes.apply_changes(current, t.point_changes.where(F.col("batch_no") != batch_no), t.collections)
+    effects = changes.undone_batch(current, t.point_changes, t.collections, batch_no)
+    return publish({"points": corrected, "effects": effects}, out_dir or shared_dir(spark, "undo-batch"))["effects"]
+
+
 def point_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Validity intervals of every point version and upsert, written as the
     table ``out_dir/history`` (a new folder, by default under the shared
@@ -184,3 +208,38 @@ r AS (SELECT *, row_number() OVER (PARTITION BY collection ORDER BY dist_sq, id_
 SELECT r.collection, r.rank::INT AS rank, r.id_a, r.id_b, r.dist_sq, sqrt(r.dist_sq::DOUBLE) AS distance
 FROM r JOIN collections c ON c.name = r.collection WHERE r.rank <= c.top_k
 """
+
+_ORDERED_EVENTS_SQL = f"""
+SELECT e.*, coalesce(ch.batch_no, -1) AS batch_no FROM ({EVENTS_SQL}) e LEFT JOIN point_changes ch USING (change_id)
+"""
+
+CLOSEST_PAIRS_CHANGE_LOG_SQL = f"""
+WITH e AS MATERIALIZED ({_ORDERED_EVENTS_SQL}),
+b AS (SELECT batch_no AS b, row_number() OVER (ORDER BY batch_no) AS pos
+      FROM (SELECT -1 AS batch_no UNION SELECT batch_no FROM point_changes)),
+s AS MATERIALIZED (SELECT * FROM (
+  SELECT pos, b, e.*, row_number() OVER (PARTITION BY pos, point_id ORDER BY time DESC, kind DESC, change_id DESC NULLS LAST) AS rn
+  FROM b JOIN e ON e.batch_no <= b.b) WHERE rn = 1 AND op <> 'delete'),
+p AS (SELECT x.pos, x.collection, x.point_id AS id_a, y.point_id AS id_b, {sq_sql('x.vec', 'y.vec')} AS dist_sq
+      FROM s x JOIN s y ON x.pos = y.pos AND x.collection = y.collection AND x.point_id < y.point_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY pos, collection ORDER BY dist_sq, id_a, id_b) AS rank FROM p),
+l AS MATERIALIZED (SELECT r.* FROM r JOIN collections c ON c.name = r.collection WHERE rank <= top_k),
+d AS (SELECT coalesce(n.pos, o.pos + 1) AS pos, coalesce(n.collection, o.collection) AS collection, coalesce(n.id_a, o.id_a) AS id_a,
+             coalesce(n.id_b, o.id_b) AS id_b, o.dist_sq AS dist_sq_before, n.dist_sq AS dist_sq_after
+      FROM l n FULL OUTER JOIN l o ON n.pos = o.pos + 1 AND n.collection = o.collection AND n.id_a = o.id_a AND n.id_b = o.id_b)
+SELECT b.b AS batch_no, collection, id_a, id_b, dist_sq_before, dist_sq_after
+FROM d JOIN b USING (pos) WHERE b.b >= 0 AND dist_sq_before IS DISTINCT FROM dist_sq_after
+"""
+
+UNDO_CHANGE_BATCH_SQL = f"""
+WITH e AS ({_ORDERED_EVENTS_SQL}),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY time DESC, kind DESC, change_id DESC NULLS LAST) AS rn
+      FROM e) WHERE rn = 1 AND op <> 'delete'),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY time DESC, kind DESC, change_id DESC NULLS LAST) AS rn
+      FROM e WHERE batch_no <> {FAULTY_BATCH}) WHERE rn = 1 AND op <> 'delete')
+SELECT coalesce(n.point_id, o.point_id) AS point_id,
+       CASE WHEN n.point_id IS NULL THEN 'removed' WHEN o.point_id IS NULL THEN 'restored' ELSE 'changed' END AS effect,
+       coalesce(n.collection, o.collection) AS collection, n.vec, n.time AS updated_at
+FROM o FULL OUTER JOIN n ON o.point_id = n.point_id
+WHERE n.point_id IS NULL OR o.point_id IS NULL OR (n.collection, n.vec, n.time) <> (o.collection, o.vec, o.time)
+"""

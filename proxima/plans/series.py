@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from proxima.functions.text import normalise_name
 from proxima.operators import pairsearch, readings as R
-from proxima.session import shared_dir
+from proxima.session import cut_lineage, shared_dir
 from proxima.sources.tables import Tables, publish
 
 
@@ -44,6 +44,12 @@ def series_week_matches(spark: SparkSession, base: str) -> DataFrame:
     return R.most_similar_weeks(R.daily_vectors(R.clean_readings(Tables(spark, base).readings)))
 
 
+def series_week_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Every sensor's last week as forecast from similar earlier weeks of all sensors,
+    beside the actual totals and those of the week before."""
+    return R.forecast_last_week(cut_lineage(R.daily_vectors(R.clean_readings(Tables(spark, base).readings))))
+
+
 def series_hourly_profiles(spark: SparkSession, base: str) -> DataFrame:
     """24-hour profiles of total values per sensor."""
     return R.hourly_profiles(R.clean_readings(Tables(spark, base).readings))
@@ -219,3 +225,13 @@ p AS (SELECT a.series_id, a.d AS start_day, b.d AS match_day,
 SELECT *, sqrt(dist_sq::DOUBLE) AS distance FROM p
 QUALIFY row_number() OVER (PARTITION BY series_id, start_day ORDER BY dist_sq, match_day) = 1
 """
+
+SERIES_WEEK_FORECAST_SQL = f"""
+WITH v AS MATERIALIZED (SELECT series_id, vec FROM ({SERIES_DAILY_VECTORS_SQL})),
+w AS (SELECT series_id AS model, f, vec[f + 1 : f + 7] AS week, vec[f + 8 : f + 14] AS after FROM v, range(10) t(f)),
+d AS (SELECT v.series_id, w.after, row_number() OVER (PARTITION BY v.series_id ORDER BY
+        list_sum(list_transform(list_zip(v.vec[17:23], w.week), lambda t: (t[1]::BIGINT - t[2]::BIGINT) * (t[1]::BIGINT - t[2]::BIGINT))), model, f) AS rn
+      FROM v, w),
+m AS (SELECT series_id, h, avg(after[h]) AS forecast FROM d, range(1, 8) t(h) WHERE rn <= 5 GROUP BY ALL)
+SELECT series_id, (22 + h)::INT AS day, vec[23 + h]::BIGINT AS actual, forecast, vec[16 + h]::BIGINT AS naive FROM m JOIN v USING (series_id)
+"""
