@@ -87,8 +87,8 @@ def field_paths(record: Column) -> Column:
     paths = F.transform(F.map_keys(fields), lambda key: F.array(key))
     for name in ("messages", "conversations"):
         entries = F.from_json(F.try_element_at(fields, F.lit(name)), "array<map<string,string>>", _ANY_LENGTH)
-        inner = F.transform(F.map_keys(F.get(entries, F.lit(0))), lambda key, name=name: F.concat(F.lit(f"{name}[]."), key))
-        paths = F.transform(paths, lambda path, name=name, inner=inner: F.when(path[0] == name, F.coalesce(inner, path)).otherwise(path))
+        inner = F.transform(F.map_keys(F.get(entries, F.lit(0))), lambda key: F.concat(F.lit(f"{name}[]."), key))
+        paths = F.transform(paths, lambda path: F.when(path[0] == name, F.coalesce(inner, path)).otherwise(path))
     return F.array_sort(F.flatten(paths))
 
 
