@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxima.operators import changes, pairlog, pairsearch, store
+from proxima.operators import changes, pairlog, pairsearch, snapshots, store
 from proxima.plans.store import CURRENT_POINTS_SQL, ANNOTATED_VERSIONS_SQL, sq_sql, with_top_k
 from proxima.session import shared_dir
 from proxima.sources.tables import Tables, publish
@@ -89,6 +89,18 @@ def undo_change_batch(spark: SparkSession, base: str, batch_no: int = FAULTY_BAT
     return publish({"points": corrected, "effects": effects}, out_dir or shared_dir(spark, "undo-batch"))["effects"]
 
 
+def point_store_snapshots(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Keep the store as snapshots in ``folder`` (by default a new one under the shared
+    checkpoint directory) and return what each holds. Called again with the same folder,
+    it continues after the newest complete snapshot."""
+    t = Tables(spark, base)
+    folder = folder or shared_dir(spark, "snapshots")
+    current = store.current_points(t.points, t.collections, with_source=False)
+    snapshots.keep_snapshots(current, t.point_changes, t.collections, folder)
+    first = t.point_changes.agg(F.min("batch_no")).first()[0]
+    return snapshots.snapshot_summary(spark, folder, first or 0)
+
+
 def point_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Validity intervals of every point version and upsert, written as the
     table ``out_dir/history`` (a new folder, by default under the shared
@@ -243,3 +255,12 @@ SELECT coalesce(n.point_id, o.point_id) AS point_id,
 FROM o FULL OUTER JOIN n ON o.point_id = n.point_id
 WHERE n.point_id IS NULL OR o.point_id IS NULL OR (n.collection, n.vec, n.time) <> (o.collection, o.vec, o.time)
 """
+
+POINT_STORE_SNAPSHOTS_SQL = f"""
+WITH e AS MATERIALIZED ({_ORDERED_EVENTS_SQL}),
+n AS (SELECT batch_no AS b, row_number() OVER (ORDER BY batch_no) AS i, count(*) OVER () AS last FROM (SELECT DISTINCT batch_no FROM point_changes)),
+s AS (SELECT b, e.*, row_number() OVER (PARTITION BY b, point_id ORDER BY time DESC, kind DESC, change_id DESC NULLS LAST) AS rn
+      FROM n JOIN e ON e.batch_no <= n.b WHERE i % {snapshots.EVERY} = 0 OR i = last)
+SELECT b AS batch_no, collection, count(*) AS n_points, sum(list_sum(vec))::BIGINT AS coordinate_sum, max(time) AS last_updated_at
+FROM s WHERE rn = 1 AND op <> 'delete' GROUP BY ALL
+"""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxima.functions.grammar import collection_of_file, text_id
 from proxima.operators import pairsearch, store
+from proxima.operators.boundedsearch import bounded_closest_pairs
 from proxima.operators.components import connected_components
 from proxima.operators.sizing import broadcast_if_small
 from proxima.session import cut_lineage, refuse_existing, shared_dir
+from proxima.sources.clustered import write_clustered, find_near
 from proxima.sources.tables import Tables, publish
 from proxima.sources.text import read_point_text, write_point_text
 
@@ -113,6 +115,39 @@ def pairs_within_radius(spark: SparkSession, base: str, max_dist_sq: int = RADIU
     return pairsearch.pairs_within(cur, max_dist_sq, ["collection"], id_col="point_id")
 
 
+def closest_pairs_high_recall(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Each collection's top_k closest pairs without comparing all points. No pair is
+    missed. Written as ``out_dir/pairs``, beside ``out_dir/work``: how many pairs were
+    compared and how many exist. ``out_dir`` is a new folder, by default under the shared
+    checkpoint directory."""
+    t = Tables(spark, base)
+    points = with_top_k(store.current_points(t.points, t.collections, with_source=False), t.collections)
+    pairs, work = bounded_closest_pairs(points, "top_k")
+    return publish({"pairs": pairs, "work": work}, out_dir or shared_dir(spark, "closest-pairs"))["pairs"]
+
+
+#: Points of each collection that the lookup job looks around, and how far (squared).
+LOOKUP_POINTS, LOOKUP_MAX_DIST_SQ = 10, 10_000
+
+
+def point_store_lookup(spark: SparkSession, base: str, ids: DataFrame | None = None,
+                       max_dist_sq: int = LOOKUP_MAX_DIST_SQ, out_dir: str | None = None) -> DataFrame:
+    """Write the current points so that near ones share files (``out_dir/store``, by
+    default under the shared checkpoint directory), and find everything near the points
+    ``ids`` (``point_id``; by default the first ones of every collection) in few of these
+    files. The rows are written as ``out_dir/near``, beside ``out_dir/report``: how many
+    files were read and how many exist."""
+    t = Tables(spark, base)
+    target = out_dir or shared_dir(spark, "lookup")
+    write_clustered(store.current_points(t.points, t.collections), f"{target}/store")
+    if ids is None:
+        stored = spark.read.parquet(f"{target}/store/points").select("collection", "point_id")
+        first = Window.partitionBy("collection").orderBy("point_id")
+        ids = stored.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= LOOKUP_POINTS)
+    near, report = find_near(spark, f"{target}/store", ids, max_dist_sq)
+    return publish({"near": near, "report": report}, target)["near"]
+
+
 def near_copy_pairs(spark: SparkSession, base: str) -> DataFrame:
     """All pairs of exact or near copies (dist_sq at most 2) within a collection."""
     cur = _current(Tables(spark, base))
@@ -329,3 +364,11 @@ reached AS (SELECT point_id, point_id AS other FROM cur
 SELECT point_id, any_value(collection) AS collection, min(other) AS group_id, count(*) AS n_points
 FROM reached JOIN cur USING (point_id) GROUP BY point_id
 """
+
+POINT_STORE_LOOKUP_SQL = f"""
+WITH cur AS MATERIALIZED ({CURRENT_POINTS_SQL}),
+given AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY collection ORDER BY point_id) AS r FROM cur) WHERE r <= {LOOKUP_POINTS}),
+p AS (SELECT g.point_id AS given_id, c.point_id, c.collection, {sq_sql('g.vec', 'c.vec')} AS dist_sq
+      FROM given g JOIN cur c ON g.collection = c.collection AND g.point_id <> c.point_id)
+SELECT *, sqrt(dist_sq::DOUBLE) AS distance FROM p WHERE dist_sq <= {LOOKUP_MAX_DIST_SQ}
+"""
