@@ -72,7 +72,7 @@ class _Lines:
                 free = _TASK_BYTES
             parts[-1].names.append(name)
             free -= size
-        return parts
+        return parts or [_Files([])]
 
     def read(self, partition: _Files) -> Iterator[tuple]:
         system, root = _folder(self.path)
