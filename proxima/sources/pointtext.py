@@ -110,7 +110,8 @@ class PointTextStreamReader(_Lines, DataSourceStreamReader):
 
 
 class PointTextWriter(DataSourceWriter):
-    """Tasks write hidden files; they get their names once all tasks are done."""
+    """Tasks write hidden files; they get their names once all tasks are done. A task that
+    is killed may leave its hidden file behind, which no reader sees."""
 
     def __init__(self, path: str):
         self.path = path

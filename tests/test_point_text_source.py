@@ -50,4 +50,4 @@ def test_failed_appends_leave_nothing_to_read(spark, tmp_path):
     with pytest.raises(Exception):
         bad.write.format("point_text").mode("append").save(str(tmp_path))
     assert spark.read.format("point_text").option("dims", '{"c": 1}').load(str(tmp_path)).count() == 0
-    assert not [x for x in tmp_path.rglob("*") if x.is_file() and not x.name.endswith(".crc")]
+    assert all(x.is_dir() or x.name.startswith(".") for x in tmp_path.rglob("*"))
