@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from proxima.functions.vectors import dist_sq, has_null_coordinate
 from proxima.operators.sizing import broadcast_if_small
+from proxima.session import cut_lineage
 
 #: Start of the change feed's batch clock; batch b covers [start + 6h*b, start + 6h*(b+1)).
 BATCH_EPOCH = dt.datetime(2025, 3, 31, 0, 0, 0)
@@ -206,26 +207,43 @@ def store_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def point_history(versions: DataFrame, changes: DataFrame, collections: DataFrame) -> DataFrame:
+def point_history(versions: DataFrame, changes: DataFrame, collections: DataFrame, ranges: int | None = None) -> DataFrame:
     """Validity intervals of every version and upsert; deletes end intervals.
 
-    ``versions`` are the distinct valid store versions. The window is per point,
-    whose event count is its number of versions and changes.
-    """
-    events = version_events(versions).unionByName(change_events(changes, collections))
-    w = Window.partitionBy("point_id").orderBy("time", "kind", F.coalesce("change_id", F.lit(-(2**63))))
-    e = events.withColumn("_next_time", F.lead("time").over(w)).withColumn("_next_op", F.lead("op").over(w))
-    rows = e.where(F.col("op") != "delete")
-    ws = Window.partitionBy("point_id").orderBy("time", "kind", F.coalesce("change_id", F.lit(-(2**63))))
+    ``versions`` are the distinct valid store versions. The events are cut into ``ranges``
+    (default: the session's shuffle partitions) by point and time, so a point with very
+    many events is ordered in several tasks. Only points that lie in several ranges need
+    values from other ranges: how many rows come before, and which event comes next."""
+    ranges = ranges or int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["time", "kind", "_change"]
+    events = version_events(versions).unionByName(change_events(changes, collections)).withColumn(
+        "_change", F.coalesce("change_id", F.lit(-(2**63))))
+    placed = cut_lineage(
+        events.repartitionByRange(ranges, "point_id", *order).withColumn("_range", F.spark_partition_id()))
+    # A divided point is the first or the last of each of its ranges: at most one per range.
+    ends = placed.groupBy("_range").agg(F.array_distinct(F.array(F.min("point_id"), F.max("point_id"))).alias("_ends"))
+    divided = ends.select(F.explode("_ends").alias("point_id")).groupBy("point_id").count().where("count > 1").select("point_id")
+    makes_row = F.col("op") != "delete"
+    parts = placed.join(F.broadcast(divided), "point_id").groupBy("point_id", "_range").agg(
+        F.count_if(makes_row).alias("_n"), F.min(F.struct(*order, "op")).alias("_first"))
+    by_range = Window.partitionBy("point_id").orderBy("_range")
+    parts = parts.select(
+        "point_id", "_range", F.sum("_n").over(by_range.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.lead("_first").over(by_range).alias("_later"))
+
+    inside = Window.partitionBy("point_id", "_range").orderBy(*order)
+    numbered = placed.withColumns({
+        "_next": F.lead(F.struct("time", "op")).over(inside),
+        "_no": F.count_if(makes_row).over(inside.rowsBetween(Window.unboundedPreceding, 0))})
+    rows = numbered.where(makes_row).join(F.broadcast(parts), ["point_id", "_range"], "left")
+    next_op = F.coalesce("_next.op", "_later.op")
     return rows.select(
         "point_id",
-        F.row_number().over(ws).cast("int").alias("seq"),
+        (F.col("_no") + F.coalesce("_before", F.lit(0))).cast("int").alias("seq"),
         "vec",
         F.col("time").alias("valid_from"),
-        F.col("_next_time").alias("valid_to"),
-        F.when(F.col("_next_op") == "delete", F.lit("delete"))
-        .when(F.col("_next_op").isNotNull(), F.lit("update"))
-        .alias("ended_by"),
+        F.coalesce("_next.time", "_later.time").alias("valid_to"),
+        F.when(next_op == "delete", F.lit("delete")).when(next_op.isNotNull(), F.lit("update")).alias("ended_by"),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxima.functions.grammar import collection_of_file, text_id
-from proxima.operators import pairsearch, store
+from proxima.operators import pairsearch, stats, store
+from proxima.operators.boundedneighbors import bounded_neighbors, nearest_neighbors
 from proxima.operators.boundedsearch import bounded_closest_pairs
 from proxima.operators.components import connected_components
 from proxima.operators.sizing import broadcast_if_small
@@ -196,34 +197,29 @@ def point_text_export(spark: SparkSession, base: str, out_dir: str | None = None
 def knn_per_point(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Every current point's k nearest other points of its collection."""
     cur = _current(Tables(spark, base))
-    nn = pairsearch.nearest_neighbors(cur, k, ["collection"], id_col="point_id")
+    nn = nearest_neighbors(cur, k)
     return nn.select("point_id", "rank", "neighbor_id", "dist_sq")
 
 
 def nearest_neighbor_per_point(spark: SparkSession, base: str) -> DataFrame:
     """Every current point's closest other point of its collection."""
     cur = _current(Tables(spark, base))
-    nn = pairsearch.nearest_neighbors(cur, 1, ["collection"], id_col="point_id")
+    nn = nearest_neighbors(cur, 1)
     return nn.select("point_id", "collection", "neighbor_id", "dist_sq",
                      F.sqrt(F.col("dist_sq").cast("double")).alias("distance"))
 
 
-def approx_pair_distance_histogram(spark: SparkSession, base: str) -> DataFrame:
-    """Share of pairs per bin floor(log2(dist_sq + 1)), bins 0 to 63, per collection.
+def neighbor_search_work(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """How many pairs the search for every point's k nearest neighbours compares per
+    collection, beside those of a search that skips nothing. Tells whether a collection's
+    points lie in clusters that let the search skip."""
+    return bounded_neighbors(_current(Tables(spark, base)), k).work
 
-    Computed exactly (every pair is counted once in its tile), which is within
-    any error allowance of an approximate histogram."""
-    cur = _current(Tables(spark, base))
-    h = pairsearch.distance_histogram(cur, ["collection"], id_col="point_id")
-    n = cur.groupBy("collection").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    bins = n.select("collection", "_n", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bin"))
-    total = (F.col("_n") * (F.col("_n") - 1) / 2).cast("bigint")
-    return bins.join(h, ["collection", "bin"], "left").select(
-        "collection",
-        F.col("bin").cast("int").alias("bin"),
-        (F.coalesce(F.col("n_pairs"), F.lit(0)) / total).cast("double").alias("share"),
-        total.alias("n_pairs_total"),
-    )
+
+def approx_pair_distance_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Share of pairs per bin floor(log2(dist_sq + 1)), bins 0 to 63, per collection, each
+    within 0.01, estimated from a fixed number of pairs drawn at random."""
+    return stats.distance_shares(_current(Tables(spark, base)))
 
 
 # Brute-force statements of the same results, for DuckDB over views named after the tables.
