@@ -1,9 +1,9 @@
 """Removal of passages that the corpus holds more than once.
 
-The corpus is its own reference, indexed by all its windows of ``min_words`` words.
-A factor is a run of neighbouring windows that each occur elsewhere, not always at
-the same place. Texts are not parsed greedily into longest matches: a repeated window
-across the boundary of two matches would be lost, while here every window is looked up.
+The corpus is its own reference, cut into blocks: the texts that a task reads together,
+and the windows of ``min_words`` words that meet by their seeds. Each block is indexed, and
+its texts are parsed greedily into factors, the longest runs that the block holds elsewhere
+too (a relative Lempel-Ziv parse). Factors shorter than a window are no duplicates.
 
 A window is looked up where its seed lives, the smallest hash of the ten-word runs
 inside it. Neighbouring windows mostly share a seed, so they travel together as one
@@ -15,6 +15,7 @@ out by their own hash instead, so no seed's group grows with the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,18 +57,67 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(breaks)))
 
 
-def _others(hashes: np.ndarray) -> np.ndarray:
-    """For each hash the index of an equal one elsewhere, the first or, for the
-    first itself, the second; -1 for a hash that occurs once."""
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    starts, sizes = _runs(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    found = np.full(len(hashes), -1)
-    many = sizes > 1
-    other = np.repeat(order[starts], sizes)
-    other[starts[many]] = order[starts[many] + 1]
-    found[order] = np.where(np.repeat(many, sizes), other, -1)
-    return found
+class Factors(NamedTuple):
+    """Factors of a block: indexes of their first windows, how many windows each has, and
+    where in the block the same windows follow each other too."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    others: np.ndarray
+
+
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """The rank of each key among the different ones, and their number."""
+    values, ranks = np.unique(keys, return_inverse=True)
+    return ranks.astype(np.int32), len(values)
+
+
+def parse(windows: np.ndarray, breaks: np.ndarray) -> Factors:
+    """Factor the texts of a block greedily against the block itself.
+
+    ``windows`` are hashes of word windows; ``breaks`` is set where a window does not follow
+    the one before it in the same text. From left to right, each factor is the longest run
+    of windows that also occurs elsewhere in the block. The next factor starts with the
+    next window, so it overlaps the last one by all words of a window but one, and a
+    repeated window that crosses the boundary of two factors is not lost."""
+    ranks, counts = np.unique(windows, return_inverse=True, return_counts=True)[1:]
+    mine = np.flatnonzero(counts[ranks] > 1)
+    if not len(mine):
+        return Factors(mine, mine, mine)
+    run_of = np.cumsum(breaks)[mine]
+    starts, sizes = _runs(np.concatenate([[True], (np.diff(mine) != 1) | (np.diff(run_of) != 0)]))
+    ends, here = np.repeat(starts + sizes, sizes), np.arange(len(mine))
+    # Ranks of runs of 1, 2, 4, ... windows, shorter ones at the end of a text.
+    ranks, n = _ranks(ranks[mine])
+    levels = [ranks]
+    while n < len(mine) and 1 << (len(levels) - 1) < sizes.max():
+        after = here + (1 << (len(levels) - 1))
+        inside = after < ends
+        keys = levels[-1].astype(np.int64) * (len(mine) + 1)
+        keys[inside] += levels[-1][after[inside]] + 1
+        ranks, n = _ranks(keys)
+        levels.append(ranks)
+    # The longest match of a run is with a neighbour in sorted order.
+    order = np.argsort(levels[-1], kind="stable")
+    a, b = order[:-1], order[1:]
+    equal = np.zeros(len(a), np.int64)
+    for level in range(len(levels) - 1, -1, -1):
+        open_ = np.flatnonzero((a + equal < ends[a]) & (b + equal < ends[b]))
+        same = levels[level][(a + equal)[open_]] == levels[level][(b + equal)[open_]]
+        equal[open_[same]] += 1 << level
+    equal = np.minimum(equal, ends[a] - a)
+    lengths, others = np.zeros(len(mine), np.int64), np.zeros(len(mine), np.int64)
+    lengths[b], others[b] = equal, a
+    longer = equal > lengths[a]
+    lengths[a[longer]], others[a[longer]] = equal[longer], b[longer]
+
+    found, at = [], starts
+    while len(at):
+        found.append(at)
+        after = at + lengths[at]
+        at = after[after < ends[at]]
+    found = np.sort(np.concatenate(found))
+    return Factors(mine[found], lengths[found], mine[others[found]])
 
 
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -120,18 +170,12 @@ def duplicate_factors(docs: DataFrame, min_words: int, doc_id: str = "doc_id", t
             windows, seeds = windows[at], _seeds(words, min_words)[at]
             text_of = np.searchsorted(starts, at, "right") - 1
             place = (at - starts[text_of]).astype(np.int32)
-            other = _others(windows)
-            apart = np.concatenate([[True], np.diff(at) != 1])
-            known = other >= 0
-            if known.any():  # factors inside this slice
-                mine = np.flatnonzero(known)
-                first, size = _runs(np.concatenate([[True], np.diff(mine) != 1]) | apart[mine])
-                a = mine[first]
+            a, size, b = parse(windows, np.concatenate([[True], np.diff(at) != 1]))
+            if len(a):  # this slice is a block of its own
                 yield _rows(
-                    keys[text_of[a]], keys[text_of[a]], place[a], size + min_words - 1,
-                    keys[text_of[other[a]]], place[other[a]], None, None,
+                    keys[text_of[a]], keys[text_of[a]], place[a], size + min_words - 1, keys[text_of[b]], place[b], None, None
                 )
-            mine = np.flatnonzero(~known | (other > np.arange(len(at))))  # each window once
+            mine = np.sort(np.unique(windows, return_index=True)[1])  # each window once
             routes = seeds[mine]
             if len(frequent.value):
                 routes = np.where(np.isin(routes, frequent.value), windows[mine], routes)
@@ -150,12 +194,7 @@ def duplicate_factors(docs: DataFrame, min_words: int, doc_id: str = "doc_id", t
             windows = np.frombuffer(b"".join(rows.column("windows").to_pylist()), np.uint64)
             row = np.repeat(np.arange(len(size)), size)
             place = np.arange(len(windows)) - np.repeat(np.cumsum(size) - size, size)
-            other = _others(windows)
-            mine = np.flatnonzero(other >= 0)
-            if not len(mine):
-                continue
-            first, n = _runs(np.concatenate([[True], (np.diff(mine) != 1) | (np.diff(row[mine]) != 0)]))
-            a, b = mine[first], other[mine[first]]
+            a, n, b = parse(windows, place == 0)
             keys, start = rows.column("row_key").to_numpy(), rows.column("start").to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [
@@ -186,15 +225,23 @@ def _rows(route, key, start, n, other_key, other_start, windows, sizes) -> pa.Re
 
 
 def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by route in tables of bounded size that never divide a route."""
-    waiting, size = [], 0
+    """Rows sorted by route in tables of bounded size. Where a table ends inside a route,
+    the next one starts with each different row of windows that the route has had so far,
+    so equal windows still meet."""
+    waiting, size, carried = [], 0, 0
     for batch in batches:
-        if size >= WINDOWS_AT_ONCE and batch.num_rows:
-            routes = batch.column("route").to_numpy()
-            cut = int(np.searchsorted(routes, waiting[-1].column("route")[-1].as_py(), "right"))
-            if cut < len(routes):
-                yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
-                waiting, size, batch = [], 0, batch.slice(cut)
+        if size >= max(WINDOWS_AT_ONCE, 2 * carried) and batch.num_rows:
+            routes, last = batch.column("route").to_numpy(), waiting[-1].column("route")[-1].as_py()
+            cut = int(np.searchsorted(routes, last, "right"))
+            table = pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            yield table
+            waiting, batch = [], batch.slice(cut)
+            if not batch.num_rows:
+                table = table.filter((pa.compute.field("route") == last) & pa.compute.field("windows").is_valid()).combine_chunks()
+                codes = table.column("windows").combine_chunks().dictionary_encode()
+                codes = codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes
+                waiting = table.take(np.sort(np.unique(codes.indices.to_numpy(), return_index=True)[1])).to_batches()
+            size = carried = sum(pa.compute.sum(b.column("n_words")).as_py() or 0 for b in waiting)
         if batch.num_rows:
             waiting.append(batch)
             size += pa.compute.sum(batch.column("n_words")).as_py() or 0
