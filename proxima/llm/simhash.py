@@ -130,18 +130,21 @@ def links_in_group(prints: np.ndarray, key: int, key_bits: int, splits: int, par
     return np.stack([prints[linked], prints[root[linked]]], axis=1)
 
 
-def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, distance: int, name: str = "fingerprint") -> DataFrame:
     """Links ``a``, ``b`` between the distinct ``fingerprint`` values of ``prints``
-    that join exactly those which chains of steps of at most ``distance`` bits join."""
-    distinct = cut_lineage(prints.select("fingerprint").distinct())
+    that join exactly those which chains of steps of at most ``distance`` bits join.
+    Links give the values of the column ``name``, which must differ and not be null."""
+    distinct = cut_lineage(prints.select("fingerprint", F.col(name).alias("name")).distinct())
+    ends = T.StructType([T.StructField(end, distinct.schema["name"].dataType) for end in "ab"])
     half = (distance + 1) // 2
     ball = sum(comb(BITS, i) for i in range(half + 1))
     key_bits = min(24, max(1, ceil(log2(max(1, distinct.count() * ball / VALUES_PER_GROUP)))))
     patterns, sizes = _flips(key_bits, half)
     formed = [sum(comb(BITS - key_bits, i) for i in range(half - int(n) + 1)) for n in sizes]
     reached = F.explode(F.array(*(F.struct(F.lit(int(p)).alias("flip"), F.lit(n).alias("formed")) for p, n in zip(patterns, formed))))
-    keyed = distinct.select("fingerprint", reached.alias("r")).select(
+    keyed = distinct.select("fingerprint", "name", reached.alias("r")).select(
         "fingerprint",
+        "name",
         F.shiftrightunsigned("fingerprint", BITS - key_bits).bitwiseXOR(F.col("r.flip")).alias("key"),
         F.col("r.formed").alias("formed"),
     )
@@ -150,7 +153,7 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
         .select("key", F.least(F.lit(12), F.ceil(F.log2(F.col("n") / VALUES_PER_GROUP))).cast("int").alias("splits"))
     )
     dealt = (
-        keyed.select("key", "fingerprint")
+        keyed.select("key", "fingerprint", "name")
         .join(broadcast_if_small(crowded), "key", "left")
         .withColumn("splits", F.coalesce("splits", F.lit(0)))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.pow(F.lit(2), F.col("splits")).cast("int") - 1)))
@@ -159,10 +162,11 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     def link(group: tuple, rows: pa.Table) -> pa.Table:
         key, splits, part = (x.as_py() for x in group)
         values = rows.column("fingerprint").to_numpy().view(np.uint64)
-        found = links_in_group(np.sort(values), key, key_bits, splits, part, distance).view(np.int64)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+        order = np.argsort(values)
+        found = order[np.searchsorted(values[order], links_in_group(values[order], key, key_bits, splits, part, distance))]
+        return pa.table({end: rows.column("name").take(pa.array(found[:, i])) for i, end in enumerate(ends.names)})
 
-    return dealt.groupBy("key", "splits", "part").applyInArrow(link, "a long, b long").distinct()
+    return dealt.groupBy("key", "splits", "part").applyInArrow(link, ends).distinct()
 
 
 def near_duplicates(
@@ -174,13 +178,15 @@ def near_duplicates(
     bits from the next, joins them; ``component_id`` is the smallest id in the
     component (null if all its ids are null). Repeated rows give repeated rows."""
     prints = cut_lineage(fingerprints(docs, words_per_shingle, doc_id, text))
-    roots = connected_components(linked_fingerprints(prints, distance))
-    lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
-    placed = lowest.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "lowest"
-    )
-    smallest = placed.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    by_print = placed.join(smallest, "root").select("fingerprint", "component_id")
+    # Fingerprints are named by their smallest id, those without one last, so the smallest
+    # name of a component holds its smallest id.
+    lowest = F.min("doc_id")
+    named = cut_lineage(prints.groupBy("fingerprint").agg(
+        F.struct(lowest.isNull().alias("no_id"), lowest.alias("doc_id"), F.col("fingerprint")).alias("name")))
+    roots = connected_components(linked_fingerprints(named, distance, "name")).select(
+        F.col("node.fingerprint").alias("fingerprint"), F.col("root.doc_id").alias("component_id"), F.lit(True).alias("linked"))
+    by_print = named.join(roots, "fingerprint", "left").select(
+        "fingerprint", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("name.doc_id")).alias("component_id"))
     return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

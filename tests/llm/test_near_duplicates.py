@@ -54,3 +54,24 @@ def test_odd_rows(spark):
     assert len(rows) == 9
     assert {r.component_id for r in rows if r.fingerprint == 0} == {1}
     assert simhash.near_duplicates(no_documents(spark), 4, 4).count() == 0
+
+
+def test_components_take_the_smallest_id_of_all_their_rows(spark):
+    # made-up texts that differ in one place; rows without an id link others but name nothing
+    draw = random.Random(4)
+    words = [str(i) for i in range(400)]
+    texts = [" ".join([*words[:i], "x", *words[i:]]) for i in range(0, 400, 10)]
+    rows = [(draw.choice([None, *range(1000)]), draw.choice(texts)) for _ in range(150)] + [(None, "alone")]
+    for distance in (1, 4):
+        found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, distance).collect()
+        prints = sorted({r.fingerprint for r in found})
+        group = {p: {p} for p in prints}
+        for a in prints:
+            for b in prints:
+                if bin((a ^ b) & (2**64 - 1)).count("1") <= distance and group[a] is not group[b]:
+                    group[a] |= group[b]
+                    for p in group[a]:
+                        group[p] = group[a]
+        for r in found:
+            ids = [x.doc_id for x in found if x.fingerprint in group[r.fingerprint] and x.doc_id is not None]
+            assert r.component_id == min(ids, default=None)
