@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
@@ -38,6 +40,14 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class PrefixCounts(NamedTuple):
+    """The pieces of a text, added tokens among them, and the number of tokens before each
+    piece, with the whole text's number at the end."""
+
+    pieces: list[str]
+    counts: list[int]
+
+
 class PrefixCounter(Remembered):
     """Token counts by prefix. As a dictionary it holds the number of tokens of the
     pieces counted last."""
@@ -73,7 +83,7 @@ class PrefixCounter(Remembered):
         self._longest = max(map(len, self._rank))
         self._fits: dict[tuple[bytes, bytes], bool] = {}
         longest_first = sorted(self.special, key=len, reverse=True)
-        self._split = regex.compile("|".join(map(regex.escape, longest_first))).split if self.special else None
+        self._split = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split if self.special else None
         self._ready = True
 
     def _fit(self, left: bytes, right: bytes) -> bool:
@@ -124,38 +134,37 @@ class PrefixCounter(Remembered):
     def worth_keeping(self, piece: str) -> bool:
         return len(piece) <= REMEMBERED_LENGTH
 
-    def count(self, text: str) -> int:
-        """The number of tokens of the whole text."""
+    def prefix_counts(self, text: str) -> PrefixCounts:
+        """The number of tokens up to the end of every piece of the text."""
         if not self._ready:
             self._prepare()
-        parts = self._split(text) if self._split else [text]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, self._pieces(x))) for x in parts)
+        parts = self._split(text) if self._split else [text]  # added tokens at odd places
+        pieces = self._pieces(parts[0])
+        counts = list(map(self.__getitem__, pieces))
+        for special, part in zip(parts[1::2], parts[2::2]):
+            more = self._pieces(part)
+            pieces += [special, *more]
+            counts += [1, *map(self.__getitem__, more)]
+        return PrefixCounts(pieces, list(accumulate(counts, initial=0)))
 
-    def fitting(self, text: str, limit: int) -> int:
+    def count(self, text: str) -> int:
+        """The number of tokens of the whole text."""
+        return self.prefix_counts(text).counts[-1]
+
+    def fitting(self, text: str, limit: int, known: PrefixCounts | None = None) -> int:
         """How many characters of ``text`` fit into ``limit`` tokens: the longest
         prefix with no more tokens that ends in the first piece that passes the
-        limit, or the whole text if none does. An added token is never cut."""
-        if not self._ready:
-            self._prepare()
-        at = used = 0
-        parts = self._split(text) if self._split else [text]
-        for i, part in enumerate(parts):
-            if i:
-                size = text.index(part, at + 1) - at if part else self._special_at(text, at)
-                if used == limit:
-                    return at
-                at, used = at + size, used + 1
-            pieces = self._pieces(part)
-            for k, total in enumerate(accumulate(map(self.__getitem__, pieces))):
-                if used + total > limit:
-                    piece, before = pieces[k], total - self[pieces[k]]
-                    start = at + sum(map(len, pieces[:k]))
-                    return start + self._cut(piece, pieces[k - 1] if k else "", limit - used, before)
-            used, at = used + sum(map(self.__getitem__, pieces)), at + len(part)
-        return len(text)
-
-    def _special_at(self, text: str, at: int) -> int:
-        return max(len(s) for s in self.special if text.startswith(s, at))
+        limit, or the whole text if none does. An added token is never cut.
+        ``known`` are the text's prefix counts, if there are any yet."""
+        pieces, counts = known or self.prefix_counts(text)
+        k = bisect_right(counts, limit) - 1  # pieces that fit whole
+        if k == len(pieces):
+            return len(text)
+        start = sum(map(len, pieces[:k]))
+        if pieces[k] in self.special:
+            return start
+        previous = pieces[k - 1] if k and pieces[k - 1] not in self.special else ""
+        return start + self._cut(pieces[k], previous, limit, counts[k])
 
     def _cut(self, piece: str, previous: str, limit: int, before: int) -> int:
         """The longest start of ``piece`` that keeps the count within ``limit``.
@@ -192,8 +201,11 @@ def count_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, part_text):
             texts = strings(part.column(part_text))
-            counts = [shared.value.count(x) for x in texts]
-            fitting = [len(x) if n <= limit else shared.value.fitting(x, limit) for x, n in zip(texts, counts)]
+            counts, fitting = [], []
+            for x in texts:
+                known = shared.value.prefix_counts(x)
+                counts.append(known.counts[-1])
+                fitting.append(len(x) if counts[-1] <= limit else shared.value.fitting(x, limit, known))
             yield pa.RecordBatch.from_arrays(
                 [
                     *(part.column(i) for i in range(len(names))),
