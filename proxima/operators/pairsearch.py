@@ -16,8 +16,8 @@ counts) is returned. The final step is a small ranked reduction in Spark.
 
 Searches for close pairs in large groups skip tiles that cannot hold one. The blocks are ranges of
 the coordinate sum, and ``(sum(a) - sum(b))^2 <= d * dist_sq`` for vectors of length
-``d``, so two blocks whose sums lie further apart than the largest distance still
-wanted never meet. For the k closest pairs that distance comes from a first pass
+``d``, so a point only visits blocks whose sums lie as near to its own as the largest
+distance still wanted allows. For the k closest pairs that distance comes from a first pass
 over each block by itself.
 
 Pair order is always ``(dist_sq, id_a, id_b)`` with ``id_a < id_b``; neighbour
@@ -44,7 +44,7 @@ BLOCK_POINTS = 2048
 SKIPPING_BLOCKS = 16
 #: Ranges of the coordinate sum that a group is cut into, at most; larger groups get
 #: several blocks a range.
-SUM_RANGES = 512
+SUM_RANGES = 2048
 #: Groups whose ranges (a few KB each) are broadcast.
 RANGES_MAX_GROUPS = 10_000
 #: Points of small groups that share one Python call, on average.
@@ -129,8 +129,11 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
                 nP, nQ = (Pf * Pf).sum(1), (Qf * Qf).sum(1)
 
                 def f(i0, i1):
-                    D = nP[i0:i1, None] + nQ[None, :] - 2.0 * (Pf[i0:i1] @ Qf.T)
-                    return np.rint(D).astype(np.int64)
+                    D = Pf[i0:i1] @ Qf.T
+                    D *= -2.0
+                    D += nP[i0:i1, None]
+                    D += nQ[None, :]
+                    return D if mode in ("pairs", "radius") else D.astype(np.int64)
 
                 return f
 
@@ -161,27 +164,24 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
             best_d = np.empty(0, np.int64)
             best_a = np.empty(0, np.int64)
             best_b = np.empty(0, np.int64)
-            for i0 in range(0, na, rows_per_chunk):
-                i1 = min(na, i0 + rows_per_chunk)
+            i1 = 0
+            while i1 < na:
+                # Few rows until k pairs are known, since all of theirs are candidates.
+                i0, full = i1, len(best_d) == kk
+                i1 = min(na, i0 + (rows_per_chunk if full else max(1, rows_per_chunk >> 5)))
                 D = sqdist(i0, i1)
+                mask = D <= best_d[-1] if full else np.ones(D.shape, dtype=bool)
                 if diag:
-                    mask = np.arange(nb)[None, :] > np.arange(i0, i1)[:, None]
-                else:
-                    mask = np.ones(D.shape, dtype=bool)
-                mask &= A_ids[i0:i1, None] != B_ids[None, :]
-                if len(best_d) == kk:
-                    mask &= D <= best_d[-1]
-                vals = D[mask]
-                if vals.size > kk:
-                    thr = np.partition(vals, kk - 1)[kk - 1]
-                    mask &= D <= thr
+                    mask &= np.arange(nb)[None, :] > np.arange(i0, i1)[:, None]
                 rr, cc = np.nonzero(mask)
-                cd = D[rr, cc]
-                x, y = A_ids[rr + i0], B_ids[cc]
-                ca, cb = np.minimum(x, y), np.maximum(x, y)
+                x, y, cd = A_ids[rr + i0], B_ids[cc], D[rr, cc].astype(np.int64)
+                keep = x != y
+                if keep.sum() > kk:
+                    keep &= cd <= np.partition(cd[keep], kk - 1)[kk - 1]
+                x, y, cd = x[keep], y[keep], cd[keep]
                 best_d = np.concatenate([best_d, cd])
-                best_a = np.concatenate([best_a, ca])
-                best_b = np.concatenate([best_b, cb])
+                best_a = np.concatenate([best_a, np.minimum(x, y)])
+                best_b = np.concatenate([best_b, np.maximum(x, y)])
                 sel = np.lexsort((best_b, best_a, best_d))[:kk]
                 best_d, best_a, best_b = best_d[sel], best_a[sel], best_b[sel]
             return out_table([("id_a", best_a), ("id_b", best_b), ("dist_sq", best_d)], len(best_d))
@@ -194,12 +194,12 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
                 mask = D <= (kk if "_k" in tbl.column_names else max_dist_sq)
                 if diag:
                     mask &= np.arange(nb)[None, :] > np.arange(i0, i1)[:, None]
-                mask &= A_ids[i0:i1, None] != B_ids[None, :]
                 rr, cc = np.nonzero(mask)
-                x, y = A_ids[rr + i0], B_ids[cc]
-                parts_a.append(np.minimum(x, y))
-                parts_b.append(np.maximum(x, y))
-                parts_d.append(D[rr, cc])
+                x, y, cd = A_ids[rr + i0], B_ids[cc], D[rr, cc].astype(np.int64)
+                keep = x != y
+                parts_a.append(np.minimum(x, y)[keep])
+                parts_b.append(np.maximum(x, y)[keep])
+                parts_d.append(cd[keep])
             ca = np.concatenate(parts_a) if parts_a else np.empty(0, np.int64)
             cb = np.concatenate(parts_b) if parts_b else np.empty(0, np.int64)
             cd = np.concatenate(parts_d) if parts_d else np.empty(0, np.int64)
@@ -290,6 +290,18 @@ def _tiles(blocks: DataFrame, others: Column) -> DataFrame:
         {"_ti": F.least("_blk", "_j"), "_tj": F.greatest("_blk", "_j")})
 
 
+def _cuts_before(value: Column, inclusive: bool = False) -> Column:
+    """How many of the ascending ``_cuts`` lie below ``value`` (or at it, if ``inclusive``),
+    by binary search."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(SUM_RANGES.bit_length()))))
+
+    def step(at, size):
+        cut = F.get("_cuts", at + size - 1)
+        return F.when(cut <= value if inclusive else cut < value, at + size).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), step)
+
+
 def _sum_blocks(points: DataFrame, group_cols: list[str]) -> DataFrame:
     """Give every point of groups with several blocks its block by ranges of the
     coordinate sum: range ``i`` holds sums from ``_cuts[i - 1]`` to ``_cuts[i]`` and has
@@ -303,13 +315,13 @@ def _sum_blocks(points: DataFrame, group_cols: list[str]) -> DataFrame:
         F.percentile_approx(total, shares, 10 * SUM_RANGES).alias("_q"), F.max(F.size("_vec")).alias("_dim")))
     cuts = quantiles.select(
         *group_cols, "_dim", ranges.alias("_ranges"), F.ceil(F.col("_t") / ranges).cast("int").alias("_parts"),
-        F.transform(F.sequence(F.lit(1), ranges - 1),
+        F.transform(F.slice(F.sequence(F.lit(1), ranges), F.lit(1), ranges - 1),
                     lambda i: F.element_at("_q", F.floor(i * SUM_RANGES / ranges).cast("int"))).alias("_cuts"))
     placed = points.join(broadcast_if_small(cuts, RANGES_MAX_GROUPS), group_cols).withColumn("_sum", total)
-    below = F.size(F.filter("_cuts", lambda c: c < F.col("_sum")))
-    up_to = F.size(F.filter("_cuts", lambda c: c <= F.col("_sum")))
+    placed = placed.withColumns({"_below": _cuts_before(F.col("_sum")), "_up_to": _cuts_before(F.col("_sum"), True)})
     part = F.pmod(F.xxhash64("_id", F.lit("part")), F.col("_parts"))
-    return placed.withColumn("_range", (below + F.pmod(F.xxhash64("_id"), up_to - below + 1)).cast("int")).withColumn(
+    dealt = F.col("_below") + F.pmod(F.xxhash64("_id"), F.col("_up_to") - F.col("_below") + 1)
+    return placed.withColumn("_range", dealt.cast("int")).withColumn(
         "_blk",
         F.when(F.size("_vec") != F.col("_dim"), F.raise_error(F.lit("pair search: vectors of one group differ in length")))
         .otherwise(F.col("_range") * F.col("_parts") + part).cast("int"))
@@ -317,15 +329,13 @@ def _sum_blocks(points: DataFrame, group_cols: list[str]) -> DataFrame:
 
 def _blocks_within(max_dist_sq: Column) -> Column:
     """Blocks that may hold a point within ``max_dist_sq`` (null: any distance) of a
-    point placed by :func:`_sum_blocks`, its own block included."""
-    def reachable(r):
-        low, high = F.least(r, "_range"), F.greatest(r, "_range")
-        gap = F.when(low == high, 0).otherwise(F.get("_cuts", high - 1) - F.get("_cuts", low)).cast("double")
-        # A little slack, since the products are rounded.
-        return F.coalesce(gap * gap <= F.col("_dim") * max_dist_sq.cast("double") * F.lit(1 + 1e-9), F.lit(True))
-
-    near = F.filter(F.sequence(F.lit(0), F.col("_ranges") - 1), reachable)
-    return F.sequence(F.array_min(near) * F.col("_parts"), (F.array_max(near) + 1) * F.col("_parts") - 1)
+    point placed by :func:`_sum_blocks`, its own block included. Only the ranges near the
+    point's own sum are named, so most points stay out of the tiles beside their block."""
+    # A little slack, since the root is rounded.
+    gap = F.ceil(F.sqrt(F.col("_dim") * max_dist_sq.cast("double")) * F.lit(1 + 1e-9))
+    first = F.when(max_dist_sq.isNull(), 0).otherwise(_cuts_before(F.col("_sum") - gap))
+    last = F.when(max_dist_sq.isNull(), F.col("_ranges") - 1).otherwise(_cuts_before(F.col("_sum") + gap, True))
+    return F.sequence(first * F.col("_parts"), (last + 1) * F.col("_parts") - 1)
 
 
 def _with_group(points: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str], bool]:

@@ -175,3 +175,25 @@ def test_far_tiles_are_skipped(spark, monkeypatch):
         assert sorted((r["dist_sq"], r["id_a"], r["id_b"]) for r in got) == [w for w in want if w[0] <= 5000]
     searched = tiles[0].where("_j != _blk").select("_ti", "_tj").distinct().count()
     assert searched < n_blocks * (n_blocks - 1) / 4
+
+
+@pytest.fixture
+def copied(monkeypatch):
+    """All tables of tiles that a search forms."""
+    tiles, keep = [], pairsearch._tiles
+
+    def counted(blocks, others):
+        tiles.append(keep(blocks, others))
+        return tiles[-1]
+
+    monkeypatch.setattr(pairsearch, "_tiles", counted)
+    return tiles
+
+
+def test_points_visit_only_blocks_near_their_own_sum(spark, copied):
+    # Neighbouring blocks touch, but only the points at their edges can have a near one there.
+    rows = [(i, [i * 10, i % 2]) for i in range(400)]
+    df = spark.createDataFrame(rows, "id bigint, vec array<int>")
+    got = pairsearch.pairs_within(df, 101, block_points=20).collect()
+    assert sorted((r["id_a"], r["id_b"]) for r in got) == [(i, i + 1) for i in range(399)]
+    assert copied[0].count() < 1.5 * len(rows)
