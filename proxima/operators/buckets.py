@@ -182,11 +182,29 @@ def merged_bucket_pairs(bucketed: DataFrame, pairs: DataFrame | None = None, id_
     return sides.join(bucketed, ["collection", "bucket"]).drop("bucket")
 
 
-def local_closest_pairs(merged: DataFrame, k, id_col: str = "point_id") -> DataFrame:
-    """Top-k closest pairs of each merged bucket pair (``k`` an int or a k column)."""
-    return pairsearch.closest_pairs(
-        merged, k, group_cols=["collection", "bucket_hi", "bucket_lo"], id_col=id_col, vec_col="vec"
-    )
+def local_closest_pairs(bucketed: DataFrame, pairs: DataFrame, k: str, id_col: str = "point_id") -> DataFrame:
+    """Top-k closest pairs among the merged points of every bucket pair; the column ``k``
+    of ``bucketed`` holds each collection's k.
+
+    A bucket's own pairs are the same in all bucket pairs that hold it, so they are
+    searched for once. The k-th of both buckets' own pairs bounds how far apart points of
+    different buckets may still be, and only those within it are compared."""
+    group = ["collection", "bucket_hi", "bucket_lo"]
+    inside = cut_lineage(pairsearch.closest_pairs(bucketed, k, ["collection", "bucket"], id_col))
+    ks = broadcast_if_small(bucketed.groupBy("collection").agg(F.max(k).alias("_most")))
+    sides = pairs.select(*group, F.explode(F.array("bucket_hi", "bucket_lo")).alias("bucket"))
+    own = sides.join(inside, ["collection", "bucket"]).select(*group, "id_a", "id_b", "dist_sq").join(ks, "collection")
+    own = cut_lineage(pairsearch.top_pairs(own, group, F.col("_most")))
+    last = own.where("rank = _most").select(*group, F.col("dist_sq").cast("double").alias("_last"))
+    reach = sides.join(last, group, "left").groupBy("collection", "bucket").agg(
+        F.max(F.coalesce("_last", F.lit(float("inf")))).alias("_reach"))
+    between = pairsearch.closest_pairs_between(
+        bucketed.join(broadcast_if_small(cut_lineage(reach)), ["collection", "bucket"]), "bucket", "_reach", k, ["collection"], id_col)
+    between = between.select("collection", F.col("part_hi").cast("int").alias("bucket_hi"), F.col("part_lo").cast("int").alias("bucket_lo"),
+                             "id_a", "id_b", "dist_sq").join(ks, "collection")
+    ranked = pairsearch.top_pairs(own.drop("rank").unionByName(between), group, F.col("_most"))
+    return ranked.select(*group, F.col("rank").cast("int").alias("rank"), "id_a", "id_b", "dist_sq",
+                         F.sqrt(F.col("dist_sq").cast("double")).alias("distance"))
 
 
 def distinct_local_pairs(local: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
                     D *= -2.0
                     D += nP[i0:i1, None]
                     D += nQ[None, :]
-                    return D if mode in ("pairs", "radius") else D.astype(np.int64)
+                    return D if mode in ("pairs", "radius", "between") else D.astype(np.int64)
 
                 return f
 
@@ -205,6 +205,29 @@ def _tile_kernel(mode: str, group_cols: Sequence[str], k: int = 0, max_dist_sq:
             cd = np.concatenate(parts_d) if parts_d else np.empty(0, np.int64)
             return out_table([("id_a", ca), ("id_b", cb), ("dist_sq", cd)], len(cd))
 
+        if mode == "between":
+            ia, ib = (order, order) if diag else (np.nonzero(ma)[0][oa], np.nonzero(mb)[0][ob])
+            part, reach = tbl.column("_part").to_numpy(), tbl.column("_reach").to_numpy()
+            best = np.empty((5, 0), np.int64)  # part_hi, part_lo, dist_sq, id_a, id_b
+            for i0 in range(0, na, rows_per_chunk):
+                i1 = min(na, i0 + rows_per_chunk)
+                D = sqdist(i0, i1)
+                mask = D <= reach[ia[i0:i1], None]
+                mask &= D <= reach[ib][None, :]
+                mask &= part[ia[i0:i1], None] != part[ib][None, :]
+                if diag:
+                    mask &= np.arange(nb)[None, :] > np.arange(i0, i1)[:, None]
+                rr, cc = np.nonzero(mask)
+                x, y, p, q = A_ids[rr + i0], B_ids[cc], part[ia[rr + i0]], part[ib[cc]]
+                new = [np.maximum(p, q), np.minimum(p, q), D[rr, cc].astype(np.int64), np.minimum(x, y), np.maximum(x, y)]
+                best = np.concatenate([best, np.array(new, dtype=np.int64)], axis=1)
+                best = best[:, np.lexsort(best[::-1])]
+                n_best = best.shape[1]
+                starts = np.flatnonzero(np.append(True, (best[:2, 1:] != best[:2, :-1]).any(axis=0))[:n_best])
+                sizes = np.diff(np.append(starts, n_best))
+                best = best[:, np.arange(n_best) - np.repeat(starts, sizes) < kk]
+            return out_table(list(zip(("part_hi", "part_lo", "dist_sq", "id_a", "id_b"), best)), best.shape[1])
+
         if mode == "histogram":
             counts = np.zeros(64, dtype=np.int64)
             for i0 in range(0, na, rows_per_chunk):
@@ -420,13 +443,13 @@ def _small_groups(s, gcols, mode, k_col=None, k=0, max_dist_sq=0):
     raise ValueError(f"unknown pair search mode {mode!r}")
 
 
-def _tile_search(points, gcols, mode, result_fields, k_col=None, **params):
+def _tile_search(points, gcols, mode, result_fields, k_col=None, extra=(), **params):
     """A function that runs the tile kernel over a table of tiles with ``_pack``, the
-    Python call that a group's tiles belong to."""
+    Python call that a group's tiles belong to. ``extra`` names more columns it reads."""
     fields = list(result_fields) + (["_k"] if k_col else [])
     schema = T.StructType([points.schema[g] for g in gcols] + [T.StructField(n, T.LongType(), False) for n in fields])
     kernel = _packed(_tile_kernel(mode, gcols, **params), gcols)
-    columns = [*gcols, "_pack", "_ti", "_tj", "_blk", "_id", "_vec", *(["_k"] if k_col else [])]
+    columns = [*gcols, "_pack", "_ti", "_tj", "_blk", "_id", "_vec", *(["_k"] if k_col else []), *extra]
     return lambda tiles: tiles.select(*columns).groupBy("_pack", "_ti", "_tj").applyInArrow(kernel, schema)
 
 
@@ -570,6 +593,26 @@ def closest_pairs(points: DataFrame, k: int, group_cols: Sequence[str] = (), id_
     )
 
 
+def closest_pairs_between(points: DataFrame, part: str, reach: str, k: str, group_cols: Sequence[str], id_col: str = "id",
+                          vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+    """The closest pairs of points from different parts, for every two parts of a group:
+    ``group_cols..., part_hi, part_lo, id_a, id_b, dist_sq``.
+
+    A pair counts if its squared distance is at most the ``reach`` (a DOUBLE column, maybe
+    infinite) of both its points. The column ``k`` holds how many pairs each two parts of
+    a group want. They get these and maybe more, from several tiles."""
+    gcols = list(group_cols)
+    points = points.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"),
+                           F.col(part).cast("bigint").alias("_part"), F.col(reach).alias("_reach"), F.col(k).alias("_k"))
+    sizes = cut_lineage(_group_sizes(points, gcols, None, block_points))
+    packs = _pack_count(points.sparkSession, sizes.agg(F.sum("_n")).first()[0])
+    blocks = _sum_blocks(points.join(broadcast_if_small(sizes), gcols), gcols)
+    near = F.when(F.col("_reach") < F.lit(float("inf")), F.col("_reach"))
+    tiles = _tiles(blocks, _blocks_within(near)).withColumn("_pack", F.pmod(F.xxhash64(*gcols), F.lit(packs)))
+    search = _tile_search(points, gcols, "between", ["part_hi", "part_lo", "dist_sq", "id_a", "id_b"], k, ["_part", "_reach"])
+    return search(tiles).drop("_k")
+
+
 def closest_pairs_of_changed(points: DataFrame, changed: str, k: str, group_cols: Sequence[str], id_col: str = "id",
                              vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
     """Like :func:`closest_pairs`, but only pairs with a point whose flag ``changed`` is

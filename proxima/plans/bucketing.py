@@ -64,8 +64,8 @@ def _local(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     # current-state window and the signatures run once, not once per consumer.
     bucketed = cut_lineage(coarse_buckets(t))
     pairs = buckets.bucket_pairs(bucketed)
-    merged = buckets.merged_bucket_pairs(bucketed, pairs)
-    local = buckets.local_closest_pairs(with_top_k(merged, t.collections), "top_k")
+    merged = buckets.merged_bucket_pairs(bucketed.drop("vec"), pairs)
+    local = buckets.local_closest_pairs(with_top_k(bucketed, t.collections), pairs, "top_k")
     return bucketed, pairs, merged, local
 
 

@@ -197,3 +197,18 @@ def test_points_visit_only_blocks_near_their_own_sum(spark, copied):
     got = pairsearch.pairs_within(df, 101, block_points=20).collect()
     assert sorted((r["id_a"], r["id_b"]) for r in got) == [(i, i + 1) for i in range(399)]
     assert copied[0].count() < 1.5 * len(rows)
+
+
+def test_closest_pairs_between_parts(spark):
+    from proxima.operators import buckets
+
+    # Part 3 holds one point, so some pairs of parts have too few pairs of their own.
+    rows = [("g", i, [(i * 37) % 101, (i * 53) % 89], 3 if i == 0 else i % 3, 4) for i in range(60)]
+    rows += [("h", i, [i, i], i, 4) for i in range(3)]
+    df = spark.createDataFrame(rows, "collection string, point_id bigint, vec array<int>, bucket int, top_k int")
+    got = buckets.local_closest_pairs(df, buckets.bucket_pairs(df), "top_k").collect()
+    for g, n in (("g", 4), ("h", 3)):
+        for hi, lo in ((a, b) for a in range(n) for b in range(a)):
+            want = brute_pairs([r[:3] for r in rows if r[0] == g and r[3] in (hi, lo)])[g][:4]
+            mine = [r for r in got if (r.collection, r.bucket_hi, r.bucket_lo) == (g, hi, lo)]
+            assert [(r.dist_sq, r.id_a, r.id_b) for r in sorted(mine, key=lambda r: r["rank"])] == want
