@@ -638,16 +638,18 @@ def pairs_of_changed_within(points: DataFrame, changed: str, reach: str, group_c
 
 def closest_pairs_of_blocks(points: DataFrame, block: str, k: str, group_cols: Sequence[str], id_col: str = "id",
                             vec_col: str = "vec") -> DataFrame:
-    """Like :func:`closest_pairs`, with blocks given by the column ``block`` (numbered from
-    0 in every group). Each pair of blocks is one local search. ``k`` names the column of
-    each group's k."""
-    gcols = list(group_cols)
-    pts = points.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"),
-                        F.col(block).cast("int").alias("_blk"), F.col(k).alias("_k"))
-    last = broadcast_if_small(pts.groupBy(*gcols).agg(F.max("_blk").alias("_last")))
-    tiles = _tiles(pts.join(last, gcols), F.sequence(F.lit(0), F.col("_last"))).withColumn("_pack", F.xxhash64(*gcols))
-    found = _tile_search(pts, gcols, "pairs", ["id_a", "id_b", "dist_sq"], k)(tiles)
-    return top_pairs(found, gcols, F.col("_k")).select(
+    """Like :func:`closest_pairs`, found through blocks given by the column ``block``. Each
+    block is searched by itself first; its pairs bound the search between blocks, so points
+    are not copied to every other block. ``k`` names the column of each group's k."""
+    gcols, limit = list(group_cols), F.col("_k")
+    ks = broadcast_if_small(points.groupBy(*gcols).agg(F.max(k).alias("_k")))
+    inside = closest_pairs(points, k, [*gcols, block], id_col, vec_col).select(*gcols, "id_a", "id_b", "dist_sq")
+    inside = cut_lineage(top_pairs(inside.join(ks, gcols), gcols, limit))
+    last = inside.where(F.col("rank") == limit).select(*gcols, F.col("dist_sq").cast("double").alias("_last"))
+    bounded = points.join(broadcast_if_small(last), gcols, "left").withColumn("_within", F.coalesce("_last", F.lit(float("inf"))))
+    between = closest_pairs_between(bounded, block, "_within", k, gcols, id_col, vec_col)
+    found = inside.drop("rank").unionByName(between.select(*gcols, "id_a", "id_b", "dist_sq").join(ks, gcols))
+    return top_pairs(found, gcols, limit).select(
         *gcols, F.col("rank").cast("int").alias("rank"), "id_a", "id_b", "dist_sq",
         F.sqrt(F.col("dist_sq").cast("double")).alias("distance"))
 

@@ -199,6 +199,14 @@ def test_points_visit_only_blocks_near_their_own_sum(spark, copied):
     assert copied[0].count() < 1.5 * len(rows)
 
 
+def test_searches_through_blocks_do_not_copy_points_to_every_block(spark, copied):
+    rows = [("g", i, [(i // 2) * 50, i % 2], i // 2 % 40, 6) for i in range(800)] + [("lone", 1, [1, 1], 0, 6)]
+    df = spark.createDataFrame(rows, "g string, id bigint, vec array<int>, block int, k int")
+    got = pairsearch.closest_pairs_of_blocks(df, "block", "k", ["g"]).orderBy("rank").collect()
+    assert [(r["dist_sq"], r["id_a"], r["id_b"]) for r in got] == brute_pairs([r[:3] for r in rows])["g"][:6]
+    assert copied[-1].count() < 3 * len(rows)
+
+
 def test_closest_pairs_between_parts(spark):
     from proxima.operators import buckets
 
