@@ -318,11 +318,15 @@ def _cuts_before(value: Column, inclusive: bool = False) -> Column:
     by binary search."""
     steps = F.array(*(F.lit(1 << i) for i in reversed(range(SUM_RANGES.bit_length()))))
 
-    def step(at, size):
-        cut = F.get("_cuts", at + size - 1)
-        return F.when(cut <= value if inclusive else cut < value, at + size).otherwise(at)
+    def search(v):
+        def step(at, size):
+            cut = F.get("_cuts", at + size - 1)
+            return F.when(cut <= v if inclusive else cut < v, at + size).otherwise(at)
 
-    return F.aggregate(steps, F.lit(0), step)
+        return F.aggregate(steps, F.lit(0), step)
+
+    # Through an array, so that the value is worked out once and not again in every step.
+    return F.transform(F.array(value), search)[0]
 
 
 def _sum_blocks(points: DataFrame, group_cols: list[str]) -> DataFrame:
