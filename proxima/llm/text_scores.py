@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from copy import copy
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -65,9 +66,9 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
+    logits -= np.ascontiguousarray(logits.T).max(axis=0)[:, None]  # faster than along short rows
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= (logits @ np.ones(logits.shape[1], logits.dtype))[:, None]
     return logits
 
 
@@ -122,12 +123,12 @@ class TextModel:
         self.words = Weights(np.zeros((1 << WORD_ROWS, CLASS_WORDS), np.float32))
 
     def number(self, texts: list[list[bytes]]) -> np.ndarray:
-        """The words' ranks, those of unknown words being ``len(counts)``. Two numbers
-        beyond that stand before every text."""
-        unknown, start, rank, numbers = len(self.counts), len(self.counts) + 1, self.ranks.get, []
+        """The words' ranks. Words without one have higher numbers, by a hash, so each still
+        tells what follows it. ``len(counts)`` stands twice before every text."""
+        start, ranks, numbers = len(self.counts), self.ranks, []
         for words in texts:
             numbers += (start, start)
-            numbers += [rank(w, unknown) for w in words]
+            numbers += [ranks[w] if w in ranks else start + 1 + crc32(w) for w in words]
         return np.array(numbers, np.int64)
 
     def log_probabilities(self, numbers: np.ndarray, at: np.ndarray, learn: bool = False) -> np.ndarray:
@@ -159,11 +160,12 @@ class TextModel:
         return found
 
     def read(self, texts: list[list[bytes]], learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' tokens by number, and their log probabilities."""
+        """All texts' tokens by rank, ``len(counts)`` for words without one, and their log
+        probabilities."""
         numbers = self.number(texts)
-        at = np.flatnonzero(numbers <= len(self.counts))
+        at = np.flatnonzero(numbers != len(self.counts))
         parts = [self.log_probabilities(numbers, at[i : i + BATCH_TOKENS], learn) for i in range(0, len(at), BATCH_TOKENS)]
-        return numbers[at], np.concatenate(parts or [np.empty(0)])
+        return np.minimum(numbers[at], len(self.counts)), np.concatenate(parts or [np.empty(0)])
 
 
 def _most_frequent(counts: DataFrame) -> list:

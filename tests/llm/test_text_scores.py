@@ -79,6 +79,16 @@ def test_learning_lowers_surprise():
     assert model.read(texts)[1].mean() > before + 0.5
 
 
+def test_rare_words_tell_what_follows():
+    """Of two words that the tasks do not know by heart, each announces another word."""
+    texts = [[b"rare1", b"a", END], [b"rare2", b"b", END]] * 500
+    model = TextModel([END, b"a", b"b"], [1000, 500, 500], 3000, 5)
+    for _ in range(5):
+        model.read(texts, learn=True)
+    chance = lambda *words: math.exp(model.read([list(words)])[1][-1])
+    assert chance(b"rare1", b"a") > 4 * chance(b"rare2", b"a") and chance(b"rare2", b"b") > 4 * chance(b"rare1", b"b")
+
+
 def test_odd_and_no_documents(spark):
     docs, none = odd_documents(spark), no_documents(spark)
     counts = token_counts(docs)
