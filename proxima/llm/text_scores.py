@@ -124,8 +124,8 @@ class TextModel:
 
     def number(self, texts: list[list[bytes]]) -> np.ndarray:
         """The words' ranks. Words without one have higher numbers, by a hash, so each still
-        tells what follows it. ``len(counts)`` stands twice before every text."""
-        start, ranks, numbers = len(self.counts), self.ranks, []
+        tells what follows it. ``len(counts) + 1`` stands twice before every text."""
+        start, ranks, numbers = len(self.counts) + 1, self.ranks, []
         for words in texts:
             numbers += (start, start)
             numbers += [ranks[w] if w in ranks else start + 1 + crc32(w) for w in words]
@@ -163,7 +163,7 @@ class TextModel:
         """All texts' tokens by rank, ``len(counts)`` for words without one, and their log
         probabilities."""
         numbers = self.number(texts)
-        at = np.flatnonzero(numbers != len(self.counts))
+        at = np.flatnonzero(numbers != len(self.counts) + 1)
         parts = [self.log_probabilities(numbers, at[i : i + BATCH_TOKENS], learn) for i in range(0, len(at), BATCH_TOKENS)]
         return np.minimum(numbers[at], len(self.counts)), np.concatenate(parts or [np.empty(0)])
 
