@@ -57,6 +57,23 @@ def test_large_collections_give_the_same_rows(spark, monkeypatch):
     assert rows() == in_full
 
 
+def test_points_that_visit_all_blocks_are_copied_once_a_party(spark, monkeypatch):
+    dice, copies = random.Random(5), []
+    points = [("a", i, [dice.randint(-99, 99) for _ in range(40)]) for i in range(640)]
+    search = pairsearch._tile_search
+
+    def counted(*args, **params):
+        run = search(*args, **params)
+        return lambda tiles: copies.append(tiles.count()) or run(tiles)
+
+    monkeypatch.setattr(pairsearch, "_tile_search", counted)
+    monkeypatch.setattr(boundedneighbors, "PARTIES", 4, raising=False)
+    found, _ = boundedneighbors.bounded_neighbors(spark.createDataFrame(points, "collection string, point_id long, vec array<int>"), 2)
+    got = sorted((r.query_id, r.dist_sq, r.stored_id) for r in found.collect())
+    assert got == sorted((i, *p) for _, i, v in points for p in nearest(v, [(j, w) for _, j, w in points if j != i], 2))
+    assert len(copies) == 2 and copies[1] <= 640 * 2 * 5  # of both sides; the last party may be a short one
+
+
 def test_search_over_no_points(spark):
     none = spark.createDataFrame([], "collection string, point_id long, vec array<int>")
     found, work = boundedneighbors.bounded_neighbors(none, 3)
