@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from proxima.functions.text import normalise_name
 from proxima.operators import pairsearch, readings as R
+from proxima.operators.boundedneighbors import nearest_neighbors
 from proxima.session import cut_lineage, shared_dir
 from proxima.sources.tables import Tables, publish
 
@@ -76,7 +77,7 @@ def closest_pairs_per_kind(spark: SparkSession, base: str, k: int = 20) -> DataF
 def series_outliers(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k sensors farthest from their nearest other sensor."""
     v = R.daily_vectors(R.clean_readings(Tables(spark, base).readings))
-    nn = pairsearch.nearest_neighbors(v, 1, id_col="series_id")
+    nn = nearest_neighbors(v.withColumn("collection", F.lit("sensors")), 1, id_col="series_id")
     top = nn.select(F.col("point_id").alias("series_id"), "neighbor_id", F.col("dist_sq").alias("score")).orderBy(
         F.col("score").desc(), "series_id").limit(k)
     w = Window.orderBy(F.col("score").desc(), "series_id")

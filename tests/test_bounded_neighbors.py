@@ -3,8 +3,10 @@ plain versions on small made-up rows."""
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
 from proxima.operators import boundedneighbors, changes, pairsearch, stats
+from proxima.plans import series
 
 
 def far(u, v):
@@ -74,6 +76,20 @@ def test_points_that_visit_all_blocks_are_copied_once_a_party(spark, monkeypatch
     assert len(copies) == 2 and copies[1] <= 640 * 2 * 5  # of both sides; the last party may be a short one
 
 
+def test_outliers_among_many_sensors_skip_far_blocks(spark, monkeypatch):
+    points = [(i, v) for c, i, v in clustered(random.Random(6), 300) if c == "a"] + [(900, [5000] * 5)]
+    vectors, modes, search = spark.createDataFrame(points, "series_id long, vec array<long>"), [], pairsearch._tile_search
+    monkeypatch.setattr(series, "Tables", lambda *_: SimpleNamespace(readings=None))
+    monkeypatch.setattr(series, "R", SimpleNamespace(clean_readings=lambda _: None, daily_vectors=lambda _: vectors))
+    monkeypatch.setattr(pairsearch, "SKIPPING_BLOCKS", 0)
+    monkeypatch.setattr(pairsearch, "BLOCK_POINTS", 100)
+    monkeypatch.setattr(pairsearch, "_tile_search", lambda *args, **params: modes.append(args[2]) or search(*args, **params))
+    got = [(r["rank"], r.series_id, r.neighbor_id, r.score) for r in series.series_outliers(spark, "", 5).collect()]
+    scores = sorted((-d, i, j) for i, v in points for d, j in nearest(v, [(j, w) for j, w in points if j != i], 1))
+    assert sorted(got) == [(n, i, j, -d) for n, (d, i, j) in enumerate(scores[:5], 1)]
+    assert "neighbors" not in modes  # the mode that compares all pairs
+
+
 def test_search_over_no_points(spark):
     none = spark.createDataFrame([], "collection string, point_id long, vec array<int>")
     found, work = boundedneighbors.bounded_neighbors(none, 3)
