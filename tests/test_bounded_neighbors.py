@@ -76,6 +76,22 @@ def test_points_that_visit_all_blocks_are_copied_once_a_party(spark, monkeypatch
     assert len(copies) == 2 and copies[1] <= 640 * 2 * 5  # of both sides; the last party may be a short one
 
 
+def test_two_parties_meet_in_one_call_for_both_directions(spark, monkeypatch):
+    dice, tiles_seen, search = random.Random(7), [], pairsearch._tile_search
+    points = [("a", i, [dice.randint(-99, 99) for _ in range(40)]) for i in range(640)]
+
+    def counted(*args, **params):
+        run = search(*args, **params)
+        return lambda tiles: tiles_seen.append(tiles.count()) or run(tiles)
+
+    monkeypatch.setattr(pairsearch, "_tile_search", counted)
+    monkeypatch.setattr(boundedneighbors, "PARTIES", 4)
+    found, _ = boundedneighbors.bounded_neighbors(spark.createDataFrame(points, "collection string, point_id long, vec array<int>"), 1)
+    got = sorted((r.query_id, r.dist_sq, r.stored_id) for r in found.collect())
+    assert got == sorted((i, *p) for _, i, v in points for p in nearest(v, [(j, w) for _, j, w in points if j != i], 1))
+    assert tiles_seen[1] <= 640 * 5  # once for each party, the last of which may be a short one
+
+
 def test_outliers_among_many_sensors_skip_far_blocks(spark, monkeypatch):
     points = [(i, v) for c, i, v in clustered(random.Random(6), 300) if c == "a"] + [(900, [5000] * 5)]
     vectors, modes, search = spark.createDataFrame(points, "series_id long, vec array<long>"), [], pairsearch._tile_search
