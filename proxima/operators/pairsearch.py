@@ -792,9 +792,15 @@ def near_copies(points: DataFrame, max_dist_sq: int, group_cols: Sequence[str],
     def segment(i):
         start = F.floor(F.size(vec_col) * i / n).cast("int")
         end = F.floor(F.size(vec_col) * (i + 1) / n).cast("int")
-        return F.struct(F.lit(i).alias("no"), F.array_join(F.slice(vec_col, start + 1, end - start), " ").alias("values"))
-
-    parts = points.withColumn("_s", F.explode(F.array(*[segment(i) for i in range(n)])))
-    found = pairs_within(parts.select("*", "_s.no", "_s.values"), max_dist_sq, [*group_cols, "no", "values"], id_col,
-                         vec_col, small_group_points=SMALL_GROUP_POINTS)
-    return found.drop("no", "values").distinct()
+        # Different segments with an equal hash only add a comparison.
+        return F.struct(F.lit(i).alias("no"), F.xxhash64(F.slice(vec_col, start + 1, end - start)).alias("key"))
+
+    # Vectors travel only with segments that another point has too.
+    shared = [*group_cols, "no", "key"]
+    keys = points.select(*group_cols, id_col, F.explode(F.array(*map(segment, range(n)))).alias("_s")).select(*group_cols, id_col, "_s.*")
+    repeated = keys.groupBy(*shared).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    meeting = keys.join(repeated, shared).groupBy(*group_cols, id_col).agg(F.collect_set(F.struct("no", "key")).alias("_s"))
+    parts = cut_lineage(points.join(meeting, [*group_cols, id_col])).withColumn("_s", F.explode("_s"))
+    found = pairs_within(parts.select(*group_cols, id_col, vec_col, "_s.*"), max_dist_sq, shared, id_col, vec_col,
+                         small_group_points=SMALL_GROUP_POINTS)
+    return found.drop("no", "key").distinct()

@@ -137,6 +137,15 @@ def test_point_text_export_refuses_an_existing_folder(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_vectors_without_a_shared_segment_stay_out_of_the_search_for_near_copies(spark, monkeypatch):
+    rows = [(i, [i, 100 + i, 200 + i]) for i in range(20)] + [(50, [0, 100, 199])]
+    searched, within = [], pairsearch.pairs_within
+    monkeypatch.setattr(pairsearch, "pairs_within", lambda points, *args, **more: searched.append(points.count()) or within(points, *args, **more))
+    got = pairsearch.near_copies(spark.createDataFrame(rows, "id long, vec array<int>").selectExpr("1 AS g", "*"), 2, ["g"])
+    assert [(r.id_a, r.id_b, r.dist_sq) for r in got.collect()] == [(0, 50, 1)]
+    assert searched == [4]  # two points with two equal segments each
+
+
 def test_near_copies_of_short_and_frequent_vectors(spark):
     rows = [(i, [i % 2, 0]) for i in range(50)] + [(50, [1, 2]), (51, [9, 9])]
     got = pairsearch.near_copies(spark.createDataFrame(rows, "id long, vec array<int>").selectExpr("1 AS g", "*"), 2, ["g"])
