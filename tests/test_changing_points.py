@@ -76,3 +76,24 @@ def test_pairs_follow_text_files_that_arrive_in_any_order(spark, tmp_path):
     assert [(r.dist_sq, r.file_a, r.line_a, r.file_b, r.line_b) for r in got] == want
     rejects = streaming.read_text_folder_quarantine(spark, out).collect()
     assert sorted((r.file_name[-1], r.line_no) for r in rejects) == [("a", 2), ("k", 1), ("k", 2), ("m", 2)]
+
+
+@pytest.mark.parametrize("within", [False, True])
+def test_many_changed_points_visit_only_blocks_with_near_sums(spark, monkeypatch, within):
+    dice = random.Random(11)
+    points = {i: [dice.randint(0, 900), dice.randint(0, 900)] for i in range(400)}
+    points |= {i + 400: points[i] for i in range(0, 40, 2)}  # copies, so that the closest pairs tie
+    rows = [("a", i, v, i % 2 == 0, 4 if within else 9) for i, v in points.items()]
+    copies, tile_search = [], pairsearch._tile_search
+
+    def counting(*args, **params):
+        run = tile_search(*args, **params)
+        return lambda tiles: copies.append(tiles.count()) or run(tiles)
+
+    monkeypatch.setattr(pairsearch, "_tile_search", counting)
+    search = pairsearch.pairs_of_changed_within if within else pairsearch.closest_pairs_of_changed
+    found = search(spark.createDataFrame(rows, POINT + ", k int"), "changed", "k", ["collection"], block_points=8)
+    want = [p for p in all_pairs(points) if p[1] % 2 == 0 or p[2] % 2 == 0]
+    want = [p for p in want if p[0] <= 4] if within else want[:9]
+    assert sorted((r.dist_sq, r.id_a, r.id_b) for r in found.collect()) == want
+    assert sum(copies) < 6 * len(points)
