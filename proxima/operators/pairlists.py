@@ -45,8 +45,10 @@ def update_lists(lists: DataFrame, points: DataFrame, collections: DataFrame) ->
     times, so it should be written or cheap."""
     known = collections.select(F.col("name").alias("collection"), F.col("top_k").cast("int").alias("top_k"))
     known = known.withColumn("_most", F.col("top_k") * RESERVE)
-    with_k = points.join(broadcast_if_small(known.select("collection", "_most")), "collection")
-    found = closest_pairs_of_changed(with_k, "changed", "_most", ["collection"])
+    # Pairs beyond the last one of a list that is not whole are dropped below.
+    wanted = known.select("collection", "_most").join(lists.where("NOT whole").select(
+        "collection", F.get("pairs", F.size("pairs") - 1)["dist_sq"].alias("_within")), "collection", "left")
+    found = closest_pairs_of_changed(points.join(broadcast_if_small(wanted), "collection"), "changed", "_most", ["collection"], "_within")
 
     same = points.where("NOT changed").select("collection", "id")
     kept = lists.select("collection", F.explode("pairs").alias("_p")).select("collection", "_p.*")

@@ -424,14 +424,16 @@ def _blocks_within(max_dist_sq: Column) -> Column:
     return F.sequence(first * F.col("_parts"), (last + 1) * F.col("_parts") - 1)
 
 
-def _closest_in_near_blocks(blocks: DataFrame, gcols: list[str], search, limit: Column) -> DataFrame:
+def _closest_in_near_blocks(blocks: DataFrame, gcols: list[str], search, limit: Column, within: Column | None = None) -> DataFrame:
     """Candidates for the ``limit`` closest pairs per group of points placed by
     :func:`_sum_blocks`. Each block is searched by itself first; the last of the pairs found
-    there tells how far apart the blocks still to compare can be."""
+    there tells how far apart the blocks still to compare can be. Pairs farther apart than
+    ``within`` (null: any) may be missing."""
     near = cut_lineage(search(blocks.withColumns({"_ti": F.col("_blk"), "_tj": F.col("_blk")})))
     reach = top_pairs(near, gcols, limit).where(F.col("rank") == limit).select(*gcols, F.col("dist_sq").alias("_reach"))
     bounded = blocks.join(broadcast_if_small(reach), gcols, "left")
-    return near.union(search(_tiles(bounded, _blocks_within(F.col("_reach"))).where("_j != _blk")))
+    reach = F.col("_reach") if within is None else F.least("_reach", within)
+    return near.union(search(_tiles(bounded, _blocks_within(reach)).where("_j != _blk")))
 
 
 def _with_group(points: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -594,7 +596,7 @@ def _run_marked(points, gcols, mode, result_fields, block_points, within, k_col=
         search = _tile_search(points, gcols, mode, result_fields, k_col, ["_first"], **params)
         if mode == "radius":
             return search(_tiles(near_sums, _blocks_within(F.col("_k"))))
-        return _closest_in_near_blocks(near_sums, gcols, search, F.col("_k"))
+        return _closest_in_near_blocks(near_sums, gcols, search, F.col("_k"), F.col("_within"))
     key, last = F.xxhash64("_id"), F.col("_t1") + F.col("_t2") - 1
     placed = points.join(broadcast_if_small(sizes), gcols).withColumns({
         "_pack": F.pmod(F.xxhash64(*gcols), F.lit(packs)),
@@ -690,14 +692,16 @@ def closest_pairs_between(points: DataFrame, part: str, reach: str, k: str, grou
     return search(tiles).drop("_k")
 
 
-def closest_pairs_of_changed(points: DataFrame, changed: str, k: str, group_cols: Sequence[str], id_col: str = "id",
-                             vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
+def closest_pairs_of_changed(points: DataFrame, changed: str, k: str, group_cols: Sequence[str], within: str | None = None,
+                             id_col: str = "id", vec_col: str = "vec", block_points: int = BLOCK_POINTS) -> DataFrame:
     """Like :func:`closest_pairs`, but only pairs with a point whose flag ``changed`` is
     set. ``k`` names the column of each group's k. Pairs of unchanged points are never
-    compared."""
+    returned. ``within`` may name a column with the squared distance of each group (null:
+    any) beyond which pairs are not needed; some of those may be missing."""
     gcols = list(group_cols)
     marked = points.select(*gcols, F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"),
-                           F.col(changed).alias("_first"), F.col(k).alias("_k"))
+                           F.col(changed).alias("_first"), F.col(k).alias("_k"),
+                           (F.col(within) if within else F.lit(None)).cast("bigint").alias("_within"))
     found = _run_marked(marked, gcols, "pairs", ["id_a", "id_b", "dist_sq"], block_points, within=True, k_col=k)
     return top_pairs(found, gcols, F.col("_k")).select(*gcols, "rank", "id_a", "id_b", "dist_sq")
 

@@ -97,3 +97,19 @@ def test_many_changed_points_visit_only_blocks_with_near_sums(spark, monkeypatch
     want = [p for p in want if p[0] <= 4] if within else want[:9]
     assert sorted((r.dist_sq, r.id_a, r.id_b) for r in found.collect()) == want
     assert sum(copies) < 6 * len(points)
+
+
+def test_pairs_beyond_the_needed_distance_lead_to_no_other_block(spark, monkeypatch):
+    points = {i: [100 * i, 0] for i in range(200)}
+    rows = [("a", i, v, True, 2000, 25) for i, v in points.items()]
+    copies, tile_search = [], pairsearch._tile_search
+
+    def counting(*args, **params):
+        run = tile_search(*args, **params)
+        return lambda tiles: copies.append(tiles.count()) or run(tiles)
+
+    monkeypatch.setattr(pairsearch, "_tile_search", counting)
+    frame = spark.createDataFrame(rows, POINT + ", k int, needed int")
+    found = pairsearch.closest_pairs_of_changed(frame, "changed", "k", ["collection"], block_points=8, within="needed")
+    assert all(r.dist_sq > 25 for r in found.collect())
+    assert copies[0] == len(points) and copies[1] < 50
