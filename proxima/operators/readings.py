@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxima.functions.vectors import dist_sq
-from proxima.operators.pairsearch import nearest_stored_points
+from proxima.operators.boundedneighbors import nearest_stored_points
 
 #: First day of the readings span; the span is SPAN_DAYS days from here.
 SPAN_START = dt.date(2025, 3, 1)
@@ -119,10 +119,10 @@ def forecast_last_week(vectors: DataFrame, k: int = FORECAST_MODELS) -> DataFram
     known = SPAN_DAYS - _WEEK  # days that a forecast may look at
     starts = known - 2 * _WEEK + 1
     week = lambda first: F.slice("vec", first + 1, _WEEK)
-    recent = vectors.select(F.lit(0).alias("all"), F.col("series_id").alias("id"), week(F.lit(known - _WEEK)).alias("vec"))
+    recent = vectors.select(F.lit("weeks").alias("collection"), F.col("series_id").alias("id"), week(F.lit(known - _WEEK)).alias("vec"))
     earlier = vectors.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-    earlier = earlier.select(F.lit(0).alias("all"), (F.col("series_id") * starts + F.col("first")).alias("id"), week(F.col("first")).alias("vec"))
-    models = nearest_stored_points(recent, earlier, k, ["all"])
+    earlier = earlier.select(F.lit("weeks").alias("collection"), (F.col("series_id") * starts + F.col("first")).alias("id"), week(F.col("first")).alias("vec"))
+    models = nearest_stored_points(recent, earlier, k)
     models = models.select(F.col("query_id").alias("series_id"), F.floor(F.col("stored_id") / starts).alias("model_id"),
                            F.pmod("stored_id", F.lit(starts)).cast("int").alias("first"))
     followed = models.join(vectors.select(F.col("series_id").alias("model_id"), F.col("vec").alias("_model")), "model_id")

@@ -5,7 +5,7 @@ import datetime as dt
 import random
 from types import SimpleNamespace
 
-from proxima.operators import boundedneighbors, changes, pairsearch, stats
+from proxima.operators import boundedneighbors, changes, pairsearch, readings, stats
 from proxima.plans import series
 
 
@@ -142,3 +142,23 @@ def test_sampled_distance_shares_are_close_to_the_exact_ones(spark):
     totals = {"a": 309 * 308 // 2, "b": 1}
     assert len(shares) == 128 and {(r.collection, r.n_pairs_total) for r in shares} == set(totals.items())
     assert all(abs(r.share - exact.get((r.collection, r.bin), 0) / totals[r.collection]) < 0.01 for r in shares)
+
+
+def by_bounds_and_in_full(monkeypatch, job):
+    """The job's rows from the search by bounds, after checking that it is used and that the
+    full search gives the same rows."""
+    modes, search = [], pairsearch._tile_search
+    monkeypatch.setattr(pairsearch, "_tile_search", lambda *args, **params: modes.append(args[2]) or search(*args, **params))
+    full = sorted(map(tuple, job().collect()))
+    assert "visits" not in modes
+    monkeypatch.setattr(pairsearch, "SKIPPING_BLOCKS", 0)
+    monkeypatch.setattr(pairsearch, "BLOCK_POINTS", 100)
+    assert sorted(map(tuple, job().collect())) == full and "visits" in modes
+    return full
+
+
+def test_forecasts_from_many_weeks_skip_far_blocks(spark, monkeypatch):
+    dice = random.Random(8)
+    rows = [(i, [dice.choice([0, 5, 400]) + i % 3 for _ in range(30)]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "series_id long, vec array<bigint>")
+    assert len(by_bounds_and_in_full(monkeypatch, lambda: readings.forecast_last_week(vectors))) == 7 * len(rows)
