@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from proxima.functions.vectors import has_null_coordinate, quantise
 from proxima.operators import pairsearch
+from proxima.operators.boundedneighbors import nearest_neighbors
 from proxima.operators.sizing import broadcast_if_small
 from proxima.session import cut_lineage
 from proxima.sources.tables import Tables
@@ -42,7 +43,7 @@ def embedding_label_knn(spark: SparkSession, base: str, k: int = 5) -> DataFrame
     """Predict each labelled embedding's label by majority of its k nearest labelled
     neighbours; ties go to the label of the closer neighbour."""
     pts = embedding_points(Tables(spark, base).embeddings).where(F.col("label").isNotNull())
-    nn = pairsearch.nearest_neighbors(pts.select("id", "vec"), k, id_col="id")
+    nn = nearest_neighbors(pts.select(F.lit("embeddings").alias("collection"), "id", "vec"), k, id_col="id")
     labels = pts.select(F.col("id").alias("neighbor_id"), F.col("label").alias("_nl"))
     votes = nn.join(labels, "neighbor_id").groupBy("point_id", "_nl").agg(
         F.count(F.lit(1)).alias("_votes"), F.min("rank").alias("_first")

@@ -6,7 +6,7 @@ import random
 from types import SimpleNamespace
 
 from proxima.operators import boundedneighbors, changes, pairsearch, readings, stats
-from proxima.plans import series
+from proxima.plans import embeddings, series
 
 
 def far(u, v):
@@ -162,3 +162,12 @@ def test_forecasts_from_many_weeks_skip_far_blocks(spark, monkeypatch):
     rows = [(i, [dice.choice([0, 5, 400]) + i % 3 for _ in range(30)]) for i in range(40)]
     vectors = spark.createDataFrame(rows, "series_id long, vec array<bigint>")
     assert len(by_bounds_and_in_full(monkeypatch, lambda: readings.forecast_last_week(vectors))) == 7 * len(rows)
+
+
+def test_labels_of_many_embeddings_skip_far_blocks(spark, monkeypatch):
+    dice = random.Random(9)
+    rows = [(i, [dice.random() + i % 4 for _ in range(4)], i % 4) for i in range(160)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    monkeypatch.setattr(embeddings, "Tables", lambda *_: SimpleNamespace(embeddings=table))
+    found = by_bounds_and_in_full(monkeypatch, lambda: embeddings.embedding_label_knn(spark, ""))
+    assert len(found) == len(rows) and all(correct for *_, correct in found)
