@@ -46,14 +46,14 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int
 _SEEN_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType()), T.StructField("received_day", T.DateType())])
 
 
-def _first_deliveries(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
-    """The rows of ``batch`` whose reading no other batch under ``seen`` holds, with
-    ``received_day``. Copies of a reading share ``received_at``, so only the stored
+def _first_deliveries(rows: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """Those of a batch's ``rows`` whose reading no other batch under ``seen`` holds.
+    ``rows`` holds each reading once, with ``received_day``, and is read twice, so it
+    should be persisted. Copies of a reading share ``received_at``, so only the stored
     days that the batch touches are read, however late a reading comes. The rows
     that a failed attempt at this batch left behind do not count as seen."""
-    rows = batch.dropDuplicates(["reading_id"]).withColumn("received_day", F.to_date("received_at"))
     days = [r["received_day"] for r in rows.select("received_day").distinct().collect()]
-    stored = read_batches(batch.sparkSession, seen, _SEEN_SCHEMA)
+    stored = read_batches(rows.sparkSession, seen, _SEEN_SCHEMA)
     stored = stored.where((F.col("batch_id") != batch_id) & F.col("received_day").isin(days))
     return rows.join(stored.select("received_day", "reading_id"), ["received_day", "reading_id"], "left_anti")
 
@@ -64,7 +64,7 @@ def run_readings_dedup(spark: SparkSession, source: str, out: str, checkpoint: s
     partitioned by the day it was received. A reading may arrive any time late."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        rows = batch.dropDuplicates(["reading_id"]).withColumn("received_day", F.to_date("received_at")).persist()
         try:
             write_batch(_first_deliveries(rows, out, batch_id), out, batch_id, "received_day")
         finally:
@@ -97,22 +97,26 @@ def run_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: str
 
     Too-late readings are dropped by a filter on their own timestamps, so the
     result does not depend on how fast the stream is processed. Each batch writes
-    the ids it has counted, so that redeliveries are not counted again, and its
-    partial totals.
+    its partial totals and the ids it holds, so that redeliveries are not counted
+    again.
     """
     accepted = _source(spark, source, schema, max_files).where(accepted_in_time())
     seen = f"{out.rstrip('/')}-seen"
 
     def handle(delivered: DataFrame, batch_id: int) -> None:
-        batch = _first_deliveries(delivered, seen, batch_id).persist()
+        rows = delivered.select(
+            "reading_id", "series_id", F.to_date("ts").alias("day"), "value", F.to_date("received_at").alias("received_day"),
+        ).dropDuplicates(["reading_id"]).persist()
         good = F.when(F.col("value").isNotNull() & (F.col("value") >= 0), F.col("value").cast("bigint"))
-        part = batch.groupBy("series_id", F.to_date("ts").alias("day")).agg(
-            F.coalesce(F.sum(good), F.lit(0)).cast("bigint").alias("total"),
-            F.count(F.lit(1)).cast("bigint").alias("n_readings"),
-        )
-        write_batch(batch.select("reading_id", "received_day"), seen, batch_id, "received_day")
-        write_batch(part, out, batch_id)
-        batch.unpersist()
+        try:
+            part = _first_deliveries(rows, seen, batch_id).groupBy("series_id", "day").agg(
+                F.coalesce(F.sum(good), F.lit(0)).cast("bigint").alias("total"),
+                F.count(F.lit(1)).cast("bigint").alias("n_readings"),
+            )
+            write_batch(part, out, batch_id)
+            write_batch(rows.select("reading_id", "received_day"), seen, batch_id, "received_day")
+        finally:
+            rows.unpersist()
 
     run_batches(accepted, checkpoint, handle)
 

@@ -38,6 +38,29 @@ def test_very_late_reading_is_stored_once(spark, tmp_path):
     assert {(r.day.day, r.total, r.n_readings) for r in jobs.read_daily_totals(spark, totals).collect()} == {(10, 5, 1), (11, 6, 1), (1, 7, 1)}
 
 
+@pytest.mark.parametrize("run", [jobs.run_daily_totals, jobs.run_readings_dedup])
+def test_deliveries_are_read_once(spark, tmp_path, monkeypatch, run):
+    day = lambda d: dt.datetime(2025, 3, d, 12)
+    first = [(1, 7, day(10), 5, day(10)), (2, None, day(10), None, day(10)), (3, 7, day(10), -1, day(11))]
+    batches = [first + first[:2], first[1:] + [(4, 7, day(10), 6, day(11)), (5, 8, day(11), -1, day(11))], []]
+    schema, n_read = spark.createDataFrame([], READING).schema, spark.sparkContext.accumulator(0)
+
+    def deliver(_stream, _progress, handle):
+        for n in (0, 1, 1, 2):  # one batch is repeated, as after a failure
+            read = spark.sparkContext.parallelize(batches[n], 2).map(lambda row: n_read.add(1) or row)
+            handle(spark.createDataFrame(read, schema), n)
+
+    monkeypatch.setattr(jobs, "run_batches", deliver)
+    out = str(tmp_path / "out")
+    run(spark, str(tmp_path), out, "", schema)
+    assert n_read.value == len(batches[0]) + 2 * len(batches[1])
+    if run is jobs.run_daily_totals:
+        found = {(r.series_id, r.day.day, r.total, r.n_readings) for r in jobs.read_daily_totals(spark, out).collect()}
+        assert found == {(7, 10, 11, 3), (None, 10, 0, 1), (8, 11, 0, 1)}
+    else:
+        assert sorted(r.reading_id for r in jobs.read_readings_dedup(spark, out).collect()) == [1, 2, 3, 4, 5]
+
+
 def test_line_end_is_not_part_of_a_token(spark):
     lines = spark.createDataFrame([("a#1 2 3",), ("a#1 2 3\r",), ("a#1 2 3\n",)], "value string")
     assert [r[0] for r in lines.select(grammar.line_is_well_formed("value")[0]).collect()] == [True, False, False]
