@@ -92,6 +92,24 @@ def test_two_parties_meet_in_one_call_for_both_directions(spark, monkeypatch):
     assert tiles_seen[1] <= 640 * 5  # once for each party, the last of which may be a short one
 
 
+def test_few_queries_take_few_copies_of_the_stored_points(spark, monkeypatch):
+    dice, copies, search = random.Random(10), [], pairsearch._tile_search
+    stored, queries = ([("a", i, [dice.randint(-99, 99) for _ in range(40)]) for i in range(n)] for n in (640, 40))
+    queries += [("a", 40 + i, queries[0][2]) for i in range(40)]  # half of them are copies of one
+
+    def counted(*args, **params):
+        run = search(*args, **params)
+        return lambda tiles: copies.append(tiles.count()) or run(tiles)
+
+    monkeypatch.setattr(pairsearch, "_tile_search", counted)
+    monkeypatch.setattr(boundedneighbors, "PARTIES", 4)
+    schema = "collection string, id long, vec array<int>"
+    found, _ = boundedneighbors.bounded_matches(spark.createDataFrame(queries, schema), spark.createDataFrame(stored, schema), 2)
+    got = sorted((r.query_id, r.dist_sq, r.stored_id) for r in found.collect())
+    assert got == sorted((i, *p) for _, i, v in queries for p in nearest(v, [(j, w) for _, j, w in stored], 2))
+    assert copies[1] <= 640 + 80 * 5  # of stored points once, of queries once for each party of stored points
+
+
 def test_outliers_among_many_sensors_skip_far_blocks(spark, monkeypatch):
     points = [(i, v) for c, i, v in clustered(random.Random(6), 300) if c == "a"] + [(900, [5000] * 5)]
     vectors, modes, search = spark.createDataFrame(points, "series_id long, vec array<long>"), [], pairsearch._tile_search
