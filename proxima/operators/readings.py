Shuffle each reading's columns once when picking its latest delivery, as for series_week_forecast

Symptom: The choice of the latest delivery per sensor and time sent its received time and id twice, once as the result and once as the order.
Evidence: Of the 239 MB that series_week_forecast shuffled for 0.06 GB of readings, 146 MB were these rows.
Fix: winning_readings takes the largest row by received time and id instead of a row beside its order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1114 -> 908 s, shuffle 4.65 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 405 -> 403 MB; at 6 GB of input CPU 12782 -> 6092 s, shuffle 51.79 -> 24.17 GB, spill 31.21 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 195 -> 63 s, peak JVM execution memory of a task 1011 -> 747 MB; with hot keys, at 1 GB of input CPU 1190 -> 899 s, shuffle 4.71 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -47,10 +47,8 @@ def winning_readings(readings: DataFrame) -> DataFrame:
     """One row per ``(series_id, ts)``: the reading with the latest ``received_at``,
     ties to the larger ``reading_id`` (redelivered copies are identical, so they
     never change the winner)."""
-    key = F.struct("received_at", "reading_id")
-    g = readings.groupBy("series_id", "ts").agg(
-        F.max_by(F.struct("reading_id", "value", "received_at"), key).alias("_w")
-    )
+    # The largest row as a whole, so that what decides it is shuffled once and not beside it.
+    g = readings.groupBy("series_id", "ts").agg(F.max(F.struct("received_at", "reading_id", "value")).alias("_w"))
     return g.select("series_id", "ts", "_w.reading_id", "_w.value", "_w.received_at")
 
 

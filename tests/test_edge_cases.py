@@ -79,6 +79,20 @@ def test_sensor_with_null_values_has_no_errors(spark):
     assert readings.quality_report(rows, known).first().n_error == 0
 
 
+def test_latest_delivery_wins_and_each_column_is_shuffled_once(spark):
+    t = lambda hour: dt.datetime(2025, 3, 2, hour)
+    rows = [(1, 7, t(1), 9, t(2)), (2, 7, t(1), None, t(3)),  # the later one wins, though its value is null
+            (3, 7, t(2), 9, t(3)), (4, 7, t(2), 1, t(3)), (4, 7, t(2), 1, t(3)),  # at equal times the larger id
+            (5, None, t(1), 2, t(1)), (6, None, t(1), 3, None), (7, 8, None, -1, None)]
+    found = readings.winning_readings(spark.createDataFrame(rows, READING))
+    assert {(r.series_id, r.ts, r.reading_id, r.value, r.received_at) for r in found.collect()} == {
+        (s, at, i, v, received) for i, s, at, v, received in (rows[1], rows[3], rows[5], rows[7])}
+    node = found._jdf.queryExecution().sparkPlan()
+    while "partial_" not in node.toString().splitlines()[0]:
+        node = node.children().head()
+    assert node.schema().simpleString().count("received_at:") == 1
+
+
 def test_hours_and_instants_ignore_the_time_zone(spark, new_york):
     t = dt.datetime(2025, 3, 9, 2, 30)  # an hour that New York skips
     assert str(readings.hourly_load(spark.createDataFrame([(1, 7, t, 5, t)], READING)).select(F.col("hour").cast("string")).first()[0]) == "2025-03-09 02:00:00"
