@@ -318,20 +318,26 @@ def balance_buckets(bucketed: DataFrame, most: int, id_col: str = "point_id") ->
     A bucket of at most half of ``most`` is one part, a larger one is cut into as few as
     possible, of equal size. Points are numbered through without ordering a whole bucket:
     a hash deals them to small cells, the cells before a point's own are counted, and only
-    the points of one cell are ordered."""
+    the points of one cell are ordered. Only ids are sorted for that; the first and last id
+    of a part in a cell then tell which part a point belongs to. Ids must be unique."""
     if most < 2:
         raise ValueError("two buckets hold at least two points together")
     keys, half = ["collection", "bucket"], most // 2
-    sizes = bucket_counts(bucketed).withColumn("_parts", F.expr(f"(n + {half - 1}) div {half}"))
+    bucketed = cut_lineage(bucketed)  # read for the sizes, the cells, their order and the result
+    sizes = cut_lineage(bucket_counts(bucketed).withColumn("_parts", F.expr(f"(n + {half - 1}) div {half}")))
     dealt = bucketed.join(broadcast_if_small(sizes), keys).withColumn("_cell", F.pmod(F.xxhash64(id_col), F.col("_parts")))
-    cells = dealt.groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_in_cell"))
+    cells = dealt.groupBy(*keys, "n", "_parts", "_cell").agg(F.count(F.lit(1)).alias("_in_cell"))
     so_far = F.sum("_in_cell").over(Window.partitionBy(*keys).orderBy("_cell"))
-    cells = cells.select(*keys, "_cell", (so_far - F.col("_in_cell")).alias("_before"))
+    cells = cells.withColumn("_before", so_far - F.col("_in_cell"))
     in_cell = F.row_number().over(Window.partitionBy(*keys, "_cell").orderBy(id_col))
-    numbered = dealt.join(cells, [*keys, "_cell"]).withColumn("_at", F.col("_before") + in_cell - 1)
+    numbered = dealt.select(*keys, "_cell", id_col).withColumn("_at", in_cell - 1).join(cells, [*keys, "_cell"])
     start = lambda part: f"(({part}) * n + _parts - 1) div _parts"
-    return numbered.withColumn("part", F.expr("(_at * _parts) div n").cast("int")).withColumn(
-        "n_points", F.expr(f"{start('part + 1')} - {start('part')}").cast("bigint")).drop("n", "_parts", "_cell", "_before", "_at")
+    numbered = numbered.withColumn("part", F.expr("((_before + _at) * _parts) div n").cast("int")).withColumn(
+        "n_points", F.expr(f"{start('part + 1')} - {start('part')}").cast("bigint"))
+    id_ = F.struct(id_col)  # so that a null id is compared as the smallest one
+    ends = cut_lineage(numbered.groupBy(*keys, "_cell", "part", "n_points").agg(F.min(id_).alias("_first"), F.max(id_).alias("_last")))
+    placed = dealt.join(broadcast_if_small(ends), [*keys, "_cell"]).where(id_.between(F.col("_first"), F.col("_last")))
+    return placed.select(*bucketed.columns, "part", "n_points")
 
 
 def closest_pairs_of_parts(parts: DataFrame, k: str, id_col: str = "point_id") -> DataFrame:
